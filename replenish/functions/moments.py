@@ -42,48 +42,38 @@ class Moments(NamedTuple):
         )
 
     @classmethod
-    def names(cls) -> list[str]:
-        """The helper columns that carry moments from one step to the next."""
-        return [f"_{field}" for field in cls._fields]
-
-    @classmethod
-    def carried(cls) -> "Moments":
+    def carried(cls, tag: int | str = "") -> "Moments":
         """The moments that an earlier step selected with ``as_columns``."""
-        return cls(*(F.col(name) for name in cls.names()))
+        return cls(*(F.col(f"_{field}{tag}") for field in cls._fields))
 
-    def as_columns(self) -> list[Column]:
-        return [part.alias(name) for part, name in zip(self, self.names())]
+    def as_columns(self, tag: int | str = "") -> list[Column]:
+        """Helper columns that carry the moments to a later step.
+
+        Window functions must take this route, or Spark evaluates one again for every mention.
+        """
+        return [part.alias(f"_{field}{tag}") for field, part in zip(self._fields, self)]
 
     def map(self, change: Callable[[Column], Column]) -> "Moments":
         return Moments(*(change(part) for part in self))
 
     def pooled(self) -> "Moments":
         """Aggregates that combine the moments of any number of SKUs."""
-        return Moments(F.sum(self.n), F.sum(self.total), F.lit(0), F.sum(self._all_squares))
+        squares = self.squares + F.zeroifnull(self.large_squares)
+        return Moments(F.sum(self.n), F.sum(self.total), F.lit(0), F.sum(squares))
 
     @property
     def mean(self) -> Column:
         """The mean, null without values."""
         return F.try_divide(self.total, self.n)
 
-    @property
-    def scatter(self) -> Column:
-        """n * (n - 1) times the sample variance: a whole number, null beyond 38 digits."""
-        total = self.total.cast(WIDE_INTEGER)
-        return F.try_multiply(self.n, self._all_squares) - total * total
-
     @property
     def std(self) -> Column:
         """The sample standard deviation, null below two values."""
+        # The squares are first taken about the mean's whole part. That is where large terms cancel,
+        # and it is exact; what is left for floating point cannot lose digits.
+        whole, rest = F.call_function("div", self.total, self.n), self.total % self.n
+        lever = self.total + rest
+        wide = self.large_squares + self.squares - whole.cast("decimal(19,0)") * lever
+        about_whole = F.coalesce(wide.cast("double"), self.squares - whole * lever)
         n = self.n.cast("double")
-        narrow = F.try_multiply(self.n, self.squares) - F.try_multiply(self.total, self.total)
-        scatter = F.coalesce(
-            F.when(self.large_squares.isNull(), narrow).cast("double"),
-            self.scatter.cast("double"),
-            F.abs(n * self._all_squares.cast("double") - F.pow(self.total, 2)),
-        )
-        return F.when(n > 1, F.sqrt(scatter / (n * (n - 1))))
-
-    @property
-    def _all_squares(self) -> Column:
-        return self.squares.cast(WIDE_INTEGER) + F.zeroifnull(self.large_squares)
+        return F.when(n > 1, F.sqrt((n * about_whole - F.pow(rest, 2)) / (n * (n - 1))))

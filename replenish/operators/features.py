@@ -18,51 +18,54 @@ from replenish.schemas import SKU_DAY
 
 def lag_features(sales: DataFrame, lags: Sequence[int] = DEFAULT_FEATURES.lags) -> DataFrame:
     """Add ``lag_k``, the units sold k rows earlier."""
-    series = series_window()
-    return sales.withColumns(
-        {f"lag_{k}": F.lag("units_sold", k).over(series).cast("double") for k in lags}
-    )
+    return sales.select("*", *_lags(lags))
+
 
+def with_previous_moments(sales: DataFrame, windows: Sequence[int], *also: Column) -> DataFrame:
+    """Add ``Moments.carried(n)`` of the n rows before each row, for every n of ``windows``.
 
-def with_running_moments(sales: DataFrame) -> DataFrame:
-    """Add the moments of all earlier rows of the SKU, for ``previous_rows`` to draw on."""
-    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    They are the running sums less those n rows ago. Columns ``also`` share the same pass.
+    """
+    series = series_window()
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     running = Moments.of(F.col("units_sold")).map(lambda part: part.over(earlier))
-    return sales.select("*", *running.as_columns())
 
+    def last_rows(n: int) -> list[Column]:
+        since = Moments.carried().map(lambda part: part - F.zeroifnull(F.lag(part, n).over(series)))
+        return since.as_columns(n)
 
-def previous_rows(n: int) -> Moments:
-    """The moments of the ``n`` rows before this one: the running sums less those n rows ago."""
-    series = series_window()
-    return Moments.carried().map(lambda part: part - F.zeroifnull(F.lag(part, n).over(series)))
+    columns = [column for n in windows for column in last_rows(n)]
+    return sales.select("*", *running.as_columns()).select(*sales.columns, *also, *columns)
 
 
-def rolling_features(
+def history_features(
     sales: DataFrame,
+    lags: Sequence[int] = DEFAULT_FEATURES.lags,
     windows: Sequence[int] = DEFAULT_FEATURES.windows,
     statistics: Sequence[str] = ("mean", "std"),
 ) -> DataFrame:
-    """Add ``roll_mean_n`` and ``roll_std_n`` of the n earlier rows; null unless all have units."""
-    columns = {}
+    """Add lags, then ``roll_mean_n`` and ``roll_std_n``: null unless all n rows have units."""
+    rolling = []
     for n in windows:
-        moments = previous_rows(n)
-        for statistic in statistics:
-            columns[f"roll_{statistic}_{n}"] = F.when(moments.n == n, getattr(moments, statistic))
-    return with_running_moments(sales).withColumns(columns).drop(*Moments.names())
+        moments = Moments.carried(n)
+        full, complete = moments.n == n, moments._replace(n=F.lit(n))
+        rolling += [F.when(full, getattr(complete, s)).alias(f"roll_{s}_{n}") for s in statistics]
+    with_moments = with_previous_moments(sales, windows, *_lags(lags))
+    return with_moments.select(*sales.columns, *(f"lag_{k}" for k in lags), *rolling)
 
 
 def rolling_mean_features(
     sales: DataFrame, windows: Sequence[int] = DEFAULT_FEATURES.windows
 ) -> DataFrame:
     """Add only the rolling means."""
-    return rolling_features(sales, windows, ["mean"])
+    return history_features(sales, [], windows, ["mean"])
 
 
 def rolling_std_features(
     sales: DataFrame, windows: Sequence[int] = DEFAULT_FEATURES.windows
 ) -> DataFrame:
     """Add only the rolling sample deviations."""
-    return rolling_features(sales, windows, ["std"])
+    return history_features(sales, [], windows, ["std"])
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -75,7 +78,7 @@ def build_features(sales: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Da
 
     Dropped rows still serve as history for later ones.
     """
-    features = rolling_features(lag_features(sales, spec.lags), spec.windows)
+    features = history_features(sales, spec.lags, spec.windows)
     # A full longest window vouches for every feature inside it. Testing only that one leaves
     # Spark free to skip the features that a caller does not select.
     longest = max(spec.windows)
@@ -114,3 +117,8 @@ def features_after(recent: DataFrame, spec: FeatureSpec, *also: Column) -> DataF
         columns.append(F.when(moments.n == n, moments.mean).alias(f"roll_mean_{n}"))
         columns.append(F.when(moments.n == n, moments.std).alias(f"roll_std_{n}"))
     return recent.groupBy("sku_id").agg(F.date_add(F.max("date"), 1).alias("date"), *columns, *also)
+
+
+def _lags(lags: Sequence[int]) -> list[Column]:
+    series = series_window()
+    return [F.lag("units_sold", k).over(series).cast("double").alias(f"lag_{k}") for k in lags]

@@ -75,15 +75,17 @@ def monthly_plan_history(
         .agg(_newest_version())
     )
     so_far = Window.partitionBy("sku_id").orderBy("month_end")
-    known = Moments.carried().map(lambda part: F.sum(part).over(so_far))
-    timeline = sold.unionByName(agreed, allowMissingColumns=True).withColumns(
-        {
-            "version": F.max("version").over(so_far),
-            "avg_daily_demand": known.mean,
-            "demand_std": known.std,
-        }
+    known = Moments.carried()
+    timeline = sold.unionByName(agreed, allowMissingColumns=True).select(
+        "sku_id",
+        "month_end",
+        "has_sales",
+        F.max("version").over(so_far).alias("version"),
+        *known.map(lambda part: F.sum(part).over(so_far)).as_columns(),
+    )
+    months = timeline.where("has_sales").select(
+        "*", "version.*", known.mean.alias("avg_daily_demand"), known.std.alias("demand_std")
     )
-    months = timeline.where("has_sales").select("*", "version.*")
     return _with_own_levels(months, defaults, sigma="demand_std").select(
         "sku_id", "month_end", "policy_id", "avg_daily_demand", "demand_std", *QUANTITIES
     )

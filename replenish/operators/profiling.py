@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from replenish.functions.calendar import day_of_week, day_offsets, is_sale_season, name_of_weekday
 from replenish.functions.moments import WIDE_INTEGER, Moments
 from replenish.functions.rounding import round_half_even
-from replenish.operators.features import previous_rows, with_running_moments
+from replenish.operators.features import with_previous_moments
 from replenish.operators.panel import series_window
 from replenish.scaling import running_totals
 from replenish.schemas import SKU_DAY
@@ -140,20 +140,19 @@ def demand_rollup(sales: DataFrame) -> DataFrame:
 
 def demand_spikes(sales: DataFrame, window: int = 30, deviations: int = 3) -> DataFrame:
     """Days whose units lie more than ``deviations`` from the mean of the ``window`` rows before."""
-    before = with_running_moments(sales).select(
-        *SKU_DAY, "units_sold", *previous_rows(window).as_columns()
-    )
-    recent, units = Moments.carried(), F.col("units_sold")
+    before = with_previous_moments(sales, [window]).where(Moments.carried(window).n == window)
+    recent, units = Moments.carried(window)._replace(n=F.lit(window)), F.col("units_sold")
     # Floating point settles nearly every row. Those at the boundary are compared as whole numbers,
     # with both sides of |units - mean| > deviations * std squared and cleared of fractions.
     margin = F.abs(units - recent.mean) - deviations * recent.std
     unclear = F.abs(margin) < 1e-9 * (F.abs(units) + F.abs(recent.mean))
     gap = units.cast("decimal(19,0)") * window - recent.total
-    exactly = F.try_multiply(gap * (window - 1), gap) > F.try_multiply(
-        recent.scatter, F.lit(deviations**2 * window)
-    )
+    squares = F.try_multiply(recent.squares + F.zeroifnull(recent.large_squares), F.lit(window))
+    scatter = squares - recent.total.cast("decimal(19,0)") * recent.total
+    bound = F.try_multiply(scatter, F.lit(deviations**2 * window))
+    exactly = F.try_multiply(gap * (window - 1), gap) > bound
     is_spike = F.coalesce(F.when(unclear, exactly), margin > 0)
-    return before.where((recent.n == window) & is_spike).select(
+    return before.where(is_spike).select(
         *SKU_DAY,
         "units_sold",
         recent.mean.alias(f"roll_mean_{window}"),

@@ -21,7 +21,8 @@ def sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sales_series`` without the category, which is then not read at all."""
-    return sku_series(read_table(spark, data_dir, "daily_sales").drop("category"))
+    rows = read_table(spark, data_dir, "daily_sales")
+    return sku_series(rows.select("sku_id", "date", "units_sold"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

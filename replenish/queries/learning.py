@@ -16,9 +16,8 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags of four and 52 weeks and windows of a quarter and a year, keeping the warm-up rows."""
-    lagged = features.lag_features(unit_series(spark, data_dir), lags=[28, 364])
-    rolled = features.rolling_features(lagged, windows=[91, 365])
-    return rolled.select("sku_id", *rolled.drop("sku_id", "units_sold").columns)
+    sales = unit_series(spark, data_dir)
+    return features.history_features(sales, lags=[28, 364], windows=[91, 365]).drop("units_sold")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def stream_sales_updates(
 ) -> DataFrame:
     """Keep the newest correction of each SKU and day as updates arrive out of order."""
     job = SalesUpdatesStream(spark, out_dir or working_folder(spark, "stream"))
-    return replay(job, _feed(spark, data_dir, "sales_updates"))
+    updates = read_table(spark, data_dir, "sales_updates")
+    return replay(job, Feed("sales_updates", updates, arrival="received_at"))
 
 
 def stream_forecast_accuracy(
@@ -85,4 +86,4 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
 
 def _order_feed(spark: SparkSession, data_dir: str) -> Feed:
     lines = read_table(spark, data_dir, "order_lines")
-    return Feed("order_lines", lines.drop("order_id", "channel", "note"))
+    return Feed("order_lines", lines.drop("order_id", "channel", "note"), arrival="received_at")

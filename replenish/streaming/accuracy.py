@@ -38,9 +38,9 @@ class ForecastAccuracyStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.pairs.merge(batch, number)
-            # Distinct dates are bounded by the calendar.
-            dates = F.broadcast(batch.select("date").distinct())
-            pairs = stack_models(self.pairs.read().join(dates, "date", "left_semi"), LOG_MODELS)
-            after = evaluate_forecasts(pairs, self.table.key, count_as="n_skus")
-            before = self.table.read().join(dates, "date", "left_semi")
-            self.table.apply(row_changes(before, after, self.table.key), number)
+            # The calendar bounds this list, and as a filter it reaches the Parquet scans.
+            changed = F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
+        pairs = stack_models(self.pairs.read().where(changed), LOG_MODELS)
+        after = evaluate_forecasts(pairs, self.table.key, count_as="n_skus")
+        before = self.table.read().where(changed)
+        self.table.apply(row_changes(before, after, self.table.key), number)

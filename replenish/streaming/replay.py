@@ -3,39 +3,72 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.sources.folders import Folder
+from replenish.sources.folders import Folder, marked
 from replenish.sources.tables import stream_table
 from replenish.streaming.job import StreamJob
 
 
 class Feed(NamedTuple):
-    """Stored ``rows`` of the table ``name``. Rows that agree in ``together`` arrive at once."""
+    """Stored ``rows`` of the table ``name``, and how to deal them into deliveries.
+
+    With a timestamp column ``arrival``, deliveries cover equal spans of it, in order. Otherwise
+    they are even shares in no order, with rows that agree in ``together`` in the same one.
+    """
 
     name: str
     rows: DataFrame
+    arrival: str | None = None
     together: Sequence[str] = ()
 
+    def delivery(self, deliveries: int) -> Column:
+        if self.arrival:
+            second = F.unix_seconds(F.col(self.arrival).cast("timestamp"))
+            bounds = F.struct(F.min(second).alias("first"), (F.max(second) + 1).alias("end"))
+            span = self.rows.agg(bounds).scalar()
+            return F.zeroifnull(F.width_bucket(second, span["first"], span["end"], deliveries) - 1)
+        place = F.xxhash64(*self.together) if self.together else F.monotonically_increasing_id()
+        return F.pmod(place, deliveries)
+
 
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
-    """Feed stored rows to a new ``job`` in even deliveries, and return its final result.
+    """Feed stored rows to ``job`` in ``deliveries`` batches, and return its final result.
 
-    Each delivery lands in ``<job folder>/inbox/<table>``, and the job is started, catches up and
-    stops, as it would on a schedule. It can then go on following that inbox.
+    Deliveries land in ``<job folder>/inbox/<table>``, which the job can go on following afterwards.
+    It is stopped and restarted after the first, which shows that it can resume from its checkpoint
+    before the bulk of the work depends on that. A replay that was cut short can be run again.
     """
-    spark, outboxes = job.spark, {}
-    for feed in feeds:
-        place = F.xxhash64(*feed.together) if feed.together else F.monotonically_increasing_id()
-        outbox = outboxes[feed.name] = Folder(spark, f"{job.folder}/outbox/{feed.name}")
-        dealt = feed.rows.withColumn("delivery", F.pmod(place, deliveries))
-        dealt.write.partitionBy("delivery").parquet(outbox.path)
-
-    inboxes = {name: Folder(spark, f"{job.folder}/inbox/{name}").create() for name in outboxes}
-    for delivery in (f"delivery={number}" for number in range(deliveries)):
-        for name, outbox in outboxes.items():
-            if delivery in outbox.names():
-                outbox.hand_over(delivery, inboxes[name])
-        job.catch_up(*(stream_table(spark, inbox.path, name) for name, inbox in inboxes.items()))
+    routes = [_prepare_route(job, feed, deliveries) for feed in feeds]
+    streams = [stream_table(job.spark, route.inbox.path, route.name) for route in routes]
+
+    def deliver(number: int) -> None:
+        for route in routes:
+            if f"delivery={number}" in route.outbox.names():
+                route.outbox.hand_over(f"delivery={number}", route.inbox)
+
+    deliver(0)
+    job.catch_up(*streams)
+    query = job.start(*streams, every="0 seconds")
+    try:
+        for number in range(1, deliveries):
+            deliver(number)
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.read()
+
+
+class _Route(NamedTuple):
+    name: str
+    outbox: Folder
+    inbox: Folder
+
+
+def _prepare_route(job: StreamJob, feed: Feed, deliveries: int) -> _Route:
+    outbox = Folder(job.spark, f"{job.folder}/outbox/{feed.name}")
+    if not outbox.is_finished():
+        dealt = feed.rows.withColumn("delivery", feed.delivery(deliveries))
+        marked(dealt).partitionBy("delivery").mode("overwrite").parquet(outbox.path)
+    return _Route(feed.name, outbox, Folder(job.spark, f"{job.folder}/inbox/{feed.name}").create())
