@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from replenish.functions.calendar import day_offsets
 from replenish.operators.panel import fill_gaps
-from replenish.schemas import SKU_DAY
+from replenish.schemas import SALES_COLUMNS, SKU_DAY
 
 
 def usable_lines(order_lines: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def daily_sales_from_orders(order_lines: DataFrame, catalog: DataFrame) -> DataF
     """Daily sales without gaps, under the catalogue's category. Unlisted SKUs get none."""
     days = fill_gaps(daily_units(order_lines))
     labelled = days.join(catalog.select("sku_id", "category"), "sku_id", "left")
-    return labelled.select("date", "sku_id", "category", "units_sold")
+    return labelled.select(SALES_COLUMNS)
 
 
 def new_order_days(sales: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from replenish.functions.csv_fields import field_text, parse_date, parse_units, split_fields
 from replenish.scaling import fits_broadcast, salted_join
-from replenish.schemas import SKU_DAY
-
-SALES_COLUMNS = ("date", "sku_id", "category", "units_sold")
+from replenish.schemas import SALES_COLUMNS, SKU_DAY
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from replenish.sources.folders import write_parquet
 
 def quarantine_lines(checked: DataFrame, out_dir: str) -> DataFrame:
     """Write the lines that ``seller_files.check_lines`` rejected to ``rejected_lines``."""
-    return write_parquet(seller_files.rejected_lines(checked), f"{out_dir}/rejected_lines")
+    return write_parquet(seller_files.rejected_lines(checked), f"{out_dir}/rejected_lines.parquet")
 
 
 def load_seller_files(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
@@ -25,4 +25,4 @@ def load_seller_files(lines: DataFrame, out_dir: str, strict: bool = False) -> D
             if bad:
                 raise ValueError(f"malformed date in {bad.file_name}, line {bad.line_no}")
         sales = seller_files.latest_statements(seller_files.valid_lines(checked))
-        return write_parquet(sales, f"{out_dir}/sales")
+        return write_parquet(sales, f"{out_dir}/sales.parquet")

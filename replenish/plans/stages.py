@@ -2,17 +2,15 @@
 
 Each stage replaces its own outputs in ``out_dir`` and leaves everything else there alone:
 
-==========================  =======  ==============================================
-``daily_sales``             CSV      one row per SKU and day
-``demand_trend``            Parquet  each SKU's seven-row moving average
-``weekday_profile``         Parquet  each SKU's mean per weekday
-``category_summary``        Parquet  volume and variability per category
-``holdout_forecasts``       Parquet  every model's test predictions
-``forecast_vs_actual``      Parquet  the planning model's test predictions
-``metrics``                 CSV      MAE, RMSE and MAPE per SKU and model
-``demand_uncertainty``      Parquet  the unrounded figures behind the plan
-``stock_plan``              CSV      safety stock, reorder point and order quantity
-==========================  =======  ==============================================
+``daily_sales.csv``             one row per SKU and day
+``demand_trend.parquet``        each SKU's seven-row moving average
+``weekday_profile.parquet``     each SKU's mean per weekday
+``category_summary.parquet``    volume and variability per category
+``holdout_forecasts.parquet``   every model's test predictions
+``forecast_vs_actual.parquet``  the planning model's test predictions and residuals
+``metrics.csv``                 MAE, RMSE and MAPE per SKU and model
+``demand_uncertainty.parquet``  the unrounded figures behind the plan
+``stock_plan.csv``              safety stock, reorder point and order quantity
 """
 
 import logging
@@ -41,6 +39,7 @@ from replenish.operators.orders import daily_sales_from_orders
 from replenish.operators.panel import distinct_days, sku_series
 from replenish.operators.profiling import DemandProfile, demand_profile
 from replenish.scaling import cached
+from replenish.schemas import SALES_COLUMNS
 from replenish.sources import csv_files
 from replenish.sources.folders import write_parquet
 
@@ -79,7 +78,7 @@ class RunResult(NamedTuple):
 
 def publish_sales(sales: DataFrame, out_dir: str) -> SalesCounts:
     """Write the daily sales CSV that the other stages can start from, and report its size."""
-    path = f"{out_dir}/daily_sales"
+    path = f"{out_dir}/daily_sales.csv"
     csv_files.write_sales_csv(sales, path)
     counts = SalesCounts(*sales.agg(F.count("*"), F.count_distinct("sku_id")).first())
     log.info("wrote %d sales rows of %d SKUs to %s", *counts, path)
@@ -90,9 +89,9 @@ def profile_stage(sales: DataFrame, out_dir: str) -> DemandProfile:
     """Write the trend, weekday and category tables."""
     profile = demand_profile(sales)
     return DemandProfile(
-        write_parquet(profile.trend, f"{out_dir}/demand_trend"),
-        write_parquet(profile.weekdays, f"{out_dir}/weekday_profile"),
-        write_parquet(profile.categories, f"{out_dir}/category_summary"),
+        write_parquet(profile.trend, f"{out_dir}/demand_trend.parquet"),
+        write_parquet(profile.weekdays, f"{out_dir}/weekday_profile.parquet"),
+        write_parquet(profile.categories, f"{out_dir}/category_summary.parquet"),
     )
 
 
@@ -106,12 +105,12 @@ def backtest_stage(
     """
     forecasts = write_parquet(
         backtest_forecasts(sales, settings.models, settings.features, settings.test_fraction),
-        f"{out_dir}/holdout_forecasts",
+        f"{out_dir}/holdout_forecasts.parquet",
     )
     planning_forecasts = forecast_vs_actual(forecasts, settings.planning_model)
-    write_parquet(planning_forecasts, f"{out_dir}/forecast_vs_actual")
+    write_parquet(planning_forecasts, f"{out_dir}/forecast_vs_actual.parquet")
     metrics = evaluate_forecasts(forecasts, digits=2)
-    csv_files.write_metrics_csv(metrics, f"{out_dir}/metrics")
+    csv_files.write_metrics_csv(metrics, f"{out_dir}/metrics.csv")
     return metrics
 
 
@@ -133,15 +132,15 @@ def planning_stage(
         metrics = csv_files.read_metrics_csv(sales.sparkSession, metrics)
     distinct_metrics(metrics).count()
     demand = inventory.demand_uncertainty(inventory.sku_demand_stats(sales), metrics, model)
-    demand = write_parquet(demand, f"{out_dir}/demand_uncertainty")
+    demand = write_parquet(demand, f"{out_dir}/demand_uncertainty.parquet")
     plan = inventory.plan_stock(demand, policy, keep=["sigma_source"])
-    csv_files.write_plan_csv(plan, f"{out_dir}/stock_plan")
+    csv_files.write_plan_csv(plan, f"{out_dir}/stock_plan.csv")
     return plan
 
 
 def run_pipeline(rows: DataFrame, out_dir: str, settings: RunSettings = STANDARD_RUN) -> RunResult:
     """All four stages, from raw daily sales rows."""
-    with cached(sku_series(rows.select("date", "sku_id", "category", "units_sold"))) as sales:
+    with cached(sku_series(rows.select(SALES_COLUMNS))) as sales:
         profile_stage(sales, out_dir)
         return _sales_to_plan(sales, out_dir, settings)
 

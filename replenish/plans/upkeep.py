@@ -31,7 +31,7 @@ def merge_sales_updates(rows: DataFrame, updates: DataFrame, folder: str) -> Dat
         uncorrected = {"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         history.replace(distinct_days(rows).withColumns(uncorrected))
 
-    write_parquet(corrections.unusable_updates(updates), f"{folder}/rejected_updates")
+    write_parquet(corrections.unusable_updates(updates), f"{folder}/rejected_updates.parquet")
     applied = history.read().select(*SKU_DAY, F.col("update_id").alias("applied_id"))
     history.merge(
         corrections.winning_updates(updates)
@@ -67,7 +67,7 @@ def refresh_features(
     if not features.exists():
         features.replace(build_features(sku_series(rows), spec))
     before = features.read().join(touched, "sku_id", "left_semi")
-    changes = write_parquet(row_changes(before, after, SKU_DAY), f"{folder}/feature_changes")
+    changes = write_parquet(row_changes(before, after, SKU_DAY), f"{folder}/feature_changes.parquet")
     features.apply(changes)
     return features.read(), changes
 

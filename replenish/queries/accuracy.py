@@ -55,7 +55,7 @@ def model_skill_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_metrics_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics file that planning reads, and return it as read back."""
-    path = f"{out_dir or working_folder(spark, 'export')}/metrics"
+    path = f"{out_dir or working_folder(spark, 'export')}/metrics.csv"
     metrics = distinct_metrics(read_table(spark, data_dir, "saved_metrics"))
     csv_files.write_metrics_csv(metrics, path)
     return csv_files.read_metrics_csv(spark, path, row_numbers=True, multiline=True)

@@ -54,7 +54,7 @@ def fill_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history as sorted CSV, and return it as read back, with each row's place."""
-    path = f"{out_dir or working_folder(spark, 'export')}/daily_sales"
+    path = f"{out_dir or working_folder(spark, 'export')}/daily_sales.csv"
     csv_files.write_sales_csv(sales_series(spark, data_dir), path)
     return csv_files.read_sales_csv(spark, path, row_numbers=True, multiline=True)
 

@@ -1,6 +1,7 @@
 """Declared schemas of the shop's tables and of the tables that the jobs exchange."""
 
 SKU_DAY = ["sku_id", "date"]
+SALES_COLUMNS = ["date", "sku_id", "category", "units_sold"]
 
 SALES = "date DATE, sku_id STRING, category STRING, units_sold BIGINT"
 PREDICTIONS = "sku_id STRING, date DATE, model STRING, actual DOUBLE, prediction DOUBLE"

@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_shop import AwkwardShop, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,6 +14,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -22,9 +25,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the shop's tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def shop():
+    """A folder with the sample shop's tables: 50 stocked SKUs over two years."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_shop(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardShop(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop(spark, tmp_path_factory):
+    names = AwkwardShop(seed=1).tables()
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in names})
+
+
+@pytest.fixture(params=["shop", "awkward_shop"])
+def any_shop(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its SQL returns."""
+"""Every query that SQL can state returns what its SQL returns, on usual, awkward and no data."""
 
 import pytest
 
@@ -9,10 +9,15 @@ QUERIES, SQL = all_queries(), cross_checks()
 
 
 @pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_its_sql(spark, data_root, scale, name):
-    data_dir = f"{data_root}/{scale}"
+@pytest.mark.parametrize("tables", ["shop", "awkward_shop", "empty_shop"])
+def test_query_matches_its_sql(spark, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
     expected = connect(data_dir).sql(SQL[name])
     actual = QUERIES[name](spark, data_dir)
     assert actual.columns == expected.columns
     assert_rows(actual, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SQL)))
+def test_other_queries_return_nothing_for_no_data(spark, empty_shop, name):
+    assert QUERIES[name](spark, empty_shop).collect() == []
