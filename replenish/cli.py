@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     policy.add_argument("--model", choices=MODEL_ORDER, default=FOREST, help="whose error to use")
     for term in fields(InventoryPolicy):
         option = f"--{term.name.replace('_', '-')}"
-        policy.add_argument(option, type=term.type, default=term.default, help="default %(default)s")
+        policy.add_argument(option, type=term.type, default=term.default, help="(%(default)s)")
 
     parser = argparse.ArgumentParser("replenish", description="Forecast demand and plan stock.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -97,7 +97,8 @@ class ChangepointTrend:
         precision, noise, gram = np.ones(x.shape[1]), y.var(), x.T @ x
         for _ in range(20):
             weights = np.linalg.solve(gram + np.diag((noise + 1e-8) * precision), x.T @ y)
-            precision[: len(knots)] = 1 / (self.flexibility * (np.abs(weights[: len(knots)]) + 1e-6))
+            bend_sizes = np.abs(weights[: len(knots)]) + 1e-6
+            precision[: len(knots)] = 1 / (self.flexibility * bend_sizes)
             noise = np.square(y - x @ weights).mean()
         return centre + scale * (design[n_train:] @ weights)
 

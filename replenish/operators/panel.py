@@ -90,7 +90,7 @@ def daily_sales_grid(
 
 
 def lead_time_windows(sales: DataFrame, days: int) -> DataFrame:
-    """The rows that start ``days`` consecutive days with known sales, and their ``window_units``."""
+    """The rows that start ``days`` consecutive days of known sales, and their ``window_units``."""
     series = series_window()
     span = F.datediff(F.lead("date", days - 1).over(series), "date") + 1
     total = F.sum("units_sold").over(series.rowsBetween(0, days - 1))

@@ -135,7 +135,8 @@ def demand_rollup(sales: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("rollup_level", "member").orderBy(month_number)
     year_ago = F.max("total_units").over(by_month.rangeBetween(-12, -12))
     growth = F.when(F.col("year_ago") > 0, F.col("total_units") / F.col("year_ago") - 1)
-    return members.withColumn("year_ago", year_ago).withColumn("yoy_growth", growth).drop("year_ago")
+    compared = members.withColumn("year_ago", year_ago)
+    return compared.withColumn("yoy_growth", growth).drop("year_ago")
 
 
 def demand_spikes(sales: DataFrame, window: int = 30, deviations: int = 3) -> DataFrame:

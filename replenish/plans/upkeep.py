@@ -47,7 +47,8 @@ def append_order_days(rows: DataFrame, order_lines: DataFrame, folder: str) -> D
     history = AppendTable(rows.sparkSession, f"{folder}/extended_history", schema)
     if not history.exists():
         history.append(distinct_days(rows).withColumn("origin", F.lit("history")))
-    history.append(new_order_days(history.read(), order_lines).withColumn("origin", F.lit("orders")))
+    missing = new_order_days(history.read(), order_lines)
+    history.append(missing.withColumn("origin", F.lit("orders")))
     return history.read()
 
 
@@ -67,7 +68,8 @@ def refresh_features(
     if not features.exists():
         features.replace(build_features(sku_series(rows), spec))
     before = features.read().join(touched, "sku_id", "left_semi")
-    changes = write_parquet(row_changes(before, after, SKU_DAY), f"{folder}/feature_changes.parquet")
+    changes = row_changes(before, after, SKU_DAY)
+    changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
     return features.read(), changes
 
@@ -79,7 +81,7 @@ def refresh_plan(
     folder: str,
     policy: InventoryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Replan the SKUs that ``updates`` correct in the table ``plan``, marking them ``refreshed``."""
+    """In the table ``plan``, replan the SKUs that ``updates`` correct and mark them refreshed."""
 
     def plan_of(sales_rows: DataFrame, refreshed: bool) -> DataFrame:
         planned = inventory_plan(distinct_days(sales_rows), metrics, policy)

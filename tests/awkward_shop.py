@@ -63,7 +63,7 @@ class AwkwardShop:
             "lineitem": self._shipments(),
         }
         tables = {
-            name: rows + self.random.choices(rows, k=len(rows) // 10) + [rows[-1]] * (len(rows) // 2)
+            name: rows + self.random.choices(rows, k=len(rows) // 10) + rows[-1:] * (len(rows) // 2)
             for name, rows in with_copies.items()
         }
         tables |= {
@@ -121,7 +121,8 @@ class AwkwardShop:
 
     def _updates(self):
         targets = self.random.sample(self.sales, 25) + [(START, "rows_1"), (START, "new")]
-        targets += [(day(30, START), "rows_30"), (day(34, START), "hole"), (None, "a"), (START, None)]
+        targets += [(day(30, START), "rows_30"), (day(34, START), "hole")]
+        targets += [(None, "a"), (START, None)]
         kinds = ["upsert"] * 4 + ["delete", "delete", "UPSERT", None]
         return [
             (i, self.moment(9), self.pick(*kinds), *self.pick(*targets)[:2])
@@ -155,7 +156,8 @@ class AwkwardShop:
     def _shipments(self):
         quantities = [1.0, 2.5, 0.1, 30.0, 0.0, -1.0, None, float("inf"), float("nan")]
         return [
-            (self.pick(None, *range(20)), self.pick(None, *[self.moment(9)] * 9), self.pick(*quantities))
+            (self.pick(None, *range(20)), self.pick(None, *[self.moment(9)] * 9))
+            + (self.pick(*quantities),)
             for _ in range(150)
         ]
 
@@ -181,7 +183,7 @@ class AwkwardShop:
     def _policies(self):
         return [
             (i, self.pick(*self.skus), day(self.pick(-400, 10, 11, 11, 41, 42, 150, 900), START))
-            + (self.pick(0, 3, 60, -1, None), self.pick(0.5, 0.4, 0.999, 0.01, 0.0, 1.0, 95.0, None))
+            + (self.pick(0, 3, 60, -1, None), self.pick(0.5, 0.4, 0.999, 0.01, 0, 1, 95, None))
             + (self.pick(0.0, 12.5, 80.0, -1.0, None), self.pick(0.5, 20.0, 20.0, 0.0, None))
             for i in range(120)
         ]

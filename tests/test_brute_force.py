@@ -143,7 +143,8 @@ def test_lead_time_demand_quantiles(spark, any_shop):
             window = [sold.get(day(i, date)) for i in range(5)]
             if mean > 0 and categories.get(sku) is not None and None not in window:
                 multiples[(categories[sku],)].append(sum(window) / (5 * mean))
-    assert_quantiles(planning.approx_lead_time_demand(spark, any_shop), multiples, [0.5, 0.95, 0.99])
+    quantiles = planning.approx_lead_time_demand(spark, any_shop)
+    assert_quantiles(quantiles, multiples, [0.5, 0.95, 0.99])
 
 
 def test_forecast_error_quantiles(spark, any_shop):

@@ -71,7 +71,8 @@ def test_a_row_without_category_is_dropped_but_still_serves_as_history(spark):
 def test_custom_features_drop_exactly_the_incomplete_rows(spark):
     spec = FeatureSpec(lags=(1, 9), windows=(2, 4))
     sales = table(spark, series("a", [None if n % 17 == 0 else n for n in range(60)]))
-    complete = features.drop_incomplete_rows(features.history_features(sales, spec.lags, spec.windows))
+    every_row = features.history_features(sales, spec.lags, spec.windows)
+    complete = features.drop_incomplete_rows(every_row)
     assert_rows(features.build_features(sales, spec).select(complete.columns), complete.collect())
 
 

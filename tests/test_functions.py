@@ -81,7 +81,8 @@ def test_zero_actuals_count_in_mae_and_rmse_but_not_in_mape(spark):
 def test_service_level_z_is_the_normal_quantile(spark):
     levels = [1e-300, 1e-12, 0.001, 0.074, 0.075, 0.4, 0.5, 0.9, 0.925, 0.95, 0.99, 1 - 1e-15]
     expected = [statistics.NormalDist().inv_cdf(level) for level in levels]
-    assert evaluate(spark, stock.service_level_z, levels, "DOUBLE") == pytest.approx(expected, 1e-14)
+    quantiles = evaluate(spark, stock.service_level_z, levels, "DOUBLE")
+    assert quantiles == pytest.approx(expected, 1e-14)
     assert evaluate(spark, stock.service_level_z, [0.0, 1.0, 95.0, None], "DOUBLE") == [None] * 4
 
 

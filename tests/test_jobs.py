@@ -25,7 +25,9 @@ SALES = series("a", [n % 11 for n in range(90)]) + series("b", range(31)) + seri
 
 def outputs(spark, folder):
     return {
-        path.name: csv_lines(path) if path.suffix == ".csv" else rows_of(spark.read.parquet(str(path)))
+        path.name: (
+            csv_lines(path) if path.suffix == ".csv" else rows_of(spark.read.parquet(str(path)))
+        )
         for path in Path(folder).iterdir()
     }
 
@@ -123,11 +125,15 @@ def test_saved_forests_continue_a_weekly_pattern_also_from_newer_sales(spark, fo
         *[("weekly", n, day(366 + n), 337, weekly(372)[366 + n], 700) for n in range(1, 6)],
     ]
     later = forecast_lead_time(table(spark, series("weekly", weekly(370))), folder, days=2)
-    assert rows_of(later, "date", "n_train", "prediction") == [(day(370), 337, 200), (day(371), 337, 100)]
+    assert rows_of(later) == [
+        ("weekly", 1, day(370), 337, 200, 300),
+        ("weekly", 2, day(371), 337, 100, 300),
+    ]
 
 
 def test_forecasts_ahead_use_the_features_that_the_forest_was_fitted_on(spark):
-    sales, spec = table(spark, series("a", [n * n % 23 for n in range(80)])), FeatureSpec((1, 5), (3, 4))
+    sales = table(spark, series("a", [n * n % 23 for n in range(80)]))
+    spec = FeatureSpec(lags=(1, 5), windows=(3, 4))
     forests = fit_forests(build_features(sales, spec), RandomForest(30), spec)
     features = next_day_features(sales, spec).select(spec.columns).toPandas().to_numpy(float)
     expected = Trees.from_bytes(forests.first().forest).average(features)
@@ -155,7 +161,8 @@ def test_a_load_quarantines_bad_lines_and_a_strict_one_keeps_the_earlier_load(sp
 
 def test_later_merges_of_the_same_or_older_updates_change_nothing(spark, folder):
     def merge(*rows):
-        merged = upkeep.merge_sales_updates(table(spark, series("a", [1, 2, 3])), updates(spark, *rows), folder)
+        sales = table(spark, series("a", [1, 2, 3]))
+        merged = upkeep.merge_sales_updates(sales, updates(spark, *rows), folder)
         return rows_of(merged, "date", "units_sold", "update_id")
 
     newer = [(8, "upsert", 0, None), (9, "delete", 1, None), (10, "UPSERT", 2, 0)]
@@ -175,7 +182,8 @@ def test_order_days_are_appended_once(spark, awkward_shop, folder):
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_shop, folder):
-    rows, fixes = (read_table(spark, awkward_shop, name) for name in ("daily_sales", "sales_updates"))
+    rows = read_table(spark, awkward_shop, "daily_sales")
+    fixes = read_table(spark, awkward_shop, "sales_updates")
     upkeep.refresh_features(rows, fixes.where("update_id < 30"), folder)
     stored, changes = upkeep.refresh_features(rows, fixes, folder)
     assert not changes.isEmpty()
@@ -185,7 +193,8 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_shop, folder):
 
 def test_a_plan_refresh_writes_only_the_touched_skus(spark, folder):
     def refresh(*rows):
-        sales, no_metrics = table(spark, series("a", [1]) + series("b", [2])), table(spark, [], "saved_metrics")
+        sales = table(spark, series("a", [1]) + series("b", [2]))
+        no_metrics = table(spark, [], "saved_metrics")
         plan = upkeep.refresh_plan(sales, updates(spark, *rows), no_metrics, folder)
         written = spark.read.parquet(str(max(Path(folder, "plan").iterdir())))
         return rows_of(plan, "sku_id", "avg_daily_demand", "refreshed"), rows_of(written, "sku_id")

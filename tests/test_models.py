@@ -170,7 +170,8 @@ def test_tuning_scores_expanding_folds_and_ignores_the_holdout(spark):
 
 def test_the_pooled_forest_is_repeatable_and_blind_to_test_rows(spark):
     def forecast(last_units):
-        rows = series("long", [*noisy(199, 7), last_units]) + series("new", [*weekly(30), last_units])
+        rows = series("long", [*noisy(199, 7), last_units])
+        rows += series("new", [*weekly(30), last_units])
         forecasts = pooled_forest_forecast(split_of(spark, rows), n_trees=5, max_depth=3)
         return rows_of(forecasts, "sku_id", "date", "prediction")
 
@@ -195,7 +196,8 @@ def test_seasonal_arima_gets_down_to_the_noise_of_such_a_process():
     generator = np.random.default_rng(8)
     shocks, units = generator.normal(size=1500), np.zeros(1500)
     for t in range(8, 1500):
-        units[t] = units[t - 7] + 0.8 * (units[t - 1] - units[t - 8]) + shocks[t] - 0.4 * shocks[t - 7]
+        change = 0.8 * (units[t - 1] - units[t - 8]) + shocks[t] - 0.4 * shocks[t - 7]
+        units[t] = units[t - 7] + change
     assert holdout_rmse(SeasonalArima(), frame_of(units), 400) < 1.03 * shocks[-400:].std()
     assert holdout_rmse(SeasonalArima(max_steps=0), frame_of(units), 400) > 1.3
     weekdays_only = frame_of(units + np.arange(1500) % 7 * 50, keep=np.arange(1500) % 7 < 5)

@@ -11,7 +11,8 @@ from tests.helpers import assert_rows, day, rows_of, series, table
 
 
 def metrics(spark, *rows):
-    return table(spark, [(sku, model, None, rmse, None) for sku, model, rmse in rows], "saved_metrics")
+    only_rmse = [(sku, model, None, rmse, None) for sku, model, rmse in rows]
+    return table(spark, only_rmse, "saved_metrics")
 
 
 def test_worked_plans_under_the_standard_terms(spark):
@@ -67,14 +68,16 @@ def test_each_month_follows_the_terms_agreed_by_its_end(spark):
     versions = [(9, "a", day(31), 1), (2, "a", day(59), 1), (3, "a", day(60), 1)]
     versions += [(4, "a", day(61), -1), (5, "a", day(121), 1)]
     history = policies.monthly_plan_history(sales, table(spark, versions, "inventory_policies"))
-    assert rows_of(history, "month_end", "policy_id") == [(day(30), None), (day(59), 2), (day(120), 3)]
+    in_force = dict(rows_of(history, "month_end", "policy_id"))
+    assert in_force == {day(30): None, day(59): 2, day(120): 3}
 
 
 def test_an_order_arrives_after_its_lead_time(spark):
     levels = "sku_id STRING, reorder_point_units DOUBLE, economic_order_qty_units DOUBLE"
     plan, sales = table(spark, [("a", 4.0, 6.0)], levels), table(spark, series("a", [6, 6, 6]))
     assert_rows(service.reorder_rule_backtest(sales, plan, lead_time=1), [("a", 18, 0, 0, 3, 4.0)])
-    assert_rows(service.reorder_rule_backtest(sales, plan, lead_time=2), [("a", 18, 2, 1, 2, 4 / 3)])
+    slower = service.reorder_rule_backtest(sales, plan, lead_time=2)
+    assert_rows(slower, [("a", 18, 2, 1, 2, 4 / 3)])
 
 
 def test_alerts_carry_over_from_one_slice_of_a_sku_to_the_next(spark, configure):

@@ -54,7 +54,8 @@ def test_scans_read_only_what_they_need(spark, shop, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, large_plans, how):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 9))
+    key = F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 9)
+    rows = spark.range(3000).withColumn("key", key)
     lookup = table(spark, [(key, str(key)) for key in range(7)], "key BIGINT, label STRING")
     salted = scaling.salted_join(rows, lookup, ["key"], "id", how, rows_per_task=50, max_hot_keys=3)
     assert_rows(salted, rows.join(lookup, "key", how).collect())
@@ -67,13 +68,15 @@ def test_running_totals_cross_slices_and_restart_with_each_group(spark, large_pl
     df = table(spark, rows, "g STRING, i INT, v INT")
     totals = scaling.running_totals(df, ["i"], {"upto": F.col("v")}, by=["g"])
     assert totals.select(scaling.SLICE).distinct().count() == 8
-    expected = [("big", i, upto, sum(values)) for i, upto in enumerate(itertools.accumulate(values))]
+    running = enumerate(itertools.accumulate(values))
+    expected = [("big", i, upto, sum(values)) for i, upto in running]
     assert rows_of(totals, "g", "i", "upto", "upto_overall") == [*expected, ("small", 0, 7, 7)]
 
 
 def test_exact_median(spark, large_plans):
     draw = random.Random(1)
-    groups = [[draw.randrange(k) / 4 for _ in range(n)] for n in (1, 2, 4, 101, 400) for k in (2, 900)]
+    shapes = itertools.product((1, 2, 4, 101, 400), (2, 900))
+    groups = [[draw.randrange(spread) / 4 for _ in range(size)] for size, spread in shapes]
     rows = [(g, value) for g, values in enumerate(groups) for value in [*values, None]]
     medians = scaling.exact_median(table(spark, rows, "g INT, v DOUBLE"), "v", ["g"])
     assert_rows(medians, list(enumerate(map(statistics.median, groups))), tolerance=0)

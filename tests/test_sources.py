@@ -50,7 +50,8 @@ def test_plan_csv_round_trip(spark, folder):
 
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
-    (tmp_path / "s.csv").write_text("units_sold,note,sku_id,date,category\n12.0,x,007,2024-01-01,\n")
+    text = "units_sold,note,sku_id,date,category\n12.0,x,007,2024-01-01,\n"
+    (tmp_path / "s.csv").write_text(text)
     assert rows_of(csv_files.read_sales_csv(spark, str(tmp_path))) == [(day(0), "007", None, 12)]
 
 
