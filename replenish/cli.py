@@ -15,7 +15,7 @@ from replenish.queries.catalog import all_queries
 from replenish.scaling import cached
 from replenish.schemas import SALES_COLUMNS
 from replenish.sources import csv_files
-from replenish.sources.folders import write_parquet
+from replenish.sources.folders import temporary_tables, write_parquet
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = _SESSION_DEFAULTS | dict(setting.split("=", 1) for setting in args.conf)
     builder = SparkSession.builder.appName("replenish").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    args.command(spark, args).show(args.show, truncate=False)
+    with temporary_tables():
+        args.command(spark, args).show(args.show, truncate=False)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

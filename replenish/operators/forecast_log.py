@@ -33,6 +33,13 @@ def latest_forecasts(log: DataFrame) -> DataFrame:
     return log.groupBy(SKU_DAY).agg(*newest_forecast())
 
 
+def actual_sales(sales: DataFrame, log: DataFrame, days_earlier: int = 0) -> DataFrame:
+    """Known sales from the log's first day on. Older history is dropped at the scan."""
+    first_needed = log.agg(F.date_sub(F.min("date"), days_earlier)).scalar()
+    known = sales.where(F.col("date") >= first_needed).where(F.col("units_sold").isNotNull())
+    return known.withColumn("actual", F.col("units_sold").cast("double"))
+
+
 def stack_log(log: DataFrame) -> DataFrame:
     """One row per forecast and model; ``is_latest`` marks forecasts that nothing has superseded."""
     # Joining on the id rather than on SKU and day keeps a much-revised day from being a hot key.
@@ -44,14 +51,14 @@ def stack_log(log: DataFrame) -> DataFrame:
 
 def scored_forecasts(log: DataFrame, sales: DataFrame) -> DataFrame:
     """Each model's latest ``prediction`` beside the ``actual``, where both are known."""
-    paired = latest_forecasts(log).join(_actuals(sales, log), SKU_DAY)
+    paired = latest_forecasts(log).join(actual_sales(sales, log), SKU_DAY)
     return stack_models(paired, LOG_MODELS)
 
 
 def error_by_horizon(log: DataFrame, sales: DataFrame) -> DataFrame:
     """Each model's errors by how many days ahead it forecast, superseded forecasts included."""
     forecasts = _distinct_forecasts(log, F.datediff("date", "issued_at").alias("horizon_days"))
-    paired = salted_join(forecasts, _actuals(sales, log), SKU_DAY, spread_by="forecast_id")
+    paired = salted_join(forecasts, actual_sales(sales, log), SKU_DAY, spread_by="forecast_id")
     stacked = stack_models(paired, LOG_MODELS)
     return evaluate_forecasts(stacked, ["model", "horizon_days"], count_as="n_pairs")
 
@@ -84,7 +91,7 @@ def reconcile_forecasts(log: DataFrame, sales: DataFrame, catalog: DataFrame) ->
     The category forecast is what the same SKUs sold a week earlier. Least squares shares the gap
     equally among the n SKUs and the category itself.
     """
-    week_ago = _actuals(sales, log, days_earlier=7).select(
+    week_ago = actual_sales(sales, log, days_earlier=7).select(
         "sku_id", F.date_add("date", 7).alias("date"), "units_sold"
     )
     base = (
@@ -111,10 +118,3 @@ def reconcile_forecasts(log: DataFrame, sales: DataFrame, catalog: DataFrame) ->
 
 def _distinct_forecasts(log: DataFrame, *also: Column) -> DataFrame:
     return log.select("forecast_id", *SKU_DAY, *LOG_MODELS.values(), *also).distinct()
-
-
-def _actuals(sales: DataFrame, log: DataFrame, days_earlier: int = 0) -> DataFrame:
-    """Known sales from the log's first day on. Older history is dropped at the scan."""
-    first_needed = log.agg(F.date_sub(F.min("date"), days_earlier)).scalar()
-    known = sales.where(F.col("date") >= first_needed).where(F.col("units_sold").isNotNull())
-    return known.withColumn("actual", F.col("units_sold").cast("double"))

@@ -11,8 +11,9 @@ from replenish.functions import stock
 from replenish.functions.accuracy import rmse
 from replenish.functions.moments import Moments
 from replenish.functions.rounding import round_half_even
-from replenish.operators.forecast_log import latest_forecasts
+from replenish.operators.forecast_log import actual_sales, latest_forecasts
 from replenish.operators.metrics import best_model_metrics, select_model_metrics
+from replenish.operators.panel import daily_quantities
 from replenish.schemas import SKU_DAY
 
 QUANTITIES = ("safety_stock_units", "reorder_point_units", "economic_order_qty_units")
@@ -99,7 +100,7 @@ def forecast_based_plan(
     demand = (
         latest_forecasts(log)
         .where(forecast.isNotNull())
-        .join(sales, SKU_DAY, "left")
+        .join(actual_sales(sales, log), SKU_DAY, "left")
         .join(sales.groupBy("sku_id").agg(F.max("date").alias("last_date")), "sku_id")
         .groupBy("sku_id")
         .agg(
@@ -124,15 +125,7 @@ def sparse_demand_plan(
     Days without demand count as zeros but are never created: the variance of a series is that
     among its demand days plus that between them and the idle days.
     """
-    lines = transactions.select(
-        F.col(product).alias("product_id"),
-        F.to_date(time).alias("date"),
-        F.col(quantity).cast("double").alias("units"),
-    )
-    # Spark orders NaN above infinity, so one bound excludes both.
-    usable = lines.dropna().where((F.col("units") > 0) & (F.col("units") < float("inf")))
-    days = usable.groupBy("product_id", "date").agg(F.sum("units").alias("units"))
-
+    days = daily_quantities(transactions, product, time, quantity)
     n, busy = (F.datediff(F.max("date"), F.min("date")) + 1).cast("bigint"), F.count("*")
     among = F.when(F.min("units") < F.max("units"), F.var_pop("units") * busy).otherwise(0.0)
     between = F.pow(F.avg("units"), 2) * busy * (n - busy) / n

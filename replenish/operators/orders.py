@@ -31,6 +31,39 @@ def daily_sales_from_orders(order_lines: DataFrame, catalog: DataFrame) -> DataF
     return labelled.select(SALES_COLUMNS)
 
 
+def order_log_audit(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per day of receipt, what the log held and why the rest of it does not become demand.
+
+    Each line counts under its first flaw. Late lines and unlisted SKUs are among the usable lines.
+    """
+    verdict = (
+        F.when(F.col("sku_id").isNull(), "missing_sku")
+        .when(F.col("ordered_at").isNull(), "missing_time")
+        .when(F.col("units") > 0, "usable")
+        .when(F.col("units") < 0, "returns")
+        .otherwise("no_units")
+    )
+    received = F.to_date("received_at")
+    traits = {"date": received, "verdict": verdict, "late": received > F.to_date("ordered_at")}
+    lines = order_lines.withColumns(traits).groupBy("line_id", "sku_id", *traits).count()
+    kinds = lines.groupBy("sku_id", *traits).agg(
+        F.count("*").alias("lines"), F.sum(F.col("count") - 1).alias("repeats")
+    )
+    listed = catalog.select("sku_id", F.lit(True).alias("listed"))
+    counted = {
+        name: F.col("verdict") == name
+        for name in ("missing_sku", "missing_time", "no_units", "returns", "usable")
+    }
+    counted["late"] = counted["usable"] & F.col("late")
+    counted["unlisted"] = counted["usable"] & F.col("listed").isNull()
+    totals = [
+        F.sum(F.when(applies, F.col("lines")).otherwise(0)).alias(f"n_{name}")
+        for name, applies in counted.items()
+    ]
+    days = kinds.join(listed, "sku_id", "left").groupBy("date")
+    return days.agg(F.sum("lines").alias("n_lines"), F.sum("repeats").alias("n_repeats"), *totals)
+
+
 def new_order_days(sales: DataFrame, order_lines: DataFrame) -> DataFrame:
     """For every SKU of ``sales``, the days of the log's span that it lacks, with their orders."""
     first, n_days = _log_span(order_lines)

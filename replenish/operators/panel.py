@@ -69,6 +69,18 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
     return days.withColumns(columns).select(*sales.columns, "is_filled")
 
 
+def daily_quantities(transactions: DataFrame, product: str, time: str, quantity: str) -> DataFrame:
+    """``units`` per ``product_id`` and ``date``, from lines with a finite, positive quantity."""
+    lines = transactions.select(
+        F.col(product).alias("product_id"),
+        F.to_date(time).alias("date"),
+        F.col(quantity).cast("double").alias("units"),
+    )
+    # Spark orders NaN above infinity, so one bound excludes both.
+    usable = lines.dropna().where((F.col("units") > 0) & (F.col("units") < float("inf")))
+    return usable.groupBy("product_id", "date").agg(F.sum("units").alias("units"))
+
+
 def daily_sales_grid(
     transactions: DataFrame, date: str, sku: str, category: str, units: str
 ) -> DataFrame:
@@ -91,6 +103,8 @@ def daily_sales_grid(
 
 def lead_time_windows(sales: DataFrame, days: int) -> DataFrame:
     """The rows that start ``days`` consecutive days of known sales, and their ``window_units``."""
+    if days < 1:
+        raise ValueError(f"a window needs at least one day, got {days}")
     series = series_window()
     span = F.datediff(F.lead("date", days - 1).over(series), "date") + 1
     total = F.sum("units_sold").over(series.rowsBetween(0, days - 1))

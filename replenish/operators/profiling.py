@@ -185,6 +185,33 @@ def volume_ranking(sales: DataFrame, class_limits_pct: tuple[int, int] = (80, 95
     )
 
 
+def demand_patterns(
+    sales: DataFrame, interval_limit: float = 1.32, variation_limit: float = 0.49
+) -> DataFrame:
+    """Class each SKU by how often it sells and how much the amounts vary.
+
+    The limits are those of Syntetos, Boylan and Croston (2005). The normal curve behind safety
+    stock suits 'smooth' demand; it is least to be trusted for 'lumpy' demand.
+    """
+    sold = Moments.of(F.when(F.col("units_sold") > 0, F.col("units_sold")))
+    skus = sales.groupBy("sku_id").agg(
+        F.count("units_sold").alias("n_days"),
+        sold.n.alias("n_demand_days"),
+        F.try_divide(F.count("units_sold"), sold.n).alias("mean_interval"),
+        F.pow(sold.std / sold.mean, 2).alias("squared_variation"),
+    )
+    rare = F.col("mean_interval") > interval_limit
+    uneven = F.col("squared_variation") > variation_limit
+    pattern = (
+        F.when(F.col("n_demand_days") == 0, "none")
+        .when(rare & uneven, "lumpy")
+        .when(rare, "intermittent")
+        .when(uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return skus.withColumn("pattern", pattern)
+
+
 def _by_weekday(value: Column, where: Column | bool = True) -> Column:
     """An aggregate that maps ``day_of_week`` to ``value``, over at most seven rows."""
     entry = F.when(F.lit(where), F.struct("day_of_week", value))

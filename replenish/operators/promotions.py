@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import (
@@ -59,13 +59,39 @@ def tag_campaigns(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     best = F.least("shop.best", "own.best")
     return matched.select(
-        *SKU_DAY,
+        *sales.columns,
         (F.zeroifnull("shop.n") + F.zeroifnull("own.n")).alias("n_campaigns"),
         best["promo_id"].alias("promo_id"),
         F.zeroifnull(best["strength"]).alias("promo_strength"),
     )
 
 
+def campaign_lift(
+    sales: DataFrame, campaigns: DataFrame, sale_season: Calendar = SALE_SEASON
+) -> DataFrame:
+    """Per campaign and category, units sold against what the same SKUs sell without a campaign.
+
+    A day belongs to its strongest campaign and is compared with the SKU's mean on campaign-free
+    weekdays or weekends. The sale season is left out, since it would swamp both sides.
+    """
+    units = F.col("units_sold")
+    ordinary = sales.where(units.isNotNull() & ~calendar.in_calendar("date", sale_season))
+    like_days = Window.partitionBy("sku_id", calendar.is_weekend("date"))
+    usual = F.avg(F.when(F.col("n_campaigns") == 0, units)).over(like_days)
+    return (
+        tag_campaigns(ordinary, campaigns)
+        .withColumn("usual", usual)
+        .where("n_campaigns > 0 AND category IS NOT NULL AND usual > 0")
+        .groupBy("promo_id", "category")
+        .agg(
+            F.count("*").alias("n_sku_days"),
+            F.sum(units).alias("units_sold"),
+            F.sum("usual").alias("usual_units"),
+            (F.sum(units) / F.sum("usual")).alias("lift"),
+        )
+    )
+
+
 def seasonal_uplift(
     sales: DataFrame, peak: Calendar = PEAK_PROMOTIONS, year_end: Calendar = YEAR_END_PROMOTIONS
 ) -> DataFrame:

@@ -3,42 +3,68 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replenish.scaling import cached, fits_broadcast
-from replenish.sources.folders import materialize
+from replenish.scaling import cached, fits_broadcast, salted_join
+from replenish.sources.folders import materialize, temporary_tables, working_folder, write_parquet
 
-_DAY = ["category", "date"]
-_MEMBER = ["category", "sku_id"]
-_ROUNDS_PER_CHECKPOINT = 5
 
-
-def category_day_index(sales: DataFrame, rounds: int = 10) -> DataFrame:
+def category_day_index(sales: DataFrame, passes: int = 10) -> DataFrame:
     """Fit units = SKU level * day index within each category, by alternating between the two.
 
-    The sales are shuffled once, by category and SKU, and stay there. A pass only exchanges sums
-    per category and day, so no category is ever handled by one task.
+    The sales are first boiled down to one row per category and day, and one per category and SKU
+    that lists the SKU's days. A pass then shuffles only sums per category and day, and no category
+    is ever handled by one task.
     """
-    counted = sales.where("category IS NOT NULL AND units_sold >= 0")
-    member = Window.partitionBy(_MEMBER)
-    members = counted.select(
-        "sku_id", *_DAY, "units_sold", F.sum("units_sold").over(member).alias("sku_units")
+    result = working_folder(sales.sparkSession, "day-index")
+    with temporary_tables():
+        with cached(sales.where("category IS NOT NULL AND units_sold >= 0")) as rows:
+            days = materialize(_numbered_days(rows), "category-days")
+            members = materialize(_members(rows, days), "category-members")
+        few_days = fits_broadcast(days)
+        days = days.withColumn("day_index", F.lit(1.0))
+        for done in range(passes):
+            days = _refit(materialize(days, "category-days") if done else days, members, few_days)
+        return write_parquet(days.select("category", "date", "n_skus", "day_index"), result)
+
+
+def _numbered_days(rows: DataFrame) -> DataFrame:
+    """Each category's days with their ``place`` in it, and ids that are consecutive within it."""
+    days = (
+        rows.groupBy("category", "date")
+        .agg(F.count("*").alias("n_skus"), F.sum("units_sold").alias("units"))
+        .repartition("category")
+        .sortWithinPartitions("category", "date")
+        .withColumn("day_id", F.monotonically_increasing_id())
+    )
+    place = F.col("day_id") - F.min("day_id").over(Window.partitionBy("category"))
+    return days.withColumn("place", place.cast("int"))
+
+
+def _members(rows: DataFrame, days: DataFrame) -> DataFrame:
+    skus = rows.join(days, ["category", "date"]).groupBy("category", "sku_id")
+    return skus.agg(
+        F.sum("units_sold").alias("units"), F.sort_array(F.collect_list("place")).alias("places")
+    )
+
+
+def _refit(days: DataFrame, members: DataFrame, few_days: bool) -> DataFrame:
+    """One pass: every SKU's level from the day indexes, then every index from the levels."""
+    in_order = F.sort_array(F.collect_list(F.struct("day_id", "day_index")))["day_index"]
+    calendars = days.groupBy("category").agg(
+        F.min("day_id").alias("first_id"), in_order.alias("indexes")
+    )
+    if few_days:
+        skus = members.join(F.broadcast(calendars), "category")
+    else:
+        skus = salted_join(members, calendars, ["category"], spread_by="sku_id")
+    own_indexes = F.aggregate("places", F.lit(0.0), lambda total, i: total + F.col("indexes")[i])
+    levels = (
+        skus.withColumn("level", _ratio(F.col("units"), own_indexes))
+        .withColumn("place", F.explode("places"))
+        .groupBy((F.col("first_id") + F.col("place")).alias("day_id"))
+        .agg(F.sum("level").alias("levels"))
     )
-    with cached(members) as rows:
-        index = rows.groupBy(_DAY).agg(F.count("*").alias("n_skus"), F.lit(1.0).alias("day_index"))
-        small = fits_broadcast(index)
-        for done in range(1, rounds + 1):
-            level = _ratio(F.col("sku_units"), F.sum("day_index").over(member))
-            index = (
-                rows.join(F.broadcast(index) if small else index, _DAY)
-                .withColumn("level", level)
-                .groupBy(_DAY)
-                .agg(
-                    F.count("*").alias("n_skus"),
-                    _ratio(F.sum("units_sold"), F.sum("level")).alias("day_index"),
-                )
-            )
-            if done == rounds or done % _ROUNDS_PER_CHECKPOINT == 0:
-                index = materialize(index, "day-index")
-    return index
+    index = _ratio(F.col("units"), F.col("levels"))
+    return levels.join(days, "day_id").withColumn("day_index", index).drop("levels")
 
 
 def _ratio(units: Column, weight: Column) -> Column:

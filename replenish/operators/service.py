@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replenish.config import DEFAULT_POLICY
+from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.functions.calendar import is_sale_season
 from replenish.functions.quantiles import approximate_quantiles
 from replenish.functions.stock import top_up_order
@@ -30,6 +30,26 @@ def reorder_point_coverage(
     )
 
 
+def empirical_reorder_points(
+    sales: DataFrame, plan: DataFrame, policy: InventoryPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The lowest reorder point that would have met the service level, beside the planned one.
+
+    It assumes nothing about the shape of demand, so it also allows for sale peaks and bulk days.
+    """
+    by_demand = Window.partitionBy("sku_id").orderBy("window_units")
+    enough = F.when(F.col("covered") >= policy.service_level, F.col("window_units"))
+    needed = (
+        lead_time_windows(sales, policy.lead_time_days)
+        .withColumn("covered", F.cume_dist().over(by_demand))
+        .groupBy("sku_id")
+        .agg(F.count("*").alias("n_windows"), F.min(enough).alias("needed_units"))
+    )
+    compared = needed.join(plan.select("sku_id", "reorder_point_units"), "sku_id", "left")
+    shortfall = F.col("needed_units") - F.col("reorder_point_units")
+    return compared.withColumn("shortfall_units", shortfall)
+
+
 def lead_time_demand_quantiles(
     sales: DataFrame, catalog: DataFrame, lead_time: int = DEFAULT_POLICY.lead_time_days
 ) -> DataFrame:

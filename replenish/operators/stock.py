@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replenish.config import DEFAULT_POLICY
 from replenish.functions.stock import top_up_order
 from replenish.operators.panel import sku_categories
 from replenish.scaling import SLICE, range_slices
@@ -31,6 +32,29 @@ def reorder_suggestions(plan: DataFrame, counts: DataFrame) -> DataFrame:
     return due.select("sku_id", "count_id", position, point, order.alias("order_units"))
 
 
+def stock_cover(
+    stats: DataFrame, counts: DataFrame, lead_time: int = DEFAULT_POLICY.lead_time_days
+) -> DataFrame:
+    """For how many days of mean demand each SKU's stock lasts, without and with its open orders.
+
+    ``runs_out`` marks SKUs that an order placed now would reach too late. ``stats`` comes from
+    ``inventory.sku_demand_stats``.
+    """
+
+    def days_from(units: str) -> Column:
+        return F.greatest(units, F.lit(0)) / F.col("avg_daily_demand")
+
+    selling = stats.where("avg_daily_demand > 0").join(current_stock(counts), "sku_id")
+    return selling.select(
+        "sku_id",
+        "counted_at",
+        "on_hand",
+        days_from("on_hand").alias("days_on_hand"),
+        days_from("stock_position").alias("days_with_orders"),
+        (days_from("stock_position") < lead_time).alias("runs_out"),
+    )
+
+
 def excess_stock_by_category(levels: DataFrame, counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Units and capital above the most the plan would hold: the buffer plus one fresh order.
 

@@ -23,15 +23,16 @@ def merge_sales_updates(rows: DataFrame, updates: DataFrame, folder: str) -> Dat
     """Merge ``updates`` into the table ``history``, which starts as the sales ``rows``.
 
     Each corrected day remembers its update, deleted days too, so an older update that turns up in
-    a later merge changes nothing. This run's unusable updates go to ``rejected_updates``.
+    a later merge changes nothing. Unusable updates collect in ``rejected_updates``.
     """
-    schema = f"{schemas.SALES}, update_id BIGINT, is_deleted BOOLEAN"
-    history = KeyedTable(rows.sparkSession, f"{folder}/history", schema, SKU_DAY)
+    spark, schema = rows.sparkSession, f"{schemas.SALES}, update_id BIGINT, is_deleted BOOLEAN"
+    history = KeyedTable(spark, f"{folder}/history", schema, SKU_DAY)
     if not history.exists():
         uncorrected = {"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
-        history.replace(distinct_days(rows).withColumns(uncorrected))
+        history.replace(sku_series(rows).withColumns(uncorrected))
 
-    write_parquet(corrections.unusable_updates(updates), f"{folder}/rejected_updates.parquet")
+    unusable = corrections.unusable_updates(updates)
+    KeyedTable(spark, f"{folder}/rejected_updates", unusable.schema, ["update_id"]).merge(unusable)
     applied = history.read().select(*SKU_DAY, F.col("update_id").alias("applied_id"))
     history.merge(
         corrections.winning_updates(updates)
@@ -46,7 +47,7 @@ def append_order_days(rows: DataFrame, order_lines: DataFrame, folder: str) -> D
     schema = f"{schemas.SALES}, origin STRING"
     history = AppendTable(rows.sparkSession, f"{folder}/extended_history", schema)
     if not history.exists():
-        history.append(distinct_days(rows).withColumn("origin", F.lit("history")))
+        history.append(sku_series(rows).withColumn("origin", F.lit("history")))
     missing = new_order_days(history.read(), order_lines)
     history.append(missing.withColumn("origin", F.lit("orders")))
     return history.read()
@@ -60,15 +61,17 @@ def refresh_features(
     Only corrected SKUs are recomputed. Returns the table and the rows that changed, which are also
     written to ``feature_changes``.
     """
+
+    def features_of(sales_rows: DataFrame) -> DataFrame:
+        return build_features(sku_series(sales_rows.select(schemas.SALES_COLUMNS)), spec)
+
     touched = corrections.touched_skus(updates)
-    corrected = corrections.apply_updates(rows.join(touched, "sku_id", "left_semi"), updates)
-    after = build_features(sku_series(corrected.select(rows.columns)), spec)
+    after = features_of(corrections.apply_updates(_only(rows, touched), updates))
 
     features = KeyedTable(rows.sparkSession, f"{folder}/features", after.schema, SKU_DAY)
     if not features.exists():
-        features.replace(build_features(sku_series(rows), spec))
-    before = features.read().join(touched, "sku_id", "left_semi")
-    changes = row_changes(before, after, SKU_DAY)
+        features.replace(features_of(rows))
+    changes = row_changes(_only(features.read(), touched), after, SKU_DAY)
     changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
     return features.read(), changes
@@ -88,12 +91,14 @@ def refresh_plan(
         return planned.withColumn("refreshed", F.lit(refreshed))
 
     touched = corrections.touched_skus(updates)
-    corrected = corrections.apply_updates(rows.join(touched, "sku_id", "left_semi"), updates)
-    after = plan_of(corrected, refreshed=True)
+    after = plan_of(corrections.apply_updates(_only(rows, touched), updates), refreshed=True)
 
     plan = KeyedTable(rows.sparkSession, f"{folder}/plan", after.schema, ["sku_id"])
     if not plan.exists():
         plan.replace(plan_of(rows, refreshed=False))
-    before = plan.read().join(touched, "sku_id", "left_semi")
-    plan.apply(row_changes(before, after, plan.key))
+    plan.apply(row_changes(_only(plan.read(), touched), after, plan.key))
     return plan.read()
+
+
+def _only(df: DataFrame, skus: DataFrame) -> DataFrame:
+    return df.join(skus, "sku_id", "left_semi")

@@ -52,6 +52,11 @@ def volume_variability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.volume_ranking(sales_days(spark, data_dir))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class each SKU's demand as smooth, erratic, intermittent or lumpy."""
+    return profiling.demand_patterns(sales_days(spark, data_dir))
+
+
 def tag_promo_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every sales row with the sale-season flag and the promotion strength."""
     return promotions.tag_promo_days(sales_days(spark, data_dir))
@@ -60,7 +65,14 @@ def tag_promo_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every sales row from marketing's calendar of yearly campaigns."""
     campaigns = read_table(spark, data_dir, "promo_calendar")
-    return promotions.tag_campaigns(sales_series(spark, data_dir), campaigns)
+    tagged = promotions.tag_campaigns(sales_series(spark, data_dir), campaigns)
+    return tagged.select("sku_id", "date", "n_campaigns", "promo_id", "promo_strength")
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each campaign multiplies a category's usual demand."""
+    campaigns = read_table(spark, data_dir, "promo_calendar")
+    return promotions.campaign_lift(sales_series(spark, data_dir), campaigns)
 
 
 def seasonal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

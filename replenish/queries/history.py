@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replenish.operators import panel, seller_files
-from replenish.operators.orders import daily_sales_from_orders
+from replenish.operators import orders, panel, seller_files
 from replenish.plans import loading, upkeep
 from replenish.plans.stages import publish_sales
 from replenish.queries.inputs import sales_series
@@ -32,11 +31,28 @@ def publish_daily_sales(
     """Turn the order log into the daily sales file: one row per SKU and day, without gaps."""
     order_lines = read_table(spark, data_dir, "order_lines")
     catalog = read_table(spark, data_dir, "sku_catalog")
-    sales = materialize(daily_sales_from_orders(order_lines, catalog), "order-days")
+    sales = materialize(orders.daily_sales_from_orders(order_lines, catalog), "order-days")
     publish_sales(sales, out_dir or working_folder(spark, "published"))
     return sales
 
 
+def order_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every order line, day by day: repeated, flawed, late, unlisted or usable."""
+    catalog = read_table(spark, data_dir, "sku_catalog")
+    return orders.order_log_audit(read_table(spark, data_dir, "order_lines"), catalog)
+
+
+def daily_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment lines as daily sales per brand and type; single parts ship too rarely to model."""
+    lines = read_table(spark, data_dir, "lineitem")
+    shipped = panel.daily_quantities(lines, "l_partkey", "l_shipdate", "l_quantity")
+    parts = read_table(spark, data_dir, "part").selectExpr(
+        "p_partkey AS product_id", "p_brand || ' ' || p_type AS family", "p_type"
+    )
+    labelled = shipped.join(parts, "product_id")
+    return panel.daily_sales_grid(labelled, "date", sku="family", category="p_type", units="units")
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the sales input before a run: rows, SKUs, span and volume."""
     return panel.dataset_summary(read_table(spark, data_dir, "daily_sales"))

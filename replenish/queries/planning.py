@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replenish.operators import costs, inventory, policies, service, stock
 from replenish.plans import stages, upkeep
 from replenish.queries.inputs import planned_demand, sales_days, unit_series
+from replenish.sources import csv_files
 from replenish.sources.folders import working_folder
 from replenish.sources.tables import read_table
 
@@ -35,6 +36,13 @@ def inventory_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return plan.drop("sigma_source")
 
 
+def export_plan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stock plan as CSV in SKU order, and return it as purchasing would read it."""
+    path = f"{out_dir or working_folder(spark, 'export')}/stock_plan.csv"
+    csv_files.write_plan_csv(inventory.plan_stock(planned_demand(spark, data_dir)), path)
+    return csv_files.read_plan_csv(spark, path, row_numbers=True, multiline=True)
+
+
 def refresh_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """After sales corrections, replan only the SKUs they touch."""
     plan = upkeep.refresh_plan(
@@ -97,6 +105,12 @@ def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.reorder_suggestions(plan, read_table(spark, data_dir, "stock_counts"))
 
 
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each SKU's stock will last, and which run out within the lead time."""
+    stats = inventory.sku_demand_stats(sales_days(spark, data_dir))
+    return stock.stock_cover(stats, read_table(spark, data_dir, "stock_counts"))
+
+
 def excess_stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital tied up in stock above the most that the plan would hold."""
     return stock.excess_stock_by_category(
@@ -123,6 +137,11 @@ def reorder_point_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.reorder_point_coverage(*_history_and_plan(spark, data_dir))
 
 
+def empirical_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder point that history says each SKU needs, beside the planned one."""
+    return service.empirical_reorder_points(*_history_and_plan(spark, data_dir))
+
+
 def reorder_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost sales, stockout days, orders and stock held, had each SKU followed its plan."""
     return service.reorder_rule_backtest(*_history_and_plan(spark, data_dir))

@@ -3,10 +3,10 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from replenish.sources.folders import materialize
+from replenish.sources.folders import materialize, runs_locally
 
 SLICE = "_slice"
 
@@ -24,6 +24,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partition count for work that Spark cannot size by itself as it runs.
+
+    This is ``spark.sql.shuffle.partitions`` where that is set, and otherwise one per core. A
+    cluster gets at least Spark's usual 200, since its executors may not all be there yet.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if configured:
+        return int(configured)
+    return max(spark.sparkContext.defaultParallelism, 1 if runs_locally(spark) else 200)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Count whether a narrow table is small enough to send to every executor."""
     return df.count() <= BROADCAST_ROWS

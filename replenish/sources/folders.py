@@ -3,9 +3,14 @@
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_temporary: ContextVar[list["Folder"]] = ContextVar("temporary_tables")
+
 
 class Folder:
     """The few file-system questions that jobs ask about their own output."""
@@ -65,6 +70,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole session lives in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -73,7 +83,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="replenish-"))
         root = context.getCheckpointDir()
@@ -82,4 +92,21 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, where losing an executor cannot undo it."""
-    return write_parquet(df, working_folder(df.sparkSession, purpose))
+    spark = df.sparkSession
+    path = working_folder(spark, purpose)
+    df.write.parquet(path, mode="errorifexists")
+    _temporary.get([]).append(Folder(spark, path))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """On leaving the ``with`` block, remove the tables that ``materialize`` created inside it."""
+    created: list[Folder] = []
+    outer = _temporary.set(created)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in created:
+            folder._system.delete(folder._path_of(folder.path), True)

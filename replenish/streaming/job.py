@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from replenish.scaling import shuffle_width
+from replenish.sources.folders import temporary_tables
 from replenish.sources.stored import AppendTable, KeyedTable
 
 # Remembering every id takes more room than a heap has, so state goes to the executors' disks, and
@@ -49,7 +51,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
             return writer.start(
                 outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint"
             )
@@ -60,7 +63,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if number > self.table.version():
-            self.store(batch, number)
+            with temporary_tables():
+                self.store(batch, number)
         else:
             # The tables have this batch already, but Spark's state only advances if it is run.
             batch.write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ from replenish.operators.panel import sku_categories
 from replenish.schemas import SKU_DAY
 from replenish.sources.stored import KeyedTable
 from replenish.streaming.job import StreamJob
+from replenish.streaming.repeats import first_arrivals
 
 
 class _OrderStream(StreamJob):
@@ -30,10 +31,9 @@ class _OrderStream(StreamJob):
         lines = usable_lines(order_lines).withColumn("is_late", late)
         kept = ["line_id", *SKU_DAY, "units", "is_late"]
         if self.max_disorder is None:
-            return lines.select(kept).dropDuplicates(["line_id"])
+            return first_arrivals(lines.select(kept), ["line_id"])
         timed = lines.select(*kept, F.col("received_at").cast("timestamp"))
-        watermarked = timed.withWatermark("received_at", self.max_disorder)
-        return watermarked.dropDuplicates(["line_id", "received_at"]).select(kept)
+        return first_arrivals(timed, ["line_id"], ("received_at", self.max_disorder)).select(kept)
 
 
 class DailySalesStream(_OrderStream):

@@ -10,6 +10,7 @@ from replenish.schemas import SKU_DAY
 from replenish.sources.csv_files import number_lines
 from replenish.sources.stored import AppendTable, KeyedTable
 from replenish.streaming.job import StreamJob
+from replenish.streaming.repeats import first_arrivals
 
 
 class SalesInboxStream(StreamJob):
@@ -59,7 +60,7 @@ class SalesUpdatesStream(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/corrections", newest, SKU_DAY)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return updates.dropDuplicates(["update_id"])
+        return first_arrivals(updates, ["update_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch):

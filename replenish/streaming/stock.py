@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from replenish import schemas
 from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.operators.inventory import sku_demand_stats, with_stock_levels
-from replenish.operators.panel import distinct_days
 from replenish.operators.stock import reorder_alerts, stock_readings
+from replenish.schemas import SKU_DAY
 from replenish.sources.folders import materialize
 from replenish.sources.stored import AppendTable, KeyedTable, row_changes
 from replenish.streaming.job import StreamJob
+from replenish.streaming.repeats import first_arrivals
 
 
 class RunningPlanStream(StreamJob):
@@ -27,7 +28,7 @@ class RunningPlanStream(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/plan", schema, ["sku_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        stats = sku_demand_stats(distinct_days(rows.select("sku_id", "date", "units_sold")))
+        stats = sku_demand_stats(first_arrivals(rows.select(*SKU_DAY, "units_sold"), SKU_DAY))
         return with_stock_levels(stats, self.policy, sigma="demand_std")
 
 

@@ -12,7 +12,10 @@ import pyarrow.parquet as pq
 from replenish.config import MODEL_ORDER
 from tests.helpers import arrow_table, day
 
-SHIPMENTS = "l_partkey BIGINT, l_shipdate TIMESTAMP_NTZ, l_quantity DOUBLE"
+SHIPPING_TABLES = {
+    "lineitem": "l_partkey BIGINT, l_shipdate TIMESTAMP_NTZ, l_quantity DOUBLE",
+    "part": "p_partkey BIGINT, p_brand STRING, p_type STRING",
+}
 
 START = datetime.date(2023, 9, 20)
 CATEGORIES = ["Toys", "toys", "Toys ", 'Records 12"', "Bath, Bed", "Caf\u00e9", "Cafe\u0301", ""]
@@ -41,7 +44,7 @@ FIELDS = {
 
 def write_tables(folder, tables):
     for name, rows in tables.items():
-        schema = SHIPMENTS if name == "lineitem" else name
+        schema = SHIPPING_TABLES.get(name, name)
         pq.write_table(arrow_table(rows, schema), Path(folder) / f"{name}.parquet")
     return str(folder)
 
@@ -71,6 +74,7 @@ class AwkwardShop:
             "sales_csv_lines": self._csv_lines(),
             "inventory_policies": self._policies(),
             "promo_calendar": self._campaigns(),
+            "part": [(i, self.pick("x", "y", None), self.pick("A", "B", None)) for i in range(18)],
         }
         return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}
 

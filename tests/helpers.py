@@ -64,7 +64,7 @@ def assert_rows(df, expected, tolerance=1e-9):
 def connect(data_dir):
     """DuckDB with a view of each table in ``data_dir``."""
     database = duckdb.connect()
-    for name in [*schemas.TABLES, "lineitem"]:
+    for name in [*schemas.TABLES, "lineitem", "part"]:
         database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return database
 

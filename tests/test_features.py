@@ -6,7 +6,7 @@ import statistics
 
 import pytest
 
-from replenish.config import DEFAULT_FEATURES, NAIVE, FeatureSpec
+from replenish.config import NAIVE, FeatureSpec
 from replenish.models.ensembles import backtest
 from replenish.models.per_sku import NaiveBaseline
 from replenish.operators import features
