@@ -7,7 +7,7 @@ from replenish.config import FOREST, MODEL_ORDER, NAIVE
 from replenish.functions.accuracy import model_rank
 from replenish.operators.backtest import ERROR_MEASURES
 from replenish.operators.panel import sku_categories
-from replenish.scaling import exact_median
+from replenish.scaling import exact_median, salted_join
 
 
 def distinct_metrics(metrics: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def skill_by_category(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     baselines = naive.join(sku_categories(catalog), "sku_id")
     ratio = F.when(F.col("naive.rmse") > 0, F.col("rmse") / F.col("naive.rmse"))
-    pairs = distinct_metrics(metrics.where(F.col("model") != NAIVE)).join(baselines, "sku_id")
+    rivals = distinct_metrics(metrics.where(F.col("model") != NAIVE))
+    pairs = salted_join(rivals, baselines, ["sku_id"], spread_by="model")
 
     by = ["category", "model"]
     wins = pairs.groupBy(by).agg(

@@ -28,7 +28,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Only rejected lines keep their text.
     """
     body, layouts = lines.where("line_no > 1"), file_layouts(lines)
-    if fits_broadcast(lines.where("line_no = 1")):
+    if fits_broadcast(lines.where("line_no = 1").select("file_name")):
         body = body.join(F.broadcast(layouts), "file_name", "left")
     else:
         body = salted_join(body, layouts, ["file_name"], spread_by="line_no", how="left")
@@ -76,13 +76,16 @@ def latest_statements(valid: DataFrame) -> DataFrame:
 
 
 def file_ledger(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """What each file of ``lines`` held, including files with nothing but a header."""
+    """What each file of ``lines`` held, including files with nothing but a header.
+
+    A total too large to store is null, so that one absurd file cannot block all the others.
+    """
     valid = F.col("reason").isNull()
     held = checked.groupBy("file_name").agg(
         F.count_if(valid).alias("n_valid"),
         F.count("reason").alias("n_rejected"),
-        F.sum(F.when(valid, F.col("units_sold"))).alias("total_units"),
+        F.sum(F.when(valid, F.col("units_sold")).cast("decimal(18,0)")).alias("total_units"),
         F.max(F.when(valid, F.col("date"))).alias("last_date"),
     )
-    ledger = lines.select("file_name").distinct().join(held, "file_name", "left")
-    return ledger.fillna(0, ["n_valid", "n_rejected", "total_units"])
+    ledger = lines.select("file_name").distinct().join(held, "file_name", "left").fillna(0)
+    return ledger.withColumn("total_units", F.col("total_units").try_cast("bigint"))

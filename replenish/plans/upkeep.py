@@ -1,10 +1,12 @@
 """Keeping the stored history, features and stock plan current without rebuilding them.
 
-Each job builds its table on the first run and from then on commits only the rows that change, so
-running one twice leaves the table as it was.
+Each job builds its table in ``folder`` on the first run and from then on commits only the rows that
+change, so running one twice leaves the table as it was.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish import schemas
@@ -14,25 +16,46 @@ from replenish.operators.features import build_features
 from replenish.operators.inventory import inventory_plan
 from replenish.operators.orders import new_order_days
 from replenish.operators.panel import distinct_days, sku_series
-from replenish.schemas import SKU_DAY
+from replenish.schemas import SALES_COLUMNS, SKU_DAY
 from replenish.sources.folders import write_parquet
 from replenish.sources.stored import AppendTable, KeyedTable, row_changes
 
 
+class StoredTables(NamedTuple):
+    history: KeyedTable
+    rejected_updates: KeyedTable
+    extended_history: AppendTable
+    features: KeyedTable
+    plan: KeyedTable
+
+
+def stored_tables(
+    spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_FEATURES
+) -> StoredTables:
+    """The tables that these jobs maintain in ``folder``."""
+    history = f"{schemas.SALES}, update_id BIGINT, is_deleted BOOLEAN"
+    return StoredTables(
+        KeyedTable(spark, f"{folder}/history", history, SKU_DAY),
+        KeyedTable(spark, f"{folder}/rejected_updates", schemas.REJECTED_UPDATES, ["update_id"]),
+        AppendTable(spark, f"{folder}/extended_history", f"{schemas.SALES}, origin STRING"),
+        KeyedTable(spark, f"{folder}/features", schemas.features(spec), SKU_DAY),
+        KeyedTable(spark, f"{folder}/plan", f"{schemas.PLAN}, refreshed BOOLEAN", ["sku_id"]),
+    )
+
+
 def merge_sales_updates(rows: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Merge ``updates`` into the table ``history``, which starts as the sales ``rows``.
+    """Merge ``updates`` into ``history``, which starts as the sales ``rows``, and return it.
 
     Each corrected day remembers its update, deleted days too, so an older update that turns up in
     a later merge changes nothing. Unusable updates collect in ``rejected_updates``.
     """
-    spark, schema = rows.sparkSession, f"{schemas.SALES}, update_id BIGINT, is_deleted BOOLEAN"
-    history = KeyedTable(spark, f"{folder}/history", schema, SKU_DAY)
+    tables = stored_tables(rows.sparkSession, folder)
+    history = tables.history
     if not history.exists():
         uncorrected = {"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
-        history.replace(sku_series(rows).withColumns(uncorrected))
+        history.replace(sku_series(rows.select(SALES_COLUMNS)).withColumns(uncorrected))
 
-    unusable = corrections.unusable_updates(updates)
-    KeyedTable(spark, f"{folder}/rejected_updates", unusable.schema, ["update_id"]).merge(unusable)
+    tables.rejected_updates.merge(corrections.unusable_updates(updates))
     applied = history.read().select(*SKU_DAY, F.col("update_id").alias("applied_id"))
     history.merge(
         corrections.winning_updates(updates)
@@ -44,10 +67,10 @@ def merge_sales_updates(rows: DataFrame, updates: DataFrame, folder: str) -> Dat
 
 def append_order_days(rows: DataFrame, order_lines: DataFrame, folder: str) -> DataFrame:
     """Add the order log's new days to ``extended_history``, which starts as the sales ``rows``."""
-    schema = f"{schemas.SALES}, origin STRING"
-    history = AppendTable(rows.sparkSession, f"{folder}/extended_history", schema)
+    history = stored_tables(rows.sparkSession, folder).extended_history
     if not history.exists():
-        history.append(sku_series(rows).withColumn("origin", F.lit("history")))
+        sales = sku_series(rows.select(SALES_COLUMNS))
+        history.append(sales.withColumn("origin", F.lit("history")))
     missing = new_order_days(history.read(), order_lines)
     history.append(missing.withColumn("origin", F.lit("orders")))
     return history.read()
@@ -55,26 +78,24 @@ def append_order_days(rows: DataFrame, order_lines: DataFrame, folder: str) -> D
 
 def refresh_features(
     rows: DataFrame, updates: DataFrame, folder: str, spec: FeatureSpec = DEFAULT_FEATURES
-) -> tuple[DataFrame, DataFrame]:
-    """Bring the table ``features`` in line with the sales ``rows`` as corrected by ``updates``.
+) -> DataFrame:
+    """Bring ``features`` in line with the sales ``rows`` as corrected by ``updates``.
 
-    Only corrected SKUs are recomputed. Returns the table and the rows that changed, which are also
-    written to ``feature_changes``.
+    Only corrected SKUs are recomputed. Earlier corrections must be in either ``rows`` or
+    ``updates``. Returns the rows that changed, which are also written to ``feature_changes``.
     """
 
     def features_of(sales_rows: DataFrame) -> DataFrame:
-        return build_features(sku_series(sales_rows.select(schemas.SALES_COLUMNS)), spec)
+        return build_features(sku_series(sales_rows.select(SALES_COLUMNS)), spec)
 
-    touched = corrections.touched_skus(updates)
-    after = features_of(corrections.apply_updates(_only(rows, touched), updates))
-
-    features = KeyedTable(rows.sparkSession, f"{folder}/features", after.schema, SKU_DAY)
+    features = stored_tables(rows.sparkSession, folder, spec).features
     if not features.exists():
         features.replace(features_of(rows))
-    changes = row_changes(_only(features.read(), touched), after, SKU_DAY)
+    after = features_of(_corrected_skus(rows, updates))
+    changes = row_changes(_of_touched_skus(features.read(), updates), after, SKU_DAY)
     changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
-    return features.read(), changes
+    return changes
 
 
 def refresh_plan(
@@ -84,21 +105,24 @@ def refresh_plan(
     folder: str,
     policy: InventoryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """In the table ``plan``, replan the SKUs that ``updates`` correct and mark them refreshed."""
+    """In ``plan``, replan the SKUs that ``updates`` correct, as ``refresh_features`` does."""
 
     def plan_of(sales_rows: DataFrame, refreshed: bool) -> DataFrame:
         planned = inventory_plan(distinct_days(sales_rows), metrics, policy)
         return planned.withColumn("refreshed", F.lit(refreshed))
 
-    touched = corrections.touched_skus(updates)
-    after = plan_of(corrections.apply_updates(_only(rows, touched), updates), refreshed=True)
-
-    plan = KeyedTable(rows.sparkSession, f"{folder}/plan", after.schema, ["sku_id"])
+    plan = stored_tables(rows.sparkSession, folder).plan
     if not plan.exists():
         plan.replace(plan_of(rows, refreshed=False))
-    plan.apply(row_changes(_only(plan.read(), touched), after, plan.key))
+    after = plan_of(_corrected_skus(rows, updates), refreshed=True)
+    plan.apply(row_changes(_of_touched_skus(plan.read(), updates), after, plan.key))
     return plan.read()
 
 
-def _only(df: DataFrame, skus: DataFrame) -> DataFrame:
-    return df.join(skus, "sku_id", "left_semi")
+def _of_touched_skus(df: DataFrame, updates: DataFrame) -> DataFrame:
+    return df.join(corrections.touched_skus(updates), "sku_id", "left_semi")
+
+
+def _corrected_skus(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    touched_rows = _of_touched_skus(rows.select(SALES_COLUMNS), updates)
+    return corrections.apply_updates(touched_rows, updates)

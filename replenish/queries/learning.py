@@ -37,7 +37,7 @@ def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """After sales corrections, update the stored features and report the rows that changed."""
-    _, changes = upkeep.refresh_features(
+    changes = upkeep.refresh_features(
         read_table(spark, data_dir, "daily_sales"),
         read_table(spark, data_dir, "sales_updates"),
         out_dir or working_folder(spark, "features"),

@@ -10,8 +10,9 @@ from replenish.sources.folders import materialize, runs_locally
 
 SLICE = "_slice"
 
-# Narrow lookup rows take about 100 bytes each in a hash table, so this is some 50 MB.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
+# What a hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 @contextmanager
@@ -37,8 +38,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Count whether a narrow table is small enough to send to every executor."""
-    return df.count() <= BROADCAST_ROWS
+    """Measure whether a table of text and scalars is small enough to send to every executor."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns))
+    size += sum(F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string")
+    return df.agg(F.zeroifnull(F.sum(size))).first()[0] <= BROADCAST_BYTES
 
 
 def salted_join(

@@ -1,5 +1,7 @@
 """Declared schemas of the shop's tables and of the tables that the jobs exchange."""
 
+from replenish.config import CALENDAR_FEATURES, FeatureSpec
+
 SKU_DAY = ["sku_id", "date"]
 SALES_COLUMNS = ["date", "sku_id", "category", "units_sold"]
 
@@ -43,3 +45,16 @@ TABLES = {
         "strength DOUBLE"
     ),
 }
+REJECTED_UPDATES = f"{TABLES['sales_updates']}, reason STRING"
+
+
+def history_features(spec: FeatureSpec) -> str:
+    """The lag and rolling columns in table order, each mean beside its deviation."""
+    names = [f"lag_{k}" for k in spec.lags]
+    names += [f"roll_{statistic}_{n}" for n in spec.windows for statistic in ("mean", "std")]
+    return ", ".join(f"{name} DOUBLE" for name in names)
+
+
+def features(spec: FeatureSpec) -> str:
+    """The feature table."""
+    return ", ".join([SALES, history_features(spec), *(f"{c} INT" for c in CALENDAR_FEATURES)])

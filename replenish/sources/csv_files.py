@@ -23,6 +23,7 @@ METRICS_HEADER = {"mae": "MAE", "rmse": "RMSE", "mape_pct": "MAPE_%"}
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",

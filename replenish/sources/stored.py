@@ -6,6 +6,7 @@ restarted stream does, changes nothing. Nothing is rewritten in place or deleted
 writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from replenish.sources.folders import Folder, marked
 
+COMPACT_EVERY = 32
+
 _COMMIT_NAME = re.compile(r"(\d{10})-(rows|snapshot|changes)-[0-9a-f]+")
 
 
@@ -27,8 +30,19 @@ class Commit(NamedTuple):
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.folder = spark, Folder(spark, path)
+    """A table is its latest snapshot, if it has one, plus the commits since.
+
+    After ``compact_every`` commits the next one writes a snapshot, which bounds what reads visit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        compact_every: float = math.inf,
+    ):
+        self.spark, self.folder, self.compact_every = spark, Folder(spark, path), compact_every
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def commits(self) -> Iterator[Commit]:
@@ -45,6 +59,19 @@ class _Table:
     def exists(self) -> bool:
         return self.version() >= 0
 
+    def superseded(self) -> list[str]:
+        """Folders that the table no longer reads, for a retention job to expire."""
+        live = self._live_commits()
+        return [commit.path for commit in self.commits() if commit.number < live[-1].number]
+
+    def _live_commits(self) -> list[Commit]:
+        live = []
+        for commit in self.commits():
+            live.append(commit)
+            if commit.kind == "snapshot":
+                break
+        return live
+
     def _next(self, number: int | None) -> int | None:
         """The number for a new commit, or None if the table already has commit ``number``."""
         version = self.version()
@@ -52,6 +79,9 @@ class _Table:
             return version + 1
         return number if number > version else None
 
+    def _snapshot_is_due(self) -> bool:
+        return self.compact_every < math.inf and len(self._live_commits()) >= self.compact_every
+
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         marked(rows).parquet(f"{self.folder.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
 
@@ -68,19 +98,21 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` as commit ``number``, by default the next one."""
         number = self._next(number)
-        if number is not None:
-            self._write(rows.select(self.schema.names), "rows", number)
+        if number is None:
+            return
+        rows = rows.select(self.schema.names)
+        if self._snapshot_is_due():
+            self._write(self.read().unionByName(rows), "snapshot", number)
+        else:
+            self._write(rows, "rows", number)
 
     def read(self) -> DataFrame:
-        return self._scan(list(self.commits()), self.schema)
+        """The table as it is now. Later commits do not affect the returned DataFrame."""
+        return self._scan(self._live_commits(), self.schema)
 
 
 class KeyedTable(_Table):
-    """A table with one row per non-null key, kept as a snapshot plus the changes since.
-
-    A merge writes only the changed rows. Every ``compact_every`` merges, one writes a new snapshot
-    instead, so that reading never has to go through more commits than that.
-    """
+    """A table with one row per non-null key. A merge writes only the rows that it changes."""
 
     def __init__(
         self,
@@ -88,10 +120,10 @@ class KeyedTable(_Table):
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_every: int = 32,
+        compact_every: float = COMPACT_EVERY,
     ):
-        super().__init__(spark, path, schema)
-        self.key, self.compact_every = list(key), compact_every
+        super().__init__(spark, path, schema, compact_every)
+        self.key = list(key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -111,15 +143,14 @@ class KeyedTable(_Table):
             (F.col("change_type") == "delete").alias("_deleted"),
             F.lit(number).cast("long").alias("_commit"),
         )
-        live = self._live_commits()
-        if not live:
+        if not self.exists():
             self._write(self._surviving(changes), "snapshot", number)
-        elif len(live) < self.compact_every:
-            self._write(changes, "changes", number)
-        else:
+        elif self._snapshot_is_due():
             stored = self.read().withColumns({"_deleted": F.lit(False), "_commit": F.lit(-1)})
             newest = self._newest(stored.unionByName(changes))
             self._write(self._surviving(newest), "snapshot", number)
+        else:
+            self._write(changes, "changes", number)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not affect the returned DataFrame."""
@@ -133,19 +164,6 @@ class KeyedTable(_Table):
         newest = changes if len(live) == 2 else self._newest(changes)
         return untouched.unionByName(self._surviving(newest))
 
-    def superseded(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to expire."""
-        live = self._live_commits()
-        return [commit.path for commit in self.commits() if commit not in live]
-
-    def _live_commits(self) -> list[Commit]:
-        live = []
-        for commit in self.commits():
-            live.append(commit)
-            if commit.kind == "snapshot":
-                break
-        return live
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         # A key has at most one row per live commit, so these window partitions stay tiny.
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))

@@ -1,8 +1,9 @@
 """Jobs on the order stream: daily sales, category trends and each SKU's latest features."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replenish import schemas
 from replenish.config import DEFAULT_FEATURES, FeatureSpec
 from replenish.functions.calendar import day_offsets
 from replenish.operators.features import features_after
@@ -103,35 +104,28 @@ class LatestFeaturesStream(_OrderStream):
     ):
         super().__init__(spark, folder, max_disorder)
         self.spec = spec
-        no_days = spark.createDataFrame([], "sku_id STRING, date DATE, units BIGINT")
-        self.table = KeyedTable(spark, f"{folder}/features", self._rows(no_days).schema, ["sku_id"])
+        features = schemas.history_features(spec)
+        schema = f"sku_id STRING, date DATE, {features}, recent MAP<DATE, BIGINT>"
+        self.table = KeyedTable(spark, f"{folder}/features", schema, ["sku_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        days = batch.groupBy(SKU_DAY).agg(F.sum("units").alias("units"))
-        added = days.groupBy("sku_id").agg(F.collect_list(F.struct("date", "units")).alias("added"))
-        known = added.join(self.table.read().select("sku_id", "recent"), "sku_id", "left")
-        both = F.concat("added", F.coalesce("recent", F.array()))
-        self.table.merge(self._rows(known.select("sku_id", F.inline(both))), number)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("recent")
-
-    def _rows(self, days: DataFrame) -> DataFrame:
-        """Stored rows from units by SKU and date, in which a date may occur more than once."""
-        totals = days.groupBy(SKU_DAY).agg(F.sum("units").alias("units"))
-        aged = totals.withColumn("last", F.max("date").over(Window.partitionBy("sku_id")))
-        age = F.datediff("last", "date") + 1
-        recent = F.collect_list(F.when(age <= self.spec.history, F.struct("date", "units")))
-        skus = aged.groupBy("sku_id", "last").agg(
-            F.map_from_entries(recent).alias("sold"),
-            F.least(F.max(age), F.lit(self.spec.history)).alias("n_days"),
+        units_by_date = F.map_from_entries(F.collect_list(F.struct("date", "units_sold")))
+        days = batch.groupBy(SKU_DAY).agg(F.sum("units").alias("units_sold"))
+        dates = F.concat(F.map_keys("added"), F.coalesce(F.map_keys("recent"), F.array()))
+        skus = (
+            days.groupBy("sku_id")
+            .agg(units_by_date.alias("added"))
+            .join(self.table.read().select("sku_id", "recent"), "sku_id", "left")
+            .withColumns({"first": F.array_min(dates), "last": F.array_max(dates)})
         )
+        n_days = F.least(F.datediff("last", "first") + 1, F.lit(self.spec.history))
         date = F.date_sub("last", "offset")
-        series = skus.withColumn("offset", day_offsets(F.col("n_days"))).select(
-            "sku_id",
-            date.alias("date"),
-            (F.col("offset") + 1).alias("age"),
-            F.zeroifnull(F.col("sold")[date]).alias("units_sold"),
+        units = F.zeroifnull(F.col("added")[date]) + F.zeroifnull(F.col("recent")[date])
+        latest_days = skus.withColumn("offset", day_offsets(n_days)).withColumns(
+            {"date": date, "age": F.col("offset") + 1, "units_sold": units}
         )
-        kept = F.collect_list(F.struct("date", F.col("units_sold").alias("units")))
-        return features_after(series, self.spec, kept.alias("recent"))
+        rows = features_after(latest_days, self.spec, units_by_date.alias("recent"))
+        self.table.merge(rows, number)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("recent")

@@ -51,12 +51,11 @@ class SalesUpdatesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        rejected = f"{schemas.TABLES['sales_updates']}, reason STRING"
         newest = (
             "sku_id STRING, date DATE, update_id BIGINT, is_deleted BOOLEAN, category STRING, "
             "units_sold BIGINT, n_updates BIGINT"
         )
-        self.rejected = AppendTable(spark, f"{folder}/rejected_updates", rejected)
+        self.rejected = AppendTable(spark, f"{folder}/rejected_updates", schemas.REJECTED_UPDATES)
         self.table = KeyedTable(spark, f"{folder}/corrections", newest, SKU_DAY)
 
     def prepare(self, updates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from replenish.operators.inventory import sku_demand_stats, with_stock_levels
 from replenish.operators.stock import reorder_alerts, stock_readings
 from replenish.schemas import SKU_DAY
 from replenish.sources.folders import materialize
-from replenish.sources.stored import AppendTable, KeyedTable, row_changes
+from replenish.sources.stored import COMPACT_EVERY, AppendTable, KeyedTable, row_changes
 from replenish.streaming.job import StreamJob
 from replenish.streaming.repeats import first_arrivals
 
@@ -44,7 +44,8 @@ class ReorderAlertsStream(StreamJob):
         self.points = materialize(plan.select("sku_id", "reorder_point_units"), "reorder-points")
         reading = "count_id BIGINT, sku_id STRING, counted_at TIMESTAMP_NTZ, stock_position BIGINT"
         alert = f"{reading}, reorder_point_units DOUBLE"
-        self.readings = AppendTable(spark, f"{folder}/readings", f"{reading}, on_hand BIGINT")
+        kept = f"{reading}, on_hand BIGINT"
+        self.readings = AppendTable(spark, f"{folder}/readings", kept, COMPACT_EVERY)
         self.table = KeyedTable(spark, f"{folder}/alerts", alert, ["count_id"])
 
     def prepare(self, counts: DataFrame) -> DataFrame:

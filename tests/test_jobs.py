@@ -13,6 +13,7 @@ from replenish.models.trees import Trees
 from replenish.operators.corrections import apply_updates
 from replenish.operators.features import build_features, next_day_features
 from replenish.operators.panel import sku_series
+from replenish.operators.seller_files import check_lines, file_ledger
 from replenish.plans import stages, upkeep
 from replenish.plans.forecasting import ResumableBacktest, forecast_lead_time, train_forests
 from replenish.plans.loading import load_seller_files
@@ -159,6 +160,12 @@ def test_a_load_quarantines_bad_lines_and_a_strict_one_keeps_the_earlier_load(sp
     assert outputs(spark, folder)["sales.parquet"] == loaded
 
 
+def test_a_file_whose_total_overflows_still_gets_its_ledger_row(spark):
+    texts = ["date,sku_id,category,units_sold", *[f"2024-01-01,a,,{'9' * 18}"] * 10]
+    lines = table(spark, [("f.csv", *line) for line in enumerate(texts, 1)], "sales_csv_lines")
+    assert rows_of(file_ledger(lines, check_lines(lines))) == [("f.csv", 10, 0, None, day(0))]
+
+
 def test_later_merges_of_the_same_or_older_updates_change_nothing(spark, folder):
     def merge(*rows):
         sales = table(spark, series("a", [1, 2, 3]))
@@ -167,7 +174,7 @@ def test_later_merges_of_the_same_or_older_updates_change_nothing(spark, folder)
 
     newer = [(8, "upsert", 0, None), (9, "delete", 1, None), (10, "UPSERT", 2, 0)]
     assert merge(*newer) == merge(*newer) == [(day(0), None, 8), (day(2), 3, None)]
-    rejected = spark.read.parquet(f"{folder}/rejected_updates.parquet")
+    rejected = upkeep.stored_tables(spark, folder).rejected_updates.read()
     assert rows_of(rejected, "update_id", "reason") == [(10, "bad_change_type")]
     assert merge((1, "delete", 0, None), (2, "upsert", 1, 50)) == merge()
     assert merge((11, "upsert", 1, 7))[1] == (day(1), 7, 11)
@@ -185,10 +192,10 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_shop, folder):
     rows = read_table(spark, awkward_shop, "daily_sales")
     fixes = read_table(spark, awkward_shop, "sales_updates")
     upkeep.refresh_features(rows, fixes.where("update_id < 30"), folder)
-    stored, changes = upkeep.refresh_features(rows, fixes, folder)
-    assert not changes.isEmpty()
+    assert not upkeep.refresh_features(rows, fixes, folder).isEmpty()
+    stored = upkeep.stored_tables(spark, folder).features.read()
     assert rows_of(stored) == rows_of(build_features(sku_series(apply_updates(rows, fixes))))
-    assert upkeep.refresh_features(rows, fixes, folder)[1].isEmpty()
+    assert upkeep.refresh_features(rows, fixes, folder).isEmpty()
 
 
 def test_a_plan_refresh_writes_only_the_touched_skus(spark, folder):

@@ -90,5 +90,5 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(
     spark, awkward_shop, large_plans, monkeypatch, name
 ):
     expected = QUERIES[name](spark, awkward_shop).collect()
-    monkeypatch.setattr(scaling, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
     assert_rows(QUERIES[name](spark, awkward_shop), expected)

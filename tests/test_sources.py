@@ -1,5 +1,6 @@
 """CSV files, working folders and stored tables."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from replenish import schemas
 from replenish.config import BOOSTING, FOREST, NAIVE
 from replenish.sources import csv_files
-from replenish.sources.folders import working_folder, write_parquet
+from replenish.sources.folders import materialize, temporary_tables, working_folder, write_parquet
 from replenish.sources.stored import AppendTable, KeyedTable, row_changes
 from tests.helpers import assert_rows, csv_lines, day, rows_of, series, table
 
@@ -32,6 +33,19 @@ def test_sales_csv_is_sorted_across_parts_and_numbered_in_that_order(spark, conf
     assert rows_of(numbered) == [(n, *row) for n, row in enumerate(rows, 1)]
 
 
+def test_any_text_and_any_units_survive_the_sales_csv(spark, folder):
+    draw = random.Random(0)
+
+    def text():
+        # Made-up text from the characters that CSV tools tend to treat specially.
+        return "".join(draw.choices('a,"\\ \t\r\n#\0\x85\u2028\ufeff', k=draw.randint(1, 4)))
+
+    units = [None, 0, 2**63 - 1, -(2**63)]
+    rows = [(day(i), text(), text(), draw.choice(units)) for i in range(2000)]
+    csv_files.write_sales_csv(table(spark, rows), folder)
+    assert_rows(csv_files.read_sales_csv(spark, folder, multiline=True), rows)
+
+
 def test_metrics_csv_has_its_own_header_and_model_order(spark, folder):
     rows = [("a", model, 1.5, 2.25, None) for model in ("Average", BOOSTING, FOREST, NAIVE)]
     csv_files.write_metrics_csv(table(spark, rows, "saved_metrics"), folder)
@@ -95,6 +109,17 @@ def test_working_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spar
         working_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
+def test_only_tables_made_inside_the_block_are_temporary(spark):
+    def files(df):
+        return [Path(uri.removeprefix("file://")) for uri in df.inputFiles()]
+
+    kept = files(materialize(spark.range(1), "kept"))
+    with temporary_tables():
+        passing = files(materialize(spark.range(1), "passing"))
+        assert passing[0].exists()
+    assert kept[0].exists() and not passing[0].exists()
+
+
 @pytest.mark.parametrize("compact_every", [2, 32])
 def test_a_keyed_table_follows_its_changes(spark, folder, compact_every):
     stored = KeyedTable(spark, folder, PAIRS, ["k"], compact_every)
@@ -105,6 +130,14 @@ def test_a_keyed_table_follows_its_changes(spark, folder, compact_every):
     assert len(stored.superseded()) == (2 if compact_every == 2 else 0)
 
 
+def test_compacting_an_append_table_keeps_every_row_once(spark, folder):
+    stored, rows = AppendTable(spark, folder, PAIRS, compact_every=2), [(k, "x") for k in range(4)]
+    for row in rows:
+        stored.append(table(spark, [row], PAIRS))
+    assert_rows(stored.read(), rows)
+    assert len(stored.superseded()) == 2
+
+
 def test_row_changes_name_what_happened(spark):
     before = table(spark, [(1, None), (2, None), (3, "gone")], PAIRS)
     after = table(spark, [(1, None), (2, "set"), (4, None)], PAIRS)
