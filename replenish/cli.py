@@ -12,7 +12,7 @@ from replenish.config import FOREST, MODEL_ORDER, TEST_FRACTION, InventoryPolicy
 from replenish.operators.panel import distinct_days, parse_dates, sku_series
 from replenish.plans import forecasting, loading, stages
 from replenish.queries.catalog import all_queries
-from replenish.scaling import cached
+from replenish.scaling import cached, shuffle_width
 from replenish.schemas import SALES_COLUMNS
 from replenish.sources import csv_files
 from replenish.sources.folders import temporary_tables, write_parquet
@@ -36,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = _SESSION_DEFAULTS | dict(setting.split("=", 1) for setting in args.conf)
     builder = SparkSession.builder.appName("replenish").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_width(spark))
     with temporary_tables():
         args.command(spark, args).show(args.show, truncate=False)
 

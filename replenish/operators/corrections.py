@@ -36,8 +36,8 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def touched_skus(updates: DataFrame) -> DataFrame:
-    """The SKUs that ``updates`` correct."""
-    return usable_updates(updates).select("sku_id").distinct()
+    """The SKUs that ``updates`` correct, each with its ``first_corrected`` date."""
+    return usable_updates(updates).groupBy("sku_id").agg(F.min("date").alias("first_corrected"))
 
 
 def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:

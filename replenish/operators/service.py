@@ -1,12 +1,13 @@
 """The stock plan held against history: would it have met the demand that really came?"""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.functions.calendar import is_sale_season
 from replenish.functions.quantiles import approximate_quantiles
-from replenish.functions.stock import top_up_order
 from replenish.operators.panel import fill_gaps, lead_time_windows, sku_categories
 
 
@@ -85,46 +86,34 @@ def reorder_rule_backtest(
             F.sum(demand).alias("demand_units"),
         )
     )
-    point, quantity = F.col("reorder_point_units"), F.col("economic_order_qty_units")
+    levels = plan.selectExpr(
+        "sku_id", "bigint(reorder_point_units) AS point", "bigint(economic_order_qty_units) AS lot"
+    )
+    point, lot = F.col("point"), F.col("lot")
+    # The total sold by the end of yesterday, of the day before, and so on for one lead time.
+    sold_by = [f"sold_{days_ago}" for days_ago in range(1, lead_time + 1)]
 
     def next_day(state: Column, wanted: Column) -> Column:
-        available = state["on_hand"] + state["due"][0]
-        served = F.least(available, wanted)
-        position = state["position"] - served
-        order = top_up_order(position, point, quantity)
-        return _state(
-            on_hand=available - served,
-            position=position + order,
-            due=F.concat(F.slice(state["due"], 2, lead_time - 1), F.array(order)),
-            served=state["served"] + served,
-            short_days=state["short_days"] + (wanted > available).cast("bigint"),
-            orders=state["orders"] + (position <= point).cast("bigint"),
-            held=state["held"] + (available - served),
+        # The rule reorders exactly the whole lots sold so far, and they arrive a lead time later.
+        before, long_ago = state[sold_by[0]], state[sold_by[-1]]
+        supplied = point + lot + long_ago - long_ago % lot
+        sold = F.least(supplied, before + wanted)
+        return F.struct(
+            (state["short_days"] + (before + wanted > supplied).cast("bigint")).alias("short_days"),
+            (state["orders"] + (sold - sold % lot > before).cast("bigint")).alias("orders"),
+            (state["held"] + (supplied - sold)).alias("held"),
+            sold.alias(sold_by[0]),
+            *(state[newer].alias(older) for newer, older in itertools.pairwise(sold_by)),
         )
 
-    full, none = (point + quantity).cast("bigint"), F.lit(0).cast("bigint")
-    start = _state(
-        on_hand=full,
-        position=full,
-        due=F.array_repeat(none, lead_time),
-        served=none,
-        short_days=none,
-        orders=none,
-        held=F.lit(0.0),
-    )
-    replayed = (
-        calendars.join(plan.where((point > 0) & (quantity > 0)), "sku_id")
-        .withColumn("end", F.aggregate("days", start, next_day))
-    )
-    return replayed.select(
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(*(zero.alias(name) for name in ["short_days", "orders", "held", *sold_by]))
+    planned = calendars.join(levels.where("point > 0 AND lot > 0"), "sku_id")
+    return planned.withColumn("end", F.aggregate("days", start, next_day)).select(
         "sku_id",
         "demand_units",
-        (F.col("demand_units") - F.col("end.served")).alias("lost_units"),
+        (F.col("demand_units") - F.col("end")[sold_by[0]]).alias("lost_units"),
         F.col("end.short_days").alias("stockout_days"),
         F.col("end.orders").alias("n_orders"),
         (F.col("end.held") / F.size("days")).alias("avg_on_hand"),
     )
-
-
-def _state(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -81,18 +81,23 @@ def refresh_features(
 ) -> DataFrame:
     """Bring ``features`` in line with the sales ``rows`` as corrected by ``updates``.
 
-    Only corrected SKUs are recomputed. Earlier corrections must be in either ``rows`` or
-    ``updates``. Returns the rows that changed, which are also written to ``feature_changes``.
+    Only corrected SKUs are recomputed, and compared from their first corrected day on. Earlier
+    corrections must be in either ``rows`` or ``updates``. Returns the rows that changed, which are
+    also written to ``feature_changes.parquet``.
     """
 
     def features_of(sales_rows: DataFrame) -> DataFrame:
         return build_features(sku_series(sales_rows.select(SALES_COLUMNS)), spec)
 
+    def affected(df: DataFrame) -> DataFrame:
+        touched = df.join(corrections.touched_skus(updates), "sku_id")
+        return touched.where("date >= first_corrected").select(df.columns)
+
     features = stored_tables(rows.sparkSession, folder, spec).features
     if not features.exists():
         features.replace(features_of(rows))
     after = features_of(_corrected_skus(rows, updates))
-    changes = row_changes(_of_touched_skus(features.read(), updates), after, SKU_DAY)
+    changes = row_changes(affected(features.read()), affected(after), SKU_DAY)
     changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
     return changes
