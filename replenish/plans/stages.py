@@ -41,7 +41,7 @@ from replenish.operators.profiling import DemandProfile, demand_profile
 from replenish.scaling import cached
 from replenish.schemas import SALES_COLUMNS
 from replenish.sources import csv_files
-from replenish.sources.folders import write_parquet
+from replenish.sources.folders import check_replaceable, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -140,6 +140,7 @@ def planning_stage(
 
 def run_pipeline(rows: DataFrame, out_dir: str, settings: RunSettings = STANDARD_RUN) -> RunResult:
     """All four stages, from raw daily sales rows."""
+    check_replaceable(f"{out_dir}/daily_sales.csv", source=rows)
     with cached(sku_series(rows.select(SALES_COLUMNS))) as sales:
         profile_stage(sales, out_dir)
         return _sales_to_plan(sales, out_dir, settings)

@@ -3,9 +3,10 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -31,6 +32,14 @@ class Folder:
         """Whether a write to this folder, or to its entry ``name``, ran to the end."""
         return self._system.exists(self._path_of(f"{self.path}/{name}/_SUCCESS"))
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the files at ``uris`` lies in the folder."""
+        own = urlsplit(self._system.makeQualified(self._path_of(self.path)).toUri().toString())
+        return any(
+            uri.netloc == own.netloc and uri.path.startswith(f"{own.path}/")
+            for uri in map(urlsplit, uris)
+        )
+
     def claim(self, settings: str) -> None:
         """Tie the folder to ``settings``, and refuse if it is already tied to others."""
         mark = f"_settings-{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
@@ -54,13 +63,23 @@ def marked(df: DataFrame) -> DataFrameWriter:
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at ``path`` and refuses to replace all else."""
-    folder = Folder(df.sparkSession, path)
+def check_replaceable(path: str, source: DataFrame) -> None:
+    """Fail unless ``path`` is new or earlier Spark output, and ``source`` does not read from it."""
+    folder = Folder(source.sparkSession, path)
     if not folder.is_finished():
-        foreign = [name for name in folder.names() if not name.startswith(("part-", "_temporary"))]
+        names = folder.names()
+        if not names:
+            return
+        foreign = [name for name in names if not name.startswith(("part-", "_temporary"))]
         if foreign:
             raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
+    if folder.holds_any(source.inputFiles()):
+        raise FileExistsError(f"{path} is the job's own input; choose another output folder")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, and nothing else."""
+    check_replaceable(path, df)
     return marked(df).mode("overwrite")
 
 

@@ -17,6 +17,7 @@ from replenish.operators.seller_files import check_lines, file_ledger
 from replenish.plans import stages, upkeep
 from replenish.plans.forecasting import ResumableBacktest, forecast_lead_time, train_forests
 from replenish.plans.loading import load_seller_files
+from replenish.sources.csv_files import read_sales_csv
 from replenish.sources.tables import read_table
 from tests.helpers import assert_rows, csv_lines, day, rows_of, series, table, weekly
 
@@ -83,6 +84,15 @@ def test_planning_from_csv_files_equals_planning_from_tables(spark, folder):
     assert rows_of(stages.planning_stage(*files, f"{folder}/again")) == plan
 
 
+def test_a_run_never_replaces_its_own_input(spark, tmp_path):
+    folder = str(tmp_path / "with a blank")
+    stages.publish_sales(table(spark, SALES), folder)
+    written = outputs(spark, folder)
+    with pytest.raises(FileExistsError, match="own input"):
+        stages.run_pipeline(read_sales_csv(spark, f"{folder}/daily_sales.csv"), folder)
+    assert outputs(spark, folder) == written
+
+
 def test_conflicting_metrics_of_any_model_leave_the_earlier_plan(spark, folder):
     rows = [("a", NAIVE, 1.0, 1.0, 1.0), ("a", NAIVE, 1.0, 1.0, 2.0)]
     stages.planning_stage(table(spark, SALES), table(spark, rows[:1], "saved_metrics"), folder)
