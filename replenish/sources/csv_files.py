@@ -14,7 +14,7 @@ from replenish import schemas
 from replenish.functions.accuracy import model_rank
 from replenish.scaling import fits_broadcast
 from replenish.sources.folders import materialize, replacing
-from replenish.sources.tables import BATCH_BYTES
+from replenish.sources.tables import BATCH_BYTES, inbox_reader
 
 # What the metrics file's header calls the error measures.
 METRICS_HEADER = {"mae": "MAE", "rmse": "RMSE", "mape_pct": "MAPE_%"}
@@ -79,7 +79,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow the text files that land in ``inbox``; ``number_lines`` turns a batch into lines."""
-    return _with_positions(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(inbox))
+    return _with_positions(inbox_reader(spark, batch_bytes).text(inbox))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shop's Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from replenish.schemas import TABLES
 
@@ -14,11 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, name: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Follow the Parquet files of table ``name`` as they land anywhere under ``inbox``.
+    """Follow the Parquet files of table ``name`` as they land anywhere under ``inbox``."""
+    return inbox_reader(spark, batch_bytes).schema(TABLES[name]).parquet(inbox)
 
-    A backlog is worked off ``batch_bytes`` at a time, which also bounds what any one task gets.
+
+def inbox_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog ``batch_bytes`` at a time.
+
+    By default Spark skips a file that is a week older than the newest, as a moved file may be.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

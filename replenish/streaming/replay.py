@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.sources.folders import Folder, marked
-from replenish.sources.tables import stream_table
+from replenish.sources.tables import BATCH_BYTES, stream_table
 from replenish.streaming.job import StreamJob
 
 
@@ -34,41 +34,33 @@ class Feed(NamedTuple):
 
 
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
-    """Feed stored rows to ``job`` in ``deliveries`` batches, and return its final result.
+    """Feed stored rows to ``job`` in several deliveries, and return its final result.
 
-    Deliveries land in ``<job folder>/inbox/<table>``, which the job can go on following afterwards.
-    It is stopped and restarted after the first, which shows that it can resume from its checkpoint
-    before the bulk of the work depends on that. A replay that was cut short can be run again.
+    Each lands in ``<job folder>/inbox/<table>`` while the job is stopped. The job then restarts
+    from its checkpoint and catches up, just as it can go on doing on a schedule afterwards. A
+    replay that was cut short can be run again.
     """
-    routes = [_prepare_route(job, feed, deliveries) for feed in feeds]
-    streams = [stream_table(job.spark, route.inbox.path, route.name) for route in routes]
-
-    def deliver(number: int) -> None:
+    routes = [_Route(job, feed, deliveries) for feed in feeds]
+    for number in range(deliveries):
         for route in routes:
-            if f"delivery={number}" in route.outbox.names():
-                route.outbox.hand_over(f"delivery={number}", route.inbox)
-
-    deliver(0)
-    job.catch_up(*streams)
-    query = job.start(*streams, every="0 seconds")
-    try:
-        for number in range(1, deliveries):
-            deliver(number)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+            route.deliver(number)
+        job.catch_up(*(route.stream for route in routes))
     return job.read()
 
 
-class _Route(NamedTuple):
-    name: str
-    outbox: Folder
-    inbox: Folder
+class _Route:
+    """One feed's way from a staged copy, through the inbox, into a stream."""
 
+    def __init__(self, job: StreamJob, feed: Feed, deliveries: int):
+        self.outbox = Folder(job.spark, f"{job.folder}/outbox/{feed.name}")
+        self.inbox = Folder(job.spark, f"{job.folder}/inbox/{feed.name}").create()
+        if not self.outbox.is_finished():
+            dealt = feed.rows.withColumn("delivery", feed.delivery(deliveries))
+            marked(dealt).partitionBy("delivery").mode("overwrite").parquet(self.outbox.path)
+        # Rows that belong together may span several files, so their delivery must be one batch.
+        batch_bytes = None if feed.together else BATCH_BYTES
+        self.stream = stream_table(job.spark, self.inbox.path, feed.name, batch_bytes)
 
-def _prepare_route(job: StreamJob, feed: Feed, deliveries: int) -> _Route:
-    outbox = Folder(job.spark, f"{job.folder}/outbox/{feed.name}")
-    if not outbox.is_finished():
-        dealt = feed.rows.withColumn("delivery", feed.delivery(deliveries))
-        marked(dealt).partitionBy("delivery").mode("overwrite").parquet(outbox.path)
-    return _Route(feed.name, outbox, Folder(job.spark, f"{job.folder}/inbox/{feed.name}").create())
+    def deliver(self, number: int) -> None:
+        if f"delivery={number}" in self.outbox.names():
+            self.outbox.hand_over(f"delivery={number}", self.inbox)
