@@ -14,7 +14,7 @@ from replenish.sources.folders import materialize
 POOLED_FOREST = "PooledForest"
 
 _ROWS_PER_TASK = 250_000
-_MIN_TASKS = 8
+_MIN_TASKS, _MAX_TASKS = 8, 100_000
 # Labels on a binary grid add up exactly, so the order in which tasks finish cannot move a split.
 _LABEL_GRID = 1024
 
@@ -47,7 +47,7 @@ def pooled_forest_forecast(
     if n_train:
         # MLlib draws its bootstrap samples by partition and position, so reruns agree only if the
         # layout depends on nothing but the data.
-        tasks = max(_MIN_TASKS, math.ceil(n_train / _ROWS_PER_TASK))
+        tasks = min(max(math.ceil(n_train / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
         label = F.rint(F.col("units_sold") / F.col("scale") * _LABEL_GRID) / _LABEL_GRID
         laid_out = train.repartition(tasks, *SKU_DAY).sortWithinPartitions("date", "sku_id")
         forest = RandomForestRegressor(

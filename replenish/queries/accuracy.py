@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replenish.operators import backtest, forecast_log
-from replenish.operators.metrics import distinct_metrics, skill_by_category
+from replenish.operators import backtest, forecast_log, metrics
 from replenish.queries.inputs import sales_days
 from replenish.sources import csv_files
 from replenish.sources.folders import working_folder
@@ -47,17 +46,22 @@ def reconcile_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_log.reconcile_forecasts(_log(spark, data_dir), sales, catalog)
 
 
+def select_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's saved accuracy per SKU, which is what planning relies on."""
+    return metrics.select_model_metrics(read_table(spark, data_dir, "saved_metrics"))
+
+
 def model_skill_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much each model beats the naive baseline, per category."""
-    metrics = read_table(spark, data_dir, "saved_metrics")
-    return skill_by_category(metrics, read_table(spark, data_dir, "sku_catalog"))
+    saved = read_table(spark, data_dir, "saved_metrics")
+    return metrics.skill_by_category(saved, read_table(spark, data_dir, "sku_catalog"))
 
 
 def export_metrics_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics file that planning reads, and return it as read back."""
     path = f"{out_dir or working_folder(spark, 'export')}/metrics.csv"
-    metrics = distinct_metrics(read_table(spark, data_dir, "saved_metrics"))
-    csv_files.write_metrics_csv(metrics, path)
+    saved = metrics.distinct_metrics(read_table(spark, data_dir, "saved_metrics"))
+    csv_files.write_metrics_csv(saved, path)
     return csv_files.read_metrics_csv(spark, path, row_numbers=True, multiline=True)
 
 

@@ -32,6 +32,11 @@ def weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.best_seller_weekdays(unit_series(spark, data_dir))
 
 
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and variability per category, without writing the rest of the profile."""
+    return profiling.category_summary(sales_series(spark, data_dir))
+
+
 def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand per category with a seven-day moving average."""
     return profiling.category_trend(sales_series(spark, data_dir))

@@ -68,6 +68,11 @@ def fill_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.fill_gaps(sales_series(spark, data_dir))
 
 
+def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without repeats, ordered by SKU and date."""
+    return panel.sort_series(sales_series(spark, data_dir))
+
+
 def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history as sorted CSV, and return it as read back, with each row's place."""
     path = f"{out_dir or working_folder(spark, 'export')}/daily_sales.csv"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replenish.functions import calendar
 from replenish.operators import backtest, features
 from replenish.plans import upkeep
 from replenish.queries.inputs import holdout_split, sales_series, unit_series
@@ -14,6 +15,32 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(sales_series(spark, data_dir))
 
 
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales row with the units 1, 2, 3, 7 and 14 rows earlier."""
+    return features.lag_features(unit_series(spark, data_dir))
+
+
+def rolling_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales row with the means of the 7, 14 and 30 rows before it."""
+    return features.rolling_mean_features(unit_series(spark, data_dir))
+
+
+def rolling_std_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales row with the deviations of the 7, 14 and 30 rows before it."""
+    return features.rolling_std_features(unit_series(spark, data_dir))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU and day with its six calendar features and the weekday's name."""
+    columns = calendar.calendar_features("date") | {"weekday_name": calendar.weekday_name("date")}
+    return sales_days(spark, data_dir).select("sku_id", "date").withColumns(columns)
+
+
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales rows that have both a category and units."""
+    return features.drop_incomplete_rows(sales_series(spark, data_dir))
+
+
 def long_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags of four and 52 weeks and windows of a quarter and a year, keeping the warm-up rows."""
     sales = unit_series(spark, data_dir)

@@ -54,6 +54,11 @@ def refresh_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return plan.drop("service_level_target", "lead_time_days")
 
 
+def sku_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's daily and yearly demand, and its deviation, over all its history."""
+    return inventory.sku_demand_stats(sales_days(spark, data_dir))
+
+
 def demand_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand statistics behind each SKU's plan, and where its uncertainty comes from."""
     return planned_demand(spark, data_dir).drop("last_date")
@@ -107,7 +112,7 @@ def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each SKU's stock will last, and which run out within the lead time."""
-    stats = inventory.sku_demand_stats(sales_days(spark, data_dir))
+    stats = sku_demand_stats(spark, data_dir)
     return stock.stock_cover(stats, read_table(spark, data_dir, "stock_counts"))
 
 
@@ -128,7 +133,7 @@ def inventory_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_limited_order_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink order quantities at least cost until they tie up a fifth less capital."""
-    stats = inventory.sku_demand_stats(sales_days(spark, data_dir))
+    stats = sku_demand_stats(spark, data_dir)
     return costs.budget_limited_order_qty(stats, read_table(spark, data_dir, "sku_catalog"))
 
 
