@@ -40,11 +40,11 @@ def touched_skus(updates: DataFrame) -> DataFrame:
     return usable_updates(updates).groupBy("sku_id").agg(F.min("date").alias("first_corrected"))
 
 
-def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Sales ``rows`` as corrected by ``updates``. Untouched rows pass through as they are."""
+def apply_updates(sales: DataFrame, updates: DataFrame) -> DataFrame:
+    """``sales`` as corrected by ``updates``."""
     winners = winning_updates(updates)
-    untouched = rows.join(winners, SKU_DAY, "left_anti").select(rows.columns)
-    return untouched.unionByName(winners.where("NOT is_deleted").select(rows.columns))
+    untouched = sales.join(winners, SKU_DAY, "left_anti").select(sales.columns)
+    return untouched.unionByName(winners.where("NOT is_deleted").select(sales.columns))
 
 
 def _flaw() -> Column:

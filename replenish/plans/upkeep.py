@@ -15,7 +15,7 @@ from replenish.operators import corrections
 from replenish.operators.features import build_features
 from replenish.operators.inventory import inventory_plan
 from replenish.operators.orders import new_order_days
-from replenish.operators.panel import distinct_days, sku_series
+from replenish.operators.panel import sku_series
 from replenish.schemas import SALES_COLUMNS, SKU_DAY
 from replenish.sources.folders import write_parquet
 from replenish.sources.stored import AppendTable, KeyedTable, row_changes
@@ -86,17 +86,15 @@ def refresh_features(
     also written to ``feature_changes.parquet``.
     """
 
-    def features_of(sales_rows: DataFrame) -> DataFrame:
-        return build_features(sku_series(sales_rows.select(SALES_COLUMNS)), spec)
-
     def affected(df: DataFrame) -> DataFrame:
         touched = df.join(corrections.touched_skus(updates), "sku_id")
         return touched.where("date >= first_corrected").select(df.columns)
 
+    sales = sku_series(rows.select(SALES_COLUMNS))
     features = stored_tables(rows.sparkSession, folder, spec).features
     if not features.exists():
-        features.replace(features_of(rows))
-    after = features_of(_corrected_skus(rows, updates))
+        features.replace(build_features(sales, spec))
+    after = build_features(_corrected_skus(sales, updates), spec)
     changes = row_changes(affected(features.read()), affected(after), SKU_DAY)
     changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
@@ -112,14 +110,14 @@ def refresh_plan(
 ) -> DataFrame:
     """In ``plan``, replan the SKUs that ``updates`` correct, as ``refresh_features`` does."""
 
-    def plan_of(sales_rows: DataFrame, refreshed: bool) -> DataFrame:
-        planned = inventory_plan(distinct_days(sales_rows), metrics, policy)
-        return planned.withColumn("refreshed", F.lit(refreshed))
+    def plan_of(sales: DataFrame, refreshed: bool) -> DataFrame:
+        return inventory_plan(sales, metrics, policy).withColumn("refreshed", F.lit(refreshed))
 
+    uncorrected = sku_series(rows.select(*SKU_DAY, "units_sold"))
     plan = stored_tables(rows.sparkSession, folder).plan
     if not plan.exists():
-        plan.replace(plan_of(rows, refreshed=False))
-    after = plan_of(_corrected_skus(rows, updates), refreshed=True)
+        plan.replace(plan_of(uncorrected, refreshed=False))
+    after = plan_of(_corrected_skus(uncorrected, updates), refreshed=True)
     plan.apply(row_changes(_of_touched_skus(plan.read(), updates), after, plan.key))
     return plan.read()
 
@@ -128,6 +126,5 @@ def _of_touched_skus(df: DataFrame, updates: DataFrame) -> DataFrame:
     return df.join(corrections.touched_skus(updates), "sku_id", "left_semi")
 
 
-def _corrected_skus(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    touched_rows = _of_touched_skus(rows.select(SALES_COLUMNS), updates)
-    return corrections.apply_updates(touched_rows, updates)
+def _corrected_skus(sales: DataFrame, updates: DataFrame) -> DataFrame:
+    return corrections.apply_updates(_of_touched_skus(sales, updates), updates)

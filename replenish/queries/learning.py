@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replenish.functions import calendar
 from replenish.operators import backtest, features
 from replenish.plans import upkeep
-from replenish.queries.inputs import holdout_split, sales_series, unit_series
+from replenish.queries.inputs import holdout_split, sales_days, sales_series, unit_series
 from replenish.sources.folders import working_folder
 from replenish.sources.tables import read_table
 

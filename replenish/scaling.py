@@ -13,6 +13,8 @@ SLICE = "_slice"
 BROADCAST_BYTES = 64 * 2**20
 # What a hash table spends on a row besides its values.
 _ROW_OVERHEAD_BYTES = 64
+# More than any shuffle has partitions.
+_MAX_SALTS = 1_000_000
 
 
 @contextmanager
@@ -50,7 +52,7 @@ def salted_join(
     on: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_task: int = 500_000,
+    rows_per_task: int = 100_000,
     max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of ``rows`` over as many tasks as it needs.
@@ -62,7 +64,8 @@ def salted_join(
     on = list(on)
     sizes = rows.groupBy(on).count().where(F.col("count") > rows_per_task)
     hottest = sizes.orderBy(F.desc("count"), *on).limit(max_hot_keys)
-    hot = F.broadcast(hottest.select(*on, F.ceil(F.col("count") / rows_per_task).alias("_ways")))
+    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SALTS))
+    hot = F.broadcast(hottest.select(*on, needed.alias("_ways")))
     ways = F.coalesce("_ways", F.lit(1))
     spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
     copies = lookup.join(hot, on, "left").withColumn(

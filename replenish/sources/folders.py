@@ -83,9 +83,9 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return marked(df).mode("overwrite")
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``df`` in place of earlier output, and return a DataFrame that reads it back."""
-    replacing(df, path).parquet(path)
+    replacing(df, path).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

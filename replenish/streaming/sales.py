@@ -8,6 +8,7 @@ from replenish.operators import corrections, seller_files
 from replenish.scaling import cached
 from replenish.schemas import SKU_DAY
 from replenish.sources.csv_files import number_lines
+from replenish.sources.folders import materialize
 from replenish.sources.stored import AppendTable, KeyedTable
 from replenish.streaming.job import StreamJob
 from replenish.streaming.repeats import first_arrivals
@@ -62,9 +63,10 @@ class SalesUpdatesStream(StreamJob):
         return first_arrivals(updates, ["update_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self.rejected.append(corrections.unusable_updates(batch), number)
-            new = corrections.usable_updates(batch).withColumn("n_updates", F.lit(1))
-            known = self.table.read().join(new.select(SKU_DAY).distinct(), SKU_DAY, "left_semi")
-            n_updates = F.sum("n_updates").alias("n_updates")
-            self.table.merge(corrections.newest_per_day(known.unionByName(new), n_updates), number)
+        # The batch is read three times, and its stateful part should run only once.
+        updates = materialize(batch, "updates")
+        self.rejected.append(corrections.unusable_updates(updates), number)
+        new = corrections.usable_updates(updates).withColumn("n_updates", F.lit(1))
+        known = self.table.read().join(new.select(SKU_DAY).distinct(), SKU_DAY, "left_semi")
+        n_updates = F.sum("n_updates").alias("n_updates")
+        self.table.merge(corrections.newest_per_day(known.unionByName(new), n_updates), number)

@@ -6,6 +6,7 @@ from replenish import schemas
 from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.operators.inventory import sku_demand_stats, with_stock_levels
 from replenish.operators.stock import reorder_alerts, stock_readings
+from replenish.scaling import salted_join
 from replenish.schemas import SKU_DAY
 from replenish.sources.folders import materialize
 from replenish.sources.stored import COMPACT_EVERY, AppendTable, KeyedTable, row_changes
@@ -54,6 +55,9 @@ class ReorderAlertsStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.readings.append(batch, number)
         skus = batch.select("sku_id").distinct()
-        after = reorder_alerts(self.readings.read().join(skus, "sku_id", "left_semi"), self.points)
-        before = self.table.read().join(skus, "sku_id", "left_semi")
+        readings, before = (
+            salted_join(stored.read(), skus, ["sku_id"], spread_by="count_id")
+            for stored in (self.readings, self.table)
+        )
+        after = reorder_alerts(readings, self.points)
         self.table.apply(row_changes(before, after, self.table.key), number)
