@@ -45,6 +45,15 @@ def test_series_queries_shuffle_once_and_stay_in_the_jvm(spark, shop, large_plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+@pytest.mark.parametrize("per_core", [1, 6, 25])
+def test_model_fitting_keeps_its_own_many_tasks(spark, shop, configure, per_core):
+    partitions = per_core * spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", partitions)
+    plan = physical_plan(QUERIES["random_forest_forecast"](spark, shop))
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) > partitions
+
+
 def test_scans_read_only_what_they_need(spark, shop, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(QUERIES["demand_drift"](spark, shop))
