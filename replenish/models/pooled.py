@@ -17,6 +17,8 @@ _ROWS_PER_TASK = 250_000
 _MIN_TASKS, _MAX_TASKS = 8, 100_000
 # Labels on a binary grid add up exactly, so the order in which tasks finish cannot move a split.
 _LABEL_GRID = 1024
+# From fewer rows MLlib may draw an empty sample, and such a tree predicts 0.
+_MIN_BOOTSTRAP_ROWS = 30
 
 
 def pooled_forest_forecast(
@@ -40,20 +42,19 @@ def pooled_forest_forecast(
         {name: (F.col(name) / F.col("scale")).cast("float") for name in in_units}
     )
     rows = materialize(scaled.drop("category"), "pooled-features")
-    assembler = VectorAssembler(inputCols=spec.columns, outputCol="features")
+    vectors = VectorAssembler(inputCols=spec.columns, outputCol="features")
 
     train, test = rows.where("NOT is_test"), rows.where("is_test")
     n_train = train.count()
     if n_train:
-        # MLlib draws its bootstrap samples by partition and position, so reruns agree only if the
-        # layout depends on nothing but the data.
-        tasks = min(max(math.ceil(n_train / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
-        label = F.rint(F.col("units_sold") / F.col("scale") * _LABEL_GRID) / _LABEL_GRID
-        laid_out = train.repartition(tasks, *SKU_DAY).sortWithinPartitions("date", "sku_id")
         forest = RandomForestRegressor(
-            numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=5, seed=seed
-        ).fit(assembler.transform(laid_out.withColumn("label", label)))
-        predicted = forest.transform(assembler.transform(test))
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=5,
+            bootstrap=n_train >= _MIN_BOOTSTRAP_ROWS,
+            seed=seed,
+        ).fit(vectors.transform(_repeatable(train, n_train)))
+        predicted = forest.transform(vectors.transform(test))
     else:
         predicted = test.limit(0).withColumn("prediction", F.lit(0.0))
     return predicted.select(
@@ -62,3 +63,14 @@ def pooled_forest_forecast(
         F.col("units_sold").cast("double").alias("actual"),
         (F.col("prediction") * F.col("scale")).alias("prediction"),
     )
+
+
+def _repeatable(train: DataFrame, n_rows: int) -> DataFrame:
+    """The labelled rows in a layout that depends on nothing but the data.
+
+    MLlib draws its samples by partition and position, so only then do reruns agree.
+    """
+    tasks = min(max(math.ceil(n_rows / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
+    laid_out = train.repartition(tasks, *SKU_DAY).sortWithinPartitions("date", "sku_id")
+    label = F.rint(F.col("units_sold") / F.col("scale") * _LABEL_GRID) / _LABEL_GRID
+    return laid_out.withColumn("label", label)

@@ -13,12 +13,9 @@ from replenish.config import (
     Calendar,
 )
 from replenish.functions import calendar
-from replenish.functions.rounding import zero_below
 from replenish.schemas import SKU_DAY
 
 _LEAP_YEAR_START = datetime.date(2024, 1, 1)
-# Strengths enter the regression in thousandths, which keeps its sums whole numbers.
-_STRENGTH_SCALE = 1000
 
 
 def tag_promo_days(
@@ -43,13 +40,13 @@ def tag_campaigns(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     day = F.date_add(F.lit(_LEAP_YEAR_START), "offset")
     covers = calendar.in_yearly_range(F.col("mmdd"), F.col("start_mmdd"), F.col("end_mmdd"))
     strength = F.coalesce("strength", F.lit(0.0))
-    preference = F.struct((-strength).alias("place"), "promo_id", strength.alias("strength"))
+    candidate = F.struct((-strength).alias("place"), "promo_id", strength.alias("strength"))
     resolved = (
         campaigns.withColumn("offset", calendar.day_offsets(366))
         .withColumn("mmdd", calendar.month_day(day))
         .where(covers)
         .groupBy("category", "mmdd")
-        .agg(F.struct(F.count("*").alias("n"), F.min(preference).alias("best")).alias("own"))
+        .agg(F.struct(F.count("*").alias("n"), F.min(candidate).alias("best")).alias("own"))
     )
     shop_wide = resolved.where("category IS NULL").select("mmdd", F.col("own").alias("shop"))
     matched = (
@@ -113,62 +110,3 @@ def seasonal_uplift(
     ]
     by_sku = sales.withColumn("kind", kind).groupBy("sku_id")
     return by_sku.agg(ordinary.alias("ordinary_mean"), *uplifts)
-
-
-def trend_season_regression(
-    sales: DataFrame, promotions: Calendar = PROMOTIONS, min_days: int = 30
-) -> DataFrame:
-    """Per SKU, least-squares base demand, daily growth, weekend effect and promotion effect.
-
-    One aggregation yields the normal equations in exact whole numbers, and they are solved in
-    closed form. A term that never varies within the SKU is left out and reported as null; if
-    weekends and promotions cannot be told apart, every coefficient is null.
-    """
-    strength = F.rint(calendar.promo_strength("date", promotions) * _STRENGTH_SCALE)
-    # t is the day, w the weekend flag, p the promotion strength and y the units sold.
-    terms = sales.where(F.col("units_sold").isNotNull()).select(
-        "sku_id",
-        F.unix_date("date").cast("bigint").alias("t"),
-        calendar.is_weekend("date").alias("w"),
-        strength.cast("bigint").alias("p"),
-        F.col("units_sold").cast("decimal(19,0)").alias("y"),
-    )
-    pairs = ["tt", "tw", "tp", "ww", "wp", "pp", "ty", "wy", "py"]
-    sums = terms.groupBy("sku_id").agg(
-        F.count("*").alias("n_days"),
-        F.min("t").alias("first_t"),
-        *(F.sum(a).cast("decimal(28,0)").alias(a) for a in "twpy"),
-        *(F.sum(F.col(a) * F.col(b)).cast("decimal(38,0)").alias(a + b) for a, b in pairs),
-    )
-    n = F.col("n_days")
-    centred = sums.where(n >= min_days).withColumns(
-        {a + b: (n * F.col(a + b) - F.col(a) * F.col(b)).cast("double") for a, b in pairs}
-    )
-
-    has_weekend, has_promo = F.col("ww") > 0, F.col("pp") > 0
-    # A constant term's row and column are all 0; a 1 on the diagonal solves the rest without it.
-    ww, pp = F.greatest("ww", F.lit(1.0)), F.greatest("pp", F.lit(1.0))
-    tt, tw, tp, wp, ty, wy, py = map(F.col, ["tt", "tw", "tp", "wp", "ty", "wy", "py"])
-    # Eliminate the two calendar terms, solve for the trend, then substitute back. A SKU has too
-    # many distinct days for the trend to depend on the others, so only this block can be singular.
-    block = F.nullif(ww * pp - wp * wp, F.lit(0.0))
-
-    def calendar_fit(with_w: Column, with_p: Column) -> tuple[Column, Column]:
-        return (pp * with_w - wp * with_p) / block, (ww * with_p - wp * with_w) / block
-
-    t_by_w, t_by_p = calendar_fit(tw, tp)
-    slope = F.try_divide(ty - t_by_w * wy - t_by_p * py, tt - t_by_w * tw - t_by_p * tp)
-    trend, weekend, promo = F.col("trend"), F.col("weekend"), F.col("promo")
-    effects = dict(zip(["weekend", "promo"], calendar_fit(wy - trend * tw, py - trend * tp)))
-    elapsed = F.col("t") - n * F.col("first_t")
-    explained = trend * elapsed + weekend * F.col("w") + promo * F.col("p")
-    coefficients = {
-        "base_units": (F.col("y") - explained) / n,
-        "trend_per_day": trend,
-        "weekend_units": F.when(has_weekend, weekend),
-        "promo_units": F.when(has_promo, promo * _STRENGTH_SCALE),
-    }
-    solved = centred.withColumn("trend", slope).withColumns(effects)
-    return solved.select(
-        "sku_id", "n_days", *(zero_below(c, 1e-8).alias(name) for name, c in coefficients.items())
-    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replenish.models import regression
 from replenish.operators import orders, profiling, promotions, seasonal_index
 from replenish.operators.inventory import sku_demand_stats
 from replenish.plans.stages import profile_stage
@@ -87,7 +88,7 @@ def seasonal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_season_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's base demand, growth, weekend effect and promotion effect, by least squares."""
-    return promotions.trend_season_regression(sales_days(spark, data_dir))
+    return regression.trend_season_regression(sales_days(spark, data_dir))
 
 
 def category_day_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from replenish.models.regression import trend_season_regression
 from replenish.operators.orders import active_skus
-from replenish.operators.promotions import trend_season_regression
 from replenish.queries import accuracy, exploration, forecasting, planning
 from replenish.queries.catalog import cross_checks
 from tests.helpers import assert_rows, connect, day, rows_of, table

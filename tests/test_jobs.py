@@ -17,9 +17,11 @@ from replenish.operators.seller_files import check_lines, file_ledger
 from replenish.plans import stages, upkeep
 from replenish.plans.forecasting import ResumableBacktest, forecast_lead_time, train_forests
 from replenish.plans.loading import load_seller_files
-from replenish.sources.csv_files import read_sales_csv
+from replenish.queries import forecasting, planning
+from replenish.queries.catalog import cross_checks
+from replenish.sources.csv_files import read_metrics_csv, read_sales_csv
 from replenish.sources.tables import read_table
-from tests.helpers import assert_rows, csv_lines, day, rows_of, series, table, weekly
+from tests.helpers import assert_rows, connect, csv_lines, day, rows_of, series, table, weekly
 
 QUICK_RUN = stages.RunSettings([NaiveBaseline(), RandomForest(10), GradientBoosting(10)])
 SALES = series("a", [n % 11 for n in range(90)]) + series("b", range(31)) + series("c", [4, 6])
@@ -69,6 +71,22 @@ def test_a_run_writes_every_stage_and_a_rerun_after_a_stop_writes_the_same(spark
     assert outputs(spark, folder) == written
 
 
+def test_the_full_run_plans_with_the_metrics_of_the_standard_backtest(spark, awkward_shop, folder):
+    plan = planning.sales_to_plan_run(spark, awkward_shop, folder)
+    metrics = forecasting.backtest_models(spark, awkward_shop)
+    assert rows_of(read_metrics_csv(spark, f"{folder}/metrics.csv").fillna("")) == rows_of(
+        metrics.drop("n_test")
+    )
+    assert metrics.where("rmse < mae").isEmpty()
+
+    database, sql = connect(awkward_shop), cross_checks()
+    naive = {row[0]: row[4] for row in database.sql(sql["resume_backtest"]).fetchall()}
+    rounded = dict(rows_of(metrics.where(f"model = '{NAIVE}'"), "sku_id", "rmse"))
+    assert rounded == pytest.approx(naive, abs=0.005)
+    database.from_arrow(metrics.toArrow()).create_view("saved_metrics")
+    assert_rows(plan.drop("sigma_source"), database.sql(sql["inventory_plan"]).fetchall())
+
+
 def test_a_run_from_orders_is_repeatable(spark, awkward_shop, folder):
     inputs = [read_table(spark, awkward_shop, name) for name in ("order_lines", "sku_catalog")]
     counts = stages.run_from_orders(*inputs, folder).counts

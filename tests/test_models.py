@@ -17,6 +17,7 @@ from replenish.models.time_series import ChangepointTrend, SeasonalArima
 from replenish.operators.backtest import evaluate_forecasts, time_ordered_split
 from replenish.operators.features import build_features
 from replenish.queries import forecasting, learning
+from replenish.queries.inputs import sales_series
 from tests.helpers import day, rows_of, series, table, weekly
 
 QUICK_MODELS = [
@@ -82,7 +83,7 @@ def test_time_series_models_are_ranked_with_the_others(spark, shop, query, chall
 
 
 def test_every_model_copes_with_awkward_series(spark, awkward_shop):
-    sales = learning.sales_series(spark, awkward_shop)
+    sales = sales_series(spark, awkward_shop)
     forecasts = backtest_forecasts(sales, QUICK_MODELS).toPandas()
     assert np.isfinite(forecasts.prediction).all()
     per_row = forecasts.groupby(["sku_id", "date"]).size()
@@ -92,6 +93,25 @@ def test_every_model_copes_with_awkward_series(spark, awkward_shop):
     assert set(forecasts[forecasts.sku_id == "constant"].prediction) == {7.0}
 
 
+def test_the_model_reports_cover_exactly_the_awkward_skus_they_should(spark, awkward_shop):
+    parts = learning.time_ordered_split(spark, awkward_shop).toPandas().set_index("sku_id")
+
+    def rows_per_sku(query, value):
+        result = query(spark, awkward_shop).toPandas()
+        assert np.isfinite(result[value]).all()
+        return dict(result.groupby("sku_id").size())
+
+    def each(skus, n_rows):
+        return dict.fromkeys(parts.index[skus], n_rows)
+
+    pooled = rows_per_sku(forecasting.pooled_forest_forecast, "prediction")
+    importances = rows_per_sku(forecasting.forest_feature_importance, "importance")
+    assert pooled == dict(parts.n_test[parts.n_test > 0])
+    assert importances == each(parts.n_train > 0, 17)
+    assert rows_per_sku(forecasting.tune_boosting, "cv_rmse") == each(parts.n_train >= 100, 4)
+    assert rows_per_sku(forecasting.lead_time_forecast, "prediction") == each(parts.n_test > 0, 5)
+
+
 def test_a_weekly_pattern_is_learned(spark):
     models = [*ensembles.STANDARD_MODELS, SeasonalArima(), ChangepointTrend()]
     metrics = ensembles.backtest(table(spark, series("a", weekly(365))), models)
@@ -178,7 +198,12 @@ def test_the_pooled_forest_is_repeatable_and_blind_to_test_rows(spark):
     forecasts = forecast(100)
     assert [sku for sku, _, _ in forecasts] == ["long"] * 25 + ["new"]
     assert forecasts == forecast(90_000)
-    assert pooled_forest_forecast(split_of(spark, series("new", weekly(31)))).isEmpty()
+
+
+def test_the_pooled_forest_needs_just_one_training_row(spark):
+    assert pooled_forest_forecast(split_of(spark, series("new", [4] * 31))).isEmpty()
+    forecasts = pooled_forest_forecast(split_of(spark, series("new", [4] * 32)))
+    assert rows_of(forecasts, "prediction") == [(4.0,)]
 
 
 def frame_of(units, keep=slice(None)):
