@@ -3,19 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.config import FOREST, MODEL_ORDER, TEST_FRACTION, InventoryPolicy
-from replenish.operators.panel import distinct_days, parse_dates, sku_series
+from replenish.operators.panel import as_sales, sku_series
 from replenish.plans import forecasting, loading, stages
 from replenish.queries.catalog import all_queries
 from replenish.scaling import cached, shuffle_width
-from replenish.schemas import SALES_COLUMNS
 from replenish.sources import csv_files
 from replenish.sources.folders import temporary_tables, write_parquet
+from replenish.streaming.accuracy import ForecastAccuracyStream
+from replenish.streaming.job import StreamJob
+from replenish.streaming.orders import DailySalesStream, DemandTrendStream, LatestFeaturesStream
+from replenish.streaming.sales import SalesInboxStream, SalesUpdatesStream
+from replenish.streaming.stock import ReorderAlertsStream, RunningPlanStream
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,6 +27,20 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _SALES_HELP = "daily sales: Parquet if the path ends in .parquet, otherwise CSV with a header"
+_STREAM_JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]] = {
+    "sales-files": lambda spark, args: SalesInboxStream(spark, args.out),
+    "sales-updates": lambda spark, args: SalesUpdatesStream(spark, args.out),
+    "daily-sales": lambda spark, args: DailySalesStream(spark, args.out),
+    "latest-features": lambda spark, args: LatestFeaturesStream(spark, args.out),
+    "forecast-accuracy": lambda spark, args: ForecastAccuracyStream(spark, args.out),
+    "running-plan": lambda spark, args: RunningPlanStream(spark, args.out),
+    "demand-trend": lambda spark, args: DemandTrendStream(
+        spark, args.out, spark.read.parquet(_required(args, "catalog"))
+    ),
+    "reorder-alerts": lambda spark, args: ReorderAlertsStream(
+        spark, args.out, csv_files.read_plan_csv(spark, _required(args, "plan"))
+    ),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,7 +83,7 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write the stock plan from sales and a metrics file"""
     metrics = spark.read.parquet(args.metrics) if _is_parquet(args.metrics) else args.metrics
-    sales = distinct_days(_sales_rows(spark, args))
+    sales = sku_series(_sales_rows(spark, args))
     plan = stages.planning_stage(sales, metrics, args.out, _policy(args), args.model)
     return plan.orderBy("sku_id")
 
@@ -83,6 +101,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loading.load_seller_files(csv_files.read_lines(spark, args.files), args.out, args.strict)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """keep a stored table current from the files that land in an inbox"""
+    job = _STREAM_JOBS[args.job](spark, args)
+    job.start(*job.streams_from(args.inbox), every=args.every).awaitTermination()
+    return job.read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a named query on a folder of the shop's tables"""
     query = all_queries()[args.name]
@@ -91,13 +116,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_parquet(result, f"{args.out}/results/{args.name}.parquet") if args.out else result
 
 
+def _required(args: argparse.Namespace, option: str) -> str:
+    if getattr(args, option) is None:
+        raise SystemExit(f"{args.job} needs --{option}")
+    return getattr(args, option)
+
+
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def _sales_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if _is_parquet(args.sales):
-        return parse_dates(spark.read.parquet(args.sales).select(SALES_COLUMNS))
+        return as_sales(spark.read.parquet(args.sales))
     return csv_files.read_sales_csv(spark, args.sales)
 
 
@@ -137,6 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="a folder or pattern of CSV files")
     load.add_argument("--out", required=True, help="the output folder")
     load.add_argument("--strict", action="store_true", help="fail on a malformed date")
+    follow = add(_follow)
+    follow.add_argument("job", choices=_STREAM_JOBS)
+    follow.add_argument("--inbox", required=True, help="a folder with one subfolder per table")
+    follow.add_argument("--out", required=True, help="the job's own folder")
+    follow.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    follow.add_argument("--catalog", help="the SKU catalogue as Parquet, for demand-trend")
+    follow.add_argument("--plan", help="the stock plan CSV, for reorder-alerts")
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")

@@ -1,4 +1,8 @@
-"""Classic time-series models, to be backtested beside the trees with ``ensembles.backtest``."""
+"""Classic time-series models, to be backtested beside the trees with ``ensembles.backtest``.
+
+Being linear, both take the promotion strength as a regressor. The trees are not given it, and have
+to piece it together from the date parts and the sale flag.
+"""
 
 from dataclasses import dataclass
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from replenish.config import DEFAULT_FEATURES, FeatureSpec
 from replenish.functions.calendar import calendar_features
 from replenish.functions.moments import Moments
-from replenish.operators.panel import series_window
+from replenish.operators.panel import parse_dates, series_window
 from replenish.schemas import SKU_DAY
 
 
@@ -78,7 +78,7 @@ def build_features(sales: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Da
 
     Dropped rows still serve as history for later ones.
     """
-    features = history_features(sales, spec.lags, spec.windows)
+    features = history_features(parse_dates(sales), spec.lags, spec.windows)
     # A full longest window vouches for every feature inside it. Testing only that one leaves
     # Spark free to skip the features that a caller does not select.
     longest = max(spec.windows)

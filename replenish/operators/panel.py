@@ -14,12 +14,26 @@ def series_window() -> WindowSpec:
 
 def parse_dates(df: DataFrame, column: str = "date") -> DataFrame:
     """Turn a text or timestamp column into dates. Malformed text fails, in any SQL mode."""
+    if dict(df.dtypes)[column] == "date":
+        return df
     raw = F.col(column)
     complaint = F.raise_error(F.concat(F.lit(f"malformed {column}: "), raw.cast("string")))
     parsed = F.coalesce(raw.try_cast("date"), F.when(raw.isNotNull(), complaint))
     return df.withColumn(column, parsed)
 
 
+def as_sales(df: DataFrame) -> DataFrame:
+    """The four sales columns of a table from another tool, in the types that operators expect.
+
+    Units may be floats with NaN for unknown, as pandas stores them, but must be whole.
+    """
+    units = F.when(~F.isnan("units_sold"), F.col("units_sold"))
+    complaint = F.raise_error(F.concat(F.lit("malformed units_sold: "), units.cast("string")))
+    whole = F.when(units != units.cast("bigint"), complaint).otherwise(units.cast("bigint"))
+    texts = [F.col(name).cast("string") for name in ("sku_id", "category")]
+    return parse_dates(df).select("date", *texts, whole.alias("units_sold"))
+
+
 def distinct_days(rows: DataFrame) -> DataFrame:
     """Raw sales rows without their copies, partitioned for joins on SKU and date."""
     return _with_keys(rows).dropDuplicates(SKU_DAY)

@@ -36,7 +36,7 @@ from replenish.operators import inventory
 from replenish.operators.backtest import evaluate_forecasts, forecast_vs_actual
 from replenish.operators.metrics import distinct_metrics
 from replenish.operators.orders import daily_sales_from_orders
-from replenish.operators.panel import distinct_days, sku_series
+from replenish.operators.panel import sku_series
 from replenish.operators.profiling import DemandProfile, demand_profile
 from replenish.scaling import cached
 from replenish.schemas import SALES_COLUMNS
@@ -127,7 +127,7 @@ def planning_stage(
     fail the job before an earlier plan is touched.
     """
     if isinstance(sales, str):
-        sales = distinct_days(csv_files.read_sales_csv(SparkSession.active(), sales))
+        sales = sku_series(csv_files.read_sales_csv(SparkSession.active(), sales))
     if isinstance(metrics, str):
         metrics = csv_files.read_metrics_csv(sales.sparkSession, metrics)
     distinct_metrics(metrics).count()

@@ -19,6 +19,7 @@ class ForecastAccuracyStream(StreamJob):
     first. Days whose pairs changed are scored afresh, so replaced forecasts leave no residue.
     """
 
+    inputs = ("forecast_log", "daily_sales")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,7 +27,7 @@ class ForecastAccuracyStream(StreamJob):
         values = ", ".join(f"{name} DOUBLE" for name in ["actual", *LOG_MODELS.values()])
         scores = "date DATE, model STRING, n_skus BIGINT, mae DOUBLE, rmse DOUBLE, mape_pct DOUBLE"
         pairs = f"sku_id STRING, date DATE, {values}"
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", pairs, SKU_DAY)
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", pairs, ["date", "sku_id"])
         self.table = KeyedTable(spark, f"{folder}/accuracy", scores, ["date", "model"])
 
     def prepare(self, forecasts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ class ForecastAccuracyStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            self.pairs.merge(batch, number)
-            # The calendar bounds this list, and as a filter it reaches the Parquet scans.
+            self.pairs.merge(batch.sortWithinPartitions("date"), number)
+            # The calendar bounds this list, and as a filter it lets scans skip the other days.
             changed = F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
         pairs = stack_models(self.pairs.read().where(changed), LOG_MODELS)
         after = evaluate_forecasts(pairs, self.table.key, count_as="n_skus")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: one folder, one checkpoint and commits numbered by batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from replenish.scaling import shuffle_width
 from replenish.sources.folders import temporary_tables
 from replenish.sources.stored import AppendTable, KeyedTable
+from replenish.sources.tables import stream_table
 
 # Remembering every id takes more room than a heap has, so state goes to the executors' disks, and
 # each batch uploads only what it changed. A session's own choices take precedence.
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     a batch, tables that already have it skip it, so nothing is lost or counted twice.
     """
 
+    inputs: Sequence[str]
     output_mode = "append"
     table: AppendTable | KeyedTable
 
@@ -47,6 +49,10 @@ class StreamJob(ABC):
         """The job's result as of its last finished batch."""
         return self.table.read()
 
+    def streams_from(self, inbox: str) -> list[DataFrame]:
+        """A stream of each table of ``inputs``, from the Parquet files in ``<inbox>/<table>``."""
+        return [stream_table(self.spark, f"{inbox}/{name}", name) for name in self.inputs]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

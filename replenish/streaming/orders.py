@@ -23,6 +23,8 @@ class _OrderStream(StreamJob):
     '14 days': older ids are then forgotten, and lines received before them ignored.
     """
 
+    inputs = ("order_lines",)
+
     def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None):
         super().__init__(spark, folder)
         self.max_disorder = max_disorder

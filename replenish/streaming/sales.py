@@ -7,7 +7,7 @@ from replenish import schemas
 from replenish.operators import corrections, seller_files
 from replenish.scaling import cached
 from replenish.schemas import SKU_DAY
-from replenish.sources.csv_files import number_lines
+from replenish.sources.csv_files import number_lines, stream_text
 from replenish.sources.folders import materialize
 from replenish.sources.stored import AppendTable, KeyedTable
 from replenish.streaming.job import StreamJob
@@ -21,6 +21,8 @@ class SalesInboxStream(StreamJob):
     lines that arrive in whole files. Valid lines go to ``sales`` and the others to ``rejected``.
     """
 
+    inputs = ("sales_files",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         sales = f"{schemas.SALES}, file_name STRING, line_no BIGINT"
@@ -32,6 +34,9 @@ class SalesInboxStream(StreamJob):
         self.rejected = AppendTable(spark, f"{folder}/rejected_lines", schemas.REJECTED_LINES)
         self.table = AppendTable(spark, f"{folder}/ledger", ledger)
 
+    def streams_from(self, inbox: str) -> list[DataFrame]:
+        return [stream_text(self.spark, f"{inbox}/{name}") for name in self.inputs]
+
     def prepare(self, files: DataFrame) -> DataFrame:
         return files
 
@@ -50,6 +55,8 @@ class SalesUpdatesStream(StreamJob):
     Updates that cannot be applied go to ``rejected``.
     """
 
+    inputs = ("sales_updates",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         newest = (

@@ -17,6 +17,7 @@ from replenish.streaming.repeats import first_arrivals
 class RunningPlanStream(StreamJob):
     """Every SKU's unrounded stock plan, from the mean and deviation of its daily sales so far."""
 
+    inputs = ("daily_sales",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, policy: InventoryPolicy = DEFAULT_POLICY):
@@ -40,6 +41,8 @@ class ReorderAlertsStream(StreamJob):
     readings are kept and the alerts of each SKU in a batch are worked out again.
     """
 
+    inputs = ("stock_counts",)
+
     def __init__(self, spark: SparkSession, folder: str, plan: DataFrame):
         super().__init__(spark, folder)
         self.points = materialize(plan.select("sku_id", "reorder_point_units"), "reorder-points")

@@ -1,5 +1,7 @@
 """The command line, from input files to output files."""
 
+import shutil
+
 import pytest
 
 from replenish.cli import main
@@ -32,6 +34,23 @@ def test_stages_one_by_one(spark, sales_file, folder):
     assert spark.read.parquet(f"{folder}/lead_time_forecast.parquet").first().prediction == 100
 
 
+def test_following_an_inbox(spark, shop, sales_file, tmp_path, capsys):
+    arrivals = {"sales_files": sales_file}
+    arrivals |= {name: f"{shop}/{name}.parquet" for name in ("forecast_log", "daily_sales")}
+    for name, file in arrivals.items():
+        (tmp_path / name).mkdir()
+        shutil.copy(file, tmp_path / name)
+
+    def follow(job):
+        main(["follow", job, "--inbox", str(tmp_path), "--out", str(tmp_path / job)])
+        return capsys.readouterr().out
+
+    assert "|18000" in follow("sales-files")
+    assert "RandomForest" in follow("forecast-accuracy")
+    with pytest.raises(SystemExit, match="reorder-alerts needs --plan"):
+        follow("reorder-alerts")
+
+
 def test_named_queries_are_listed_and_run(spark, shop, folder, capsys):
     main(["list"])
     assert "reorder_suggestions" in capsys.readouterr().out

@@ -50,6 +50,17 @@ def test_malformed_dates_fail(spark, configure, ansi):
         panel.parse_dates(table(spark, [("2023-02-29",)], "date STRING")).collect()
 
 
+def test_tables_from_other_tools_are_retyped_but_never_rounded(spark):
+    def retyped(*units):
+        schema = "units_sold DOUBLE, sku_id INT, note STRING, category STRING, date STRING"
+        rows = [(sold, 7, "x", "Toys", str(day(i))) for i, sold in enumerate(units)]
+        return panel.as_sales(table(spark, rows, schema))
+
+    assert_rows(retyped(12.0, float("nan"), None), series("7", [12, None, None]))
+    with pytest.raises(SparkRuntimeException, match="malformed units_sold: 2.5"):
+        retyped(2.5).collect()
+
+
 def test_sort_series_orders_by_sku_then_date(spark):
     rows = series("B", [1, 2]) + series("a", [3, 4])
     assert [tuple(row) for row in panel.sort_series(table(spark, rows[::-1])).collect()] == rows

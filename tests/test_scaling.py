@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from replenish import scaling
+from replenish.models.ensembles import backtest
+from replenish.models.per_sku import NaiveBaseline
+from replenish.operators.panel import sku_series
 from replenish.queries.catalog import all_queries
+from replenish.sources.tables import read_table
 from tests.helpers import assert_rows, physical_plan, rows_of, table
 
 QUERIES = all_queries()
@@ -45,6 +49,14 @@ def test_series_queries_shuffle_once_and_stay_in_the_jvm(spark, shop, large_plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_bucketed_sales_are_backtested_without_a_shuffle(spark, shop, large_plans, folder):
+    rows = read_table(spark, shop, "daily_sales")
+    rows.write.bucketBy(4, "sku_id").saveAsTable("bucketed_sales", path=folder)
+    metrics = backtest(sku_series(spark.table("bucketed_sales")), [NaiveBaseline()])
+    assert "Exchange" not in physical_plan(metrics)
+    assert_rows(metrics, backtest(sku_series(rows), [NaiveBaseline()]).collect())
+
+
 @pytest.mark.parametrize("per_core", [1, 6, 25])
 def test_model_fitting_keeps_its_own_many_tasks(spark, shop, configure, per_core):
     partitions = per_core * spark.sparkContext.defaultParallelism
