@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -46,8 +47,7 @@ _STREAM_JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]]
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, query in all_queries().items():
-            print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+        _list_queries()
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("replenish").setLevel(logging.INFO)
@@ -59,6 +59,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args).show(args.show, truncate=False)
 
 
+def _list_queries() -> None:
+    for module, queries in itertools.groupby(all_queries().values(), inspect.getmodule):
+        print(f"\n{module.__doc__}")
+        for query in queries:
+            print(f"  {query.__name__:32} {query.__doc__}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """profile demand, backtest the forecasters and plan stock"""
     settings = stages.RunSettings(
