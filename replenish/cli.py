@@ -47,7 +47,7 @@ _STREAM_JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]]
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is None:
-        _list_queries()
+        print(_query_listing(), end="")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("replenish").setLevel(logging.INFO)
@@ -59,11 +59,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args).show(args.show, truncate=False)
 
 
-def _list_queries() -> None:
+def _query_listing() -> str:
+    lines = []
     for module, queries in itertools.groupby(all_queries().values(), inspect.getmodule):
-        print(f"\n{module.__doc__}")
-        for query in queries:
-            print(f"  {query.__name__:32} {query.__doc__}")
+        lines += [module.__doc__, *(f"  {q.__name__:32} {q.__doc__}" for q in queries), ""]
+    return "\n".join(lines)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

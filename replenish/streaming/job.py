@@ -12,15 +12,8 @@ from replenish.sources.folders import temporary_tables
 from replenish.sources.stored import AppendTable, KeyedTable
 from replenish.sources.tables import stream_table
 
-# Remembering every id takes more room than a heap has, so state goes to the executors' disks, and
-# each batch uploads only what it changed. A session's own choices take precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -57,8 +50,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
+        with _defaults(self.spark, _state_settings(self.spark, continuous=bool(every))):
             return writer.start(
                 outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint"
             )
@@ -76,8 +68,22 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
+def _state_settings(spark: SparkSession, continuous: bool) -> dict[str, str | int | bool]:
+    """State on the executors' disks, since remembering every id takes more room than a heap has.
+
+    Change logs make frequent commits cheap, but a query that stops straight away has no time
+    to fold them into a snapshot, and each restart would have more of them to replay.
+    """
+    return {
+        "spark.sql.shuffle.partitions": shuffle_width(spark),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": continuous,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+    }
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Fill in unset settings while a query starts, which is when it takes its own copy of them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
