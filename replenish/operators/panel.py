@@ -150,22 +150,23 @@ def dataset_summary(rows: DataFrame) -> DataFrame:
 def grain_audit(rows: DataFrame) -> DataFrame:
     """Per SKU of raw sales, every way in which it departs from what the features assume."""
     days = rows.groupBy(*SKU_DAY, "category", "units_sold").count()
-    gap = F.zeroifnull(F.datediff("date", F.lag("date").over(series_window())) - 1)
+    step = F.coalesce(F.datediff("date", F.lag("date").over(series_window())), F.lit(1))
+    n_days, gap = F.count_if(F.col("step") > 0), F.greatest(F.col("step") - 1, F.lit(0))
     flaws: dict[str, Column] = {
-        "repeated_rows": F.sum(F.col("count") - 1),
-        "missing_days": F.sum("gap"),
-        "longest_gap": F.max("gap").cast("bigint"),
+        "repeated_rows": F.sum("count") - n_days,
+        "missing_days": F.sum(gap),
+        "longest_gap": F.max(gap).cast("bigint"),
         "null_units": F.count_if(F.col("units_sold").isNull()),
         "negative_units": F.count_if(F.col("units_sold") < 0),
         "null_categories": F.count_if(F.col("category").isNull()),
     }
     audit = (
-        days.withColumn("gap", gap)
+        days.withColumn("step", step)
         .groupBy("sku_id")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.count("*").alias("n_days"),
+            n_days.alias("n_days"),
             *(flaw.alias(name) for name, flaw in flaws.items()),
             F.count_distinct("category").alias("n_categories"),
         )

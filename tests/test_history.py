@@ -36,9 +36,12 @@ def test_copies_and_rows_without_keys_are_dropped(spark, without_copies):
     assert_rows(without_copies(raw), rows)
 
 
-def test_different_rows_for_one_day_fail(spark):
+def test_different_rows_for_one_day_fail_and_the_audit_finds_them(spark):
+    rows = table(spark, series("a", [1]) + series("a", [2]))
     with pytest.raises(SparkRuntimeException, match="different rows for one day of a"):
-        panel.sku_series(table(spark, series("a", [1]) + series("a", [2]))).collect()
+        panel.sku_series(rows).collect()
+    audit = rows_of(panel.grain_audit(rows), "n_days", "repeated_rows", "missing_days", "is_clean")
+    assert audit == [(1, 1, 0, False)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
