@@ -76,13 +76,20 @@ def excess_stock_by_category(levels: DataFrame, counts: DataFrame, catalog: Data
     )
 
 
+def readings_since(readings: DataFrame) -> DataFrame:
+    """Each SKU's readings from its ``since`` column on, once each, and the last one before."""
+    own_group = F.when(F.col("counted_at") >= F.col("since"), F.col("count_id"))
+    kept = readings.groupBy("sku_id", "since", own_group).agg(_last_reading().alias("reading"))
+    return kept.select("sku_id", "since", "reading.*")
+
+
 def reorder_alerts(readings: DataFrame, plan: DataFrame) -> DataFrame:
-    """The ``stock_readings`` at which a SKU falls to its reorder point, or is first seen there.
+    """The distinct ``readings`` at which a SKU falls to its reorder point, or is first seen there.
 
     A SKU can have any number of readings, so they are compared with their predecessors in slices
     of even size. Only the last reading of each slice is handed on to the next.
     """
-    sliced = range_slices(readings.distinct(), "sku_id", "counted_at", "count_id")
+    sliced = range_slices(readings, "sku_id", "counted_at", "count_id")
     part = ["sku_id", SLICE]
     ends = sliced.groupBy(part).agg(_last_reading()["stock_position"].alias("closing"))
     opening = F.lag("closing").over(Window.partitionBy("sku_id").orderBy(SLICE))
@@ -97,7 +104,7 @@ def reorder_alerts(readings: DataFrame, plan: DataFrame) -> DataFrame:
         sliced.join(context, part)
         .withColumn("was_low", F.coalesce(was_low, F.lit(False)))
         .where((position <= point) & ~F.col("was_low"))
-        .select("count_id", "sku_id", "counted_at", position, point)
+        .select(*readings.columns, point)
     )
 
 

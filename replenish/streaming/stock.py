@@ -1,11 +1,12 @@
 """Jobs that keep stock decisions current: the running plan and reorder alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replenish import schemas
 from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.operators.inventory import sku_demand_stats, with_stock_levels
-from replenish.operators.stock import reorder_alerts, stock_readings
+from replenish.operators.stock import readings_since, reorder_alerts, stock_readings
 from replenish.scaling import salted_join
 from replenish.schemas import SKU_DAY
 from replenish.sources.folders import materialize
@@ -38,7 +39,7 @@ class ReorderAlertsStream(StreamJob):
     """The stock counts at which a SKU fell to the reorder point of its ``plan``.
 
     A late count can land anywhere in a SKU's past and add or withdraw an alert there, so the
-    readings are kept and the alerts of each SKU in a batch are worked out again.
+    readings are kept, and a SKU's alerts are worked out again from its earliest new count on.
     """
 
     inputs = ("stock_counts",)
@@ -57,10 +58,12 @@ class ReorderAlertsStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.readings.append(batch, number)
-        skus = batch.select("sku_id").distinct()
+        skus = batch.groupBy("sku_id").agg(F.min("counted_at").alias("since"))
         readings, before = (
             salted_join(stored.read(), skus, ["sku_id"], spread_by="count_id")
             for stored in (self.readings, self.table)
         )
-        after = reorder_alerts(readings, self.points)
-        self.table.apply(row_changes(before, after, self.table.key), number)
+        after = reorder_alerts(readings_since(readings), self.points).drop("on_hand")
+        affected = F.col("counted_at") >= F.col("since")
+        changes = row_changes(before.where(affected), after.where(affected), self.table.key)
+        self.table.apply(changes, number)
