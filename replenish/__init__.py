@@ -7,6 +7,8 @@
 ``plans``       batch jobs that chain operators and write their results
 ``streaming``   jobs that keep stored tables current as data arrives
 ``queries``     every report and job, ready to run on a folder of the shop's tables
+``scaling``     salted joins, range slices and other ways around hot keys
+``cli``         the command line
 """
 
 __version__ = "0.1.0"

@@ -90,8 +90,8 @@ def write_parquet(df: DataFrame, path: str, **options: object) -> DataFrame:
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole session lives in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole session lives on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
