@@ -13,6 +13,7 @@ from replenish.operators.backtest import evaluate_forecasts, stack_models
 from replenish.operators.panel import sku_categories
 from replenish.scaling import salted_join
 from replenish.schemas import SKU_DAY
+from replenish.sources.folders import materialize
 
 # The log's column for each model.
 LOG_MODELS: Mapping[str, str] = {
@@ -101,6 +102,7 @@ def reconcile_forecasts(log: DataFrame, sales: DataFrame, catalog: DataFrame) ->
         .join(sku_categories(catalog), "sku_id")
         .select(*SKU_DAY, "category", F.col("forest_units").alias("base_units"), "units_sold")
     )
+    base = materialize(base, "base-forecasts")
     top, bottom, n = F.sum("units_sold").cast("double"), F.sum("base_units"), F.count("*")
     share = (top - bottom) / (n + 1)
     groups = base.groupBy("category", "date").agg(
