@@ -118,9 +118,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a named query on a folder of the shop's tables"""
     query = all_queries()[args.name]
-    writes = {"out_dir": args.out} if "out_dir" in inspect.signature(query).parameters else {}
-    result = query(spark, args.tables, **writes)
-    return write_parquet(result, f"{args.out}/results/{args.name}.parquet") if args.out else result
+    if not args.out:
+        return query(spark, args.tables)
+    folder = f"{args.out}/{args.name}"
+    writes = {"out_dir": folder} if "out_dir" in inspect.signature(query).parameters else {}
+    return write_parquet(query(spark, args.tables, **writes), f"{folder}/result.parquet")
 
 
 def _required(args: argparse.Namespace, option: str) -> str:
@@ -185,6 +187,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
-    query.add_argument("--out", help="the folder for the result and anything else it writes")
+    query.add_argument("--out", help="write the result and any other output to OUT/NAME")
     commands.add_parser("list", help="list the named queries").set_defaults(command=None)
     return parser

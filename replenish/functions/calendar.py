@@ -82,4 +82,4 @@ def calendar_features(date: Column | str, sale_season: Calendar = SALE_SEASON) -
 
 def day_offsets(n_days: Column | int) -> Column:
     """A generator of 0 to ``n_days`` - 1, for turning one row into one row per day."""
-    return F.explode(F.sequence(F.lit(0), F.lit(n_days - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(n_days - 1), F.lit(1)))

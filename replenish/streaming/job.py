@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from replenish.scaling import shuffle_width
-from replenish.sources.folders import temporary_tables
+from replenish.sources.folders import Folder, temporary_tables
 from replenish.sources.stored import AppendTable, KeyedTable
 from replenish.sources.tables import stream_table
 
@@ -48,6 +48,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '5 minutes'; without one, stop once caught up."""
+        Folder(self.spark, self.folder).claim(type(self).__name__)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with _defaults(self.spark, _state_settings(self.spark, continuous=bool(every))):

@@ -56,4 +56,4 @@ def test_named_queries_are_listed_and_run(spark, shop, folder, capsys):
     assert "reorder_suggestions" in capsys.readouterr().out
     for name in ("weekday_pivot", "inventory_plan", "lead_time_forecast"):
         main(["query", name, "--tables", shop, "--out", folder])
-        assert not spark.read.parquet(f"{folder}/results/{name}.parquet").isEmpty()
+        assert not spark.read.parquet(f"{folder}/{name}/result.parquet").isEmpty()
