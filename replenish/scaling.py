@@ -52,7 +52,7 @@ def salted_join(
     on: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_task: int = 100_000,
+    rows_per_salt: int = 10_000,
     max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of ``rows`` over as many tasks as it needs.
@@ -62,9 +62,9 @@ def salted_join(
     key holds less than 1 / ``max_hot_keys`` of the rows and joins unsalted.
     """
     on = list(on)
-    sizes = rows.groupBy(on).count().where(F.col("count") > rows_per_task)
+    sizes = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
     hottest = sizes.orderBy(F.desc("count"), *on).limit(max_hot_keys)
-    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SALTS))
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS))
     hot = F.broadcast(hottest.select(*on, needed.alias("_ways")))
     ways = F.coalesce("_ways", F.lit(1))
     spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))

@@ -57,7 +57,8 @@ class ReorderAlertsStream(StreamJob):
         return stock_readings(counts)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.readings.append(batch, number)
+        # Copies of a count would all get the same salt below, so a batch keeps only one.
+        self.readings.append(batch.distinct(), number)
         skus = batch.groupBy("sku_id").agg(F.min("counted_at").alias("since"))
         readings, before = (
             salted_join(stored.read(), skus, ["sku_id"], spread_by="count_id")

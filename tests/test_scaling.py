@@ -78,7 +78,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, large_plans, h
     key = F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 9)
     rows = spark.range(3000).withColumn("key", key)
     lookup = table(spark, [(key, str(key)) for key in range(7)], "key BIGINT, label STRING")
-    salted = scaling.salted_join(rows, lookup, ["key"], "id", how, rows_per_task=50, max_hot_keys=3)
+    salted = scaling.salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=50, max_hot_keys=3)
     assert_rows(salted, rows.join(lookup, "key", how).collect())
     assert max(salted.rdd.glom().map(len).collect()) < 1000
 
