@@ -18,7 +18,7 @@ import replenish
 # Task functions travel with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(replenish)
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 8 * 2**20
 
 BatchFunction = Callable[[pa.Array], Sequence]
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from replenish.llm.batches import batch_column, whole_text, with_fields
-from replenish.llm.vocabulary import TextEncoder, piece_splitter, read_definition
+from replenish.llm.vocabulary import TextEncoder, id_lists, piece_splitter, read_definition
 
 _REMEMBERED_FRAGMENTS, _REMEMBERED_LENGTH = 2**17, 40
 
@@ -102,7 +102,7 @@ class BytePairCodec:
         # The library, without its vocabulary, supplies the Unicode rules around the merges.
         rules = Tokenizer.from_str(json.dumps(spec | {"model": model | dict(vocab={}, merges=[])}))
         self._pieces, self._decoder = piece_splitter(rules), rules.decoder
-        self.encode_all = TextEncoder(rules, lambda texts: map(self.encode, texts))
+        self.encode_all = TextEncoder(rules, self._encode_each)
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -131,6 +131,9 @@ class BytePairCodec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
 
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return id_lists(map(self.encode, texts.to_numpy(zero_copy_only=False)))
+
     def _merge(self, fragment: str, ends_word: bool) -> tuple[int, ...]:
         """Apply the merges, lowest rank and then leftmost first, in O(n log n)."""
         rank_of, size = self._rank.get, len(fragment)

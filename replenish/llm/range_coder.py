@@ -15,20 +15,23 @@ A block is laid out as follows.
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 4096
 MAX_ID = 2**24 - 1
 
 _HEADER, _HEADER_BYTES = "<III", 12
+# The coder holds two words. Floats keep such whole numbers exactly, and divide faster than integers.
 _WORD_BITS = 24
 _WORD = 1 << _WORD_BITS
-# Orders 1 and 2 share at most 63/64 of the range, so every id of the alphabet keeps some.
-_WEIGHT_BITS, _MAX_WEIGHT, _FIRST_WEIGHT, _RATE_BITS = 16, 63 << 10, 1 << 12, 5
-_PAIR_SLOTS, _PAIR_MULTIPLIER = 4096, 2531
-_FIRST_RECOUNT = 32
+_PAIR_SLOTS, _PAIR_MULTIPLIER = 1024, 633
+# Counts and weights are brought up to date after this many ids; guesses after every id.
+_PHASES = (0, 64, 192, 512, 1024, 2048, BLOCK_IDS)
+# The encoder knows all ids beforehand, so it works out this many steps' ranges at once.
+_STRIDE = 32
 
 
 class CorruptBlock(ValueError):
@@ -36,126 +39,150 @@ class CorruptBlock(ValueError):
 
 
 class _Mixture:
-    """The predictions that encoder and decoder both make. A symbol is a place in the alphabet."""
+    """The predictions that encoder and decoder both make. A symbol is a place in the alphabet.
+
+    Methods take one value per lane, or a row of them per step. A guess's weight is in counts, and
+    depends on whether the two guesses agree.
+    """
 
     def __init__(self, sizes: np.ndarray):
         lanes, width = np.arange(len(sizes)), int(sizes.max())
         self.base = lanes * width
-        self.counts = (np.arange(width) < sizes[:, None]).astype(np.int32)
-        self.recount(np.zeros((0, len(sizes)), np.uint16))
-        self._pair_base = self.counts.size + lanes * _PAIR_SLOTS
-        self._followers = np.zeros(self.counts.size + len(sizes) * _PAIR_SLOTS, np.uint16)
-        self._contexts = np.stack([self.base, self._pair_base])
-        self._previous = np.zeros_like(lanes)
-        # A pair of weights for each of four situations: do the orders agree, did order 2 just hit?
-        self._weights = np.full(8 * len(sizes), _FIRST_WEIGHT)
-        self._weight_base = np.stack([8 * lanes, 8 * lanes + 4])
-        self._streak = np.zeros_like(lanes)
-
-    def recount(self, symbols: np.ndarray) -> None:
-        """Add to the order-0 counts. Doing so whenever the history doubles keeps it cheap."""
-        for start in range(0, len(symbols), 512):
-            places = (symbols[start : start + 512] + self.base).ravel()
-            self.counts += np.bincount(places, minlength=self.counts.size).reshape(len(self.base), -1)
-        self.below = np.cumsum(self.counts, axis=1, dtype=np.int32) - self.counts
-        self.total = self.counts.sum(axis=1)
-
-    def divide(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The guesses of orders 1 and 2, their shares of ``span``, and the share of one count."""
-        guesses = self._followers.take(self._contexts).astype(np.int64)
-        self._situation = self._weight_base + (self._streak + (guesses[0] == guesses[1]))
-        self._weight = self._weights.take(self._situation)
-        shares = self._weight * (span >> _WEIGHT_BITS)
-        return guesses, shares, _quotient(span - shares[0] - shares[1], self.total)
-
-    def narrow(self, symbol, guesses, shares, unit) -> tuple[np.ndarray, np.ndarray]:
-        """Where the range of ``symbol`` starts and how wide it is. The model then learns it."""
-        place = self.base + symbol
-        hits = (guesses == symbol).astype(np.int64)
-        earlier, own = shares * (guesses < symbol), shares * hits
-        start = unit * self.below.take(place) + earlier[0] + earlier[1]
-        span = unit * self.counts.take(place) + own[0] + own[1]
-
-        hits[0] &= ~hits[1]
-        step = (hits * _MAX_WEIGHT - self._weight) >> _RATE_BITS
-        self._weights[self._situation] = self._weight + step
-        self._streak = hits[1] << 1
-        stored = symbol.astype(np.uint16)
-        self._followers[self._contexts[0]] = self._followers[self._contexts[1]] = stored
-        self._contexts[0] = place
-        pair = (self._previous * _PAIR_MULTIPLIER + symbol) & (_PAIR_SLOTS - 1)
-        self._contexts[1] = self._pair_base + pair
-        self._previous = symbol
-        return start, span
+        self.counts = (np.arange(width) < sizes[:, None]).astype(np.uint16)
+        self.after_one = np.zeros(self.counts.size, np.uint16)
+        self.after_two = np.zeros(len(sizes) * _PAIR_SLOTS, np.uint16)
+        self._pair_base = lanes * _PAIR_SLOTS
+        # Hits of order 1 alone, of order 2 alone and of both; then misses, apart and agreed.
+        self._record = np.array([[1], [1], [1], [32], [8]]).repeat(len(sizes), axis=1)
+        self.learn(*np.zeros((3, 0, len(sizes)), np.uint16))
+
+    def learn(self, symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+        """Count a phase's symbols, and weigh each guess by the odds that it has been right."""
+        for counts, seen in zip(self.counts, _transposed(symbols)):
+            counts += np.bincount(seen, minlength=len(counts)).astype(np.uint16)
+        self.below = np.cumsum(self.counts, axis=1, dtype=np.uint16) - self.counts
+        self._ranges = (self.counts.astype(np.uint32) << 16 | self.below).ravel()
+        self.n_counted = self.counts.sum(axis=1, dtype=np.uint16)
+
+        agreed, hit_one, hit_two = first == second, first == symbols, second == symbols
+        flags = agreed, hit_one, hit_two, hit_one & hit_two
+        agreed, one, two, both = (f.view(np.uint8).sum(axis=0, dtype=np.uint16) for f in flags)
+        one, two = one - both, two - both
+        self._record += [one, two, both, len(symbols) - agreed - one - two, agreed - both]
+        odds = self._record[:3] * self.n_counted // self._record[[3, 3, 4]]
+        # The limit keeps every total within 16 bits.
+        self._weights = np.minimum(odds, (2**16 - 1 - self.n_counted) // 2).astype(np.uint16)
+
+    def pair_slot(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return self._pair_base + ((before * _PAIR_MULTIPLIER + last) & (_PAIR_SLOTS - 1))
+
+    def weights(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        apart = (first != second).astype(np.uint16)
+        one, two, both = self._weights
+        return apart * one, both + apart * (two - both)
+
+    def interval(self, symbol, place, first, second, one, two) -> tuple[np.ndarray, np.ndarray]:
+        """Where the mixture's range for ``symbol`` starts, and how wide it is."""
+        counted = self._ranges.take(place)
+        start = counted.astype(np.uint16) + one * (first < symbol) + two * (second < symbol)
+        width = (counted >> 16).astype(np.uint16) + one * (first == symbol) + two * (second == symbol)
+        return start, width
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Code blocks of 1 to ``BLOCK_IDS`` ids. A block's bytes do not depend on the others."""
     lengths, lanes = np.array([len(block) for block in blocks]), len(blocks)
     alphabets, symbols = _as_symbols(blocks, lengths.max())
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
-    room = len(symbols) + 3
-    words = np.zeros(lanes * room, np.int32)
-    first = np.arange(lanes) * room
-    cursor, low, span = first.copy(), np.zeros(lanes, np.int64), np.full(lanes, _WORD**2)
+    words = np.zeros((len(symbols) + 3, lanes), np.int32)
+    cursor, low, span = np.arange(lanes), np.zeros(lanes), np.full(lanes, float(_WORD**2))
     last, last_low, endings = cursor.copy(), low.copy(), set(lengths.tolist())
 
+    written = words.ravel()
+    for step, (start, width, total) in enumerate(_intervals(symbols, alphabets), 1):
+        unit = np.floor(span / total)
+        low += unit * start
+        span = unit * width
+        settled = (span < _WORD).astype(float)
+        top, scale = np.floor(low / _WORD), settled * (_WORD - 1) + 1
+        written[cursor] = top.astype(np.int32)
+        cursor += (settled * lanes).astype(np.intp)
+        low = (low - top * settled * _WORD) * scale
+        span *= scale
+        if step in endings:
+            done = lengths == step
+            last[done], last_low[done] = cursor[done], low[done]
+
+    written[last], written[last + lanes] = np.divmod(last_low, _WORD)
+    sizes = last // lanes + 2
+    codes = (lane[:size] for lane, size in zip(_transposed(words[: sizes.max()]), sizes))
+    return list(map(_pack, blocks, alphabets, codes))
+
+
+def _intervals(symbols: np.ndarray, alphabets: list[np.ndarray]) -> Iterator[tuple]:
+    """Step by step, each lane's start and width out of its total."""
+    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
+    first, second = np.zeros((2, len(symbols) + 1, len(alphabets)), np.uint16)
+    previous, (place, slot) = first[:1], (model.base, model.pair_slot(first[0], first[0]))
     for begin, end in _phases(len(symbols)):
-        for step in range(begin, end):
-            start, span = model.narrow(symbols[step].astype(np.int64), *model.divide(span))
-            low += start
-            settled = (span < _WORD).astype(np.int64)
-            top, shift = low >> _WORD_BITS, settled * _WORD_BITS
-            words[cursor] = top.astype(np.int32)
-            cursor += settled
-            low = (low - ((top * settled) << _WORD_BITS)) << shift
-            span <<= shift
-            if step + 1 in endings:
-                done = lengths == step + 1
-                last[done], last_low[done] = cursor[done], low[done]
+        for at in range(begin, end, _STRIDE):
+            steps = slice(at, min(at + _STRIDE, end))
+            places = model.base + symbols[steps]
+            slots = model.pair_slot(np.vstack([previous, symbols[steps][:-1]]), symbols[steps])
+            previous = symbols[steps][-1:]
+            for step, contexts in enumerate(zip(places, slots), at):
+                model.after_one[place] = model.after_two[slot] = symbols[step]
+                place, slot = contexts
+                first[step + 1], second[step + 1] = model.after_one[place], model.after_two[slot]
+            guesses = first[steps], second[steps]
+            one, two = model.weights(*guesses)
+            start, width = model.interval(symbols[steps], places, *guesses, one, two)
+            yield from zip(*np.array([start, width, model.n_counted + one + two], float))
         if end < len(symbols):
-            model.recount(symbols[begin:end])
-
-    words[last], words[last + 1] = last_low >> _WORD_BITS, last_low & (_WORD - 1)
-    codes = (words[start : end + 2] for start, end in zip(first, last))
-    return list(map(_pack, blocks, alphabets, codes))
+            model.learn(symbols[begin:end], first[begin:end], second[begin:end])
 
 
 def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block, as little-endian uint32. Damage raises ``CorruptBlock``."""
     lengths, checksums, alphabets, codes = zip(*map(_unpack, coded))
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
-    symbols = np.empty((max(lengths), len(coded)), np.uint16)
-    words = np.concatenate(codes)
+    symbols, firsts, seconds = np.zeros((3, max(lengths), len(coded)), np.uint16)
+    words = np.concatenate(codes, dtype=float)
     cursor = np.cumsum([0, *map(len, codes[:-1])]) + 2
-    code = words[cursor - 2].astype(np.int64) * _WORD + words[cursor - 1]
-    span = np.full(len(coded), _WORD**2)
+    code, span = words[cursor - 2] * _WORD + words[cursor - 1], np.full(len(coded), float(_WORD**2))
     every_symbol = np.tile(np.arange(model.counts.shape[1], dtype=np.uint16), len(coded))
+    previous = np.zeros(len(coded), np.uint16)
+    place, slot = model.base, model.pair_slot(previous, previous)
 
     for begin, end in _phases(len(symbols)):
         owners = np.repeat(every_symbol, model.counts.ravel())
-        first_slot, last_slot = np.cumsum(model.total) - model.total, model.total - 1
+        first_owner = np.cumsum(model.n_counted, dtype=np.intp) - model.n_counted
+        last_count = model.n_counted - 1
         for step in range(begin, end):
-            guesses, shares, unit = model.divide(span)
-            # Take the two guesses' shares out of the code; what is left points into the counts.
-            edges = unit * model.below.take(guesses + model.base)
-            second_leads = guesses[1] < guesses[0]
-            edges[0] += shares[1] * second_leads
-            edges[1] += shares[0] * ~second_leads
-            passed = np.minimum(np.maximum(code, edges) - edges, shares)
-            slot = np.minimum(_quotient(code - passed[0] - passed[1], unit), last_slot)
-            symbols[step] = owners.take(first_slot + slot)
-
-            start, span = model.narrow(symbols[step].astype(np.int64), guesses, shares, unit)
-            settled = (span < _WORD).astype(np.int64)
-            shift = settled * _WORD_BITS
+            first, second = firsts[step], seconds[step] = model.after_one[place], model.after_two[slot]
+            one, two = model.weights(first, second)
+            unit = np.floor(span / (model.n_counted + one + two))
             # Only a damaged block, or a lane that is past its end, can leave its range.
-            code = np.minimum(code - start, span) << shift
+            point = np.minimum(code / unit, 2**16 - 1).astype(np.uint16)
+
+            # Take the guesses' weights out of the point; what is left points into the counts.
+            edge = model.below.take(model.base + first) + two * (second < first)
+            point -= np.minimum(np.maximum(point, edge) - edge, one)
+            edge = model.below.take(model.base + second)
+            point -= np.minimum(np.maximum(point, edge) - edge, two)
+            symbol = symbols[step] = owners.take(first_owner + np.minimum(point, last_count))
+
+            model.after_one[place] = model.after_two[slot] = symbol
+            place, slot, previous = model.base + symbol, model.pair_slot(previous, symbol), symbol
+            start, width = model.interval(symbol, place, first, second, one, two)
+            span = unit * width
+            settled = (span < _WORD).astype(float)
+            scale = settled * (_WORD - 1) + 1
+            code = np.minimum(code - unit * start, span) * scale
             code += words.take(cursor, mode="clip") * settled
-            cursor += settled
-            span <<= shift
+            cursor += settled.astype(np.intp)
+            span *= scale
         if end < len(symbols):
-            model.recount(symbols[begin:end])
+            model.learn(symbols[begin:end], firsts[begin:end], seconds[begin:end])
 
     by_lane = _transposed(symbols)
     blocks = [a.take(lane[:n]) for a, lane, n in zip(alphabets, by_lane, lengths)]
@@ -164,14 +191,8 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     return blocks
 
 
-def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a // b``. Floating-point division is several times faster, and exact below 2**52."""
-    return (a / b).astype(np.int64)
-
-
 def _phases(steps: int) -> list[tuple[int, int]]:
-    starts = [0, *(_FIRST_RECOUNT << n for n in range(BLOCK_IDS.bit_length()))]
-    return [(a, min(b, steps)) for a, b in zip(starts, starts[1:]) if a < steps]
+    return [(begin, min(end, steps)) for begin, end in pairwise(_PHASES) if begin < steps]
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from replenish.llm.batches import PerWorker, slices, whole_text
 from replenish.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
-from replenish.llm.vocabulary import TextEncoder, read_definition
+from replenish.llm.vocabulary import TextEncoder, drops_white_space, id_lists, read_definition
 
 _SEGMENTS = pa.schema(
     {
@@ -42,8 +43,10 @@ _DOCUMENTS = pa.schema(
         "ids": pa.binary(),
     }
 )
-# Blocks coded side by side: enough to keep NumPy busy, in about 100 MB.
-_LANES = 1024
+# Blocks coded side by side: enough to keep NumPy busy, in about 150 MB.
+_LANES = 2048
+# A control character that texts hardly hold. Where one does, its words are encoded one by one.
+_MARK, _WORDS_PER_CALL = "\x01", 64
 
 
 def write_token_store(
@@ -124,12 +127,24 @@ def _library_encoder(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 256):
-            some = tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
-            yield from [encoding.ids for encoding in some]
-
-    return TextEncoder(tokenizer, encode)
+    def encode(texts: pa.Array) -> pa.ListArray:
+        each = (tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
+        return id_lists(encoding.ids for (encoding,) in each)
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        """Many words to a call, each followed by a mark, at which their ids are then parted."""
+        marked = pc.binary_join_element_wise(words, _MARK, " ")
+        bounds = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        ids = encode(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")).values.to_numpy()
+        ends = np.flatnonzero(ids == mark[0])
+        if len(ends) == len(words):
+            offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        return encode(words)
+
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    in_bulk = drops_white_space(tokenizer) and len(mark) == 1
+    return TextEncoder(tokenizer, encode_words if in_bulk else encode)
 
 
 def _ended(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers this many words of up to this length, in about 120 MB.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 690_000, 40
+# What a worker may spend on the words it has met and their ids.
+_REMEMBERED_BYTES = 48 * 2**20
 
 
 def read_definition(tokenizer_file: str | None) -> str:
@@ -44,40 +44,40 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
 class TextEncoder:
     """Turns an Arrow array of texts into lists of ids, word by word if the tokenizer allows it."""
 
-    def __init__(
-        self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]]
-    ):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
         self._by_word = drops_white_space(tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), id_lists([])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return _id_lists(self._packed(texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
+            return self._encode(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        per_word = _id_lists(self._look_up(distinct)).take(coded.indices)
+        per_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._encode(texts)]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        found = list(map(known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        # Asked this way round, Arrow builds its hash table over the few words and not the many.
+        places = pc.index_in(self._words, value_set=words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._words) + np.arange(len(missing))
+        fresh = words.take(missing)
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
+        found = self._ids.take(rows)
         # Frequent words are met early, so the latest ones make room.
-        for _ in range(min(len(known), len(known) + len(missing) - _REMEMBERED_WORDS)):
-            known.popitem()
-        for i, ids in zip(missing, self._packed([words[i] for i in missing])):
-            found[i] = ids
-            if len(words[i]) <= _REMEMBERED_LENGTH:
-                known[words[i]] = ids
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         return found
 
 
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.zeros(len(packed) + 1, np.int32)
-    offsets[1:] = np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)) >> 2)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+def id_lists(encoded: Iterable[Sequence[int]]) -> pa.ListArray:
+    offsets, values = array("i", [0]), array("i")
+    for ids in encoded:
+        values.extend(ids)
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(values))
