@@ -68,27 +68,30 @@ def fit_span_model(
 
 
 def _boost(rows: np.ndarray, labels: np.ndarray) -> SpanModel:
-    """Newton boosting of the logistic loss, trying every cut of every feature."""
-    questions = [(f, cut) for f, column in enumerate(rows.T) for cut in np.unique(column)]
-    features, cuts = np.array(questions).T
-    answers = (rows[:, features] > cuts).astype(np.float32)
-    margins, asked, leaves = np.zeros(len(rows)), [], []
+    """Newton boosting of the logistic loss, trying every cut of every feature by histograms."""
+    distinct, weights = np.unique(np.column_stack([rows, labels]), axis=0, return_counts=True)
+    rows, labels, lowest = distinct[:, :-1], distinct[:, -1], rows.min()
+    n_features, n_values = rows.shape[1], rows.max() - lowest + 1
+    cells = rows - lowest + n_values * np.arange(n_features)
+    margins, questions, leaves = np.zeros(len(rows)), [], []
     for _ in range(_N_TREES):
         chances = _sigmoid(margins)
-        moments = np.array([labels - chances, chances * (1 - chances)], np.float32)
-        leaf = np.zeros(len(rows), int)
+        moments = weights * np.array([labels - chances, chances * (1 - chances)])
+        per_cell, leaf = moments.repeat(n_features, axis=1), np.zeros(len(rows), int)
         for level in range(_DEPTH):
-            per_leaf = moments[:, None, :] * (leaf == np.arange(2**level)[:, None])
-            yes = (per_leaf.reshape(-1, len(rows)) @ answers).reshape(2, 2**level, -1)
-            no = per_leaf.sum(axis=2, keepdims=True) - yes
-            gain = yes[0] ** 2 / (yes[1] + _L2) + no[0] ** 2 / (no[1] + _L2)
-            asked.append(gain.sum(axis=0).argmax())
-            leaf += answers[:, asked[-1]].astype(int) << level
+            shape = 2**level, n_features, n_values
+            slots = (cells + n_features * n_values * leaf[:, None]).ravel()
+            sums = [np.bincount(slots, moment, np.prod(shape)).reshape(shape) for moment in per_cell]
+            left = np.cumsum(sums, axis=3)
+            right = left[..., -1:] - left
+            gain = left[0] ** 2 / (left[1] + _L2) + right[0] ** 2 / (right[1] + _L2)
+            feature, cut = divmod(gain.sum(axis=0).argmax(), n_values)
+            questions.append((feature, lowest + cut))
+            leaf += (rows[:, feature] > lowest + cut) << level
         slope, curvature = (np.bincount(leaf, moment, 2**_DEPTH) for moment in moments)
         leaves.append(_SHRINKAGE * slope / (curvature + _L2))
         margins += leaves[-1][leaf]
-    asked = np.reshape(asked, (_N_TREES, _DEPTH))
-    return SpanModel(features[asked], cuts[asked], np.array(leaves))
+    return SpanModel(*np.transpose(questions).reshape(2, _N_TREES, _DEPTH), np.array(leaves))
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> dict[str, float]:
