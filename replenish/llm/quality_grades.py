@@ -27,8 +27,8 @@ _SHAPES = bytes.maketrans(
     b"A" * 26 + b"0" * 10 + b"a" * 154,
 )
 _WORD_SEED, _SHAPE_SEED, _VARIETY_SEED = 0, 1, 2
-_WORD_VALUE = 0.2
-_BATCH_ROWS, _STEP, _SMOOTHING = 32, 2.0, 1.0
+_WORD_VALUE, _STEM_BYTES = 0.2, 6
+_BATCH_ROWS, _STEP, _THRESHOLD_STEP, _SMOOTHING, _PRIOR_COUNT = 32, 6.0, 1.5, 1.0, 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,7 +58,7 @@ def fit_grade_model(
     ratings: DataFrame,
     max_ratings: int = 20_000,
     epochs: int = 8,
-    l1_penalty: float = 1.0,
+    l1_penalty: float = 2.0,
 ) -> GradeModel | None:
     """Learn from ``ratings`` (``doc_id``, integer ``grade``); None if no document is rated.
 
@@ -115,7 +115,7 @@ def grade_documents(
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed slots and values: which words occur, the mix of word shapes, and the words' variety.
+    """Hashed slots and values: which words and stems occur, their variety, and the mix of shapes.
 
     A word counts the same however long the text is, so that length cannot hide a slur.
     """
@@ -124,6 +124,7 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     shapes = Counter(data.translate(_SHAPES).split())
     n_words = max(shapes.total(), 1)
     variety = b"%d" % int(len(words) ** 2 / n_words).bit_length()
+    words |= dict.fromkeys([word[:_STEM_BYTES] for word in words])
     hashes = [
         *map(zlib.crc32, words, repeat(_WORD_SEED)),
         *map(zlib.crc32, shapes, repeat(_SHAPE_SEED)),
@@ -155,9 +156,10 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
 
     order = np.argsort(examples["draw"].to_numpy())
     all_slots, all_values = examples["slots"].to_numpy(), examples["values"].to_numpy()
+    relevance = _relevance(all_slots, levels)
     for rows in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS)) * epochs:
         slots, place = np.unique(np.concatenate(all_slots[rows]), return_inverse=True)
-        values, level = np.concatenate(all_values[rows]), levels[rows]
+        values, level = np.concatenate(all_values[rows]) * relevance[slots][place], levels[rows]
         row = np.repeat(np.arange(len(rows)), [len(own) for own in all_slots[rows]])
         current = weights(slots)
         scores = np.bincount(row, current[place] * values)
@@ -175,11 +177,23 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
         by_gap = np.cumsum(by_bound[-2:0:-1])[::-1]
         by_gap[1:] *= np.exp(gaps[1:])
         gap_squares += by_gap**2
-        gaps -= 0.25 * _STEP * by_gap / (_SMOOTHING + np.sqrt(gap_squares))
+        gaps -= _THRESHOLD_STEP * by_gap / (_SMOOTHING + np.sqrt(gap_squares))
 
-    learnt = weights(slice(None)).astype(np.float32)
+    learnt = (weights(slice(None)) * relevance).astype(np.float32)
     return GradeModel(tuple(grades.tolist()), tuple(thresholds().tolist()), learnt)
 
 
+def _relevance(slots: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """How far each feature favours some grade, as a log ratio of counts (Wang and Manning, 2012).
+
+    Scaling by it keeps the thousands of neutral words in a long text from drowning a telling one.
+    """
+    counts = np.zeros((levels.max() + 1, N_FEATURES), np.int32)
+    for own, level in zip(slots, levels):
+        counts[level, own] += 1
+    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
+    return np.log(((counts / shares).max(axis=0) + _PRIOR_COUNT) / (counts.sum(axis=0) + _PRIOR_COUNT))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(x / 2)) / 2
