@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import CALENDAR_FEATURES, DEFAULT_FEATURES, FeatureSpec
@@ -17,8 +17,6 @@ _ROWS_PER_TASK = 250_000
 _MIN_TASKS, _MAX_TASKS = 8, 100_000
 # Labels on a binary grid add up exactly, so the order in which tasks finish cannot move a split.
 _LABEL_GRID = 1024
-# From fewer rows MLlib may draw an empty sample, and such a tree predicts 0.
-_MIN_BOOTSTRAP_ROWS = 30
 
 
 def pooled_forest_forecast(
@@ -32,6 +30,8 @@ def pooled_forest_forecast(
 
     Units are divided by the SKU's typical volume, which puts slow and fast sellers on one scale.
     That volume comes from the training rows or, without any, from the history before the test.
+    Trees learn the difference from the mean label, rounded to 1/1024 of that volume, so a tree
+    whose bootstrap sample happens to be empty predicts the mean.
     """
     typical = F.coalesce(
         F.avg(F.when(~F.col("is_test"), F.abs("units_sold"))).over(Window.partitionBy("sku_id")),
@@ -45,15 +45,15 @@ def pooled_forest_forecast(
     vectors = VectorAssembler(inputCols=spec.columns, outputCol="features")
 
     train, test = rows.where("NOT is_test"), rows.where("is_test")
-    n_train = train.count()
+    label = _on_grid(F.col("units_sold") / F.col("scale"))
+    n_train, centre = train.agg(F.count("*"), F.zeroifnull(_on_grid(F.avg(label)))).first()
     if n_train:
         forest = RandomForestRegressor(
             numTrees=n_trees,
             maxDepth=max_depth,
             minInstancesPerNode=5,
-            bootstrap=n_train >= _MIN_BOOTSTRAP_ROWS,
             seed=seed,
-        ).fit(vectors.transform(_repeatable(train, n_train)))
+        ).fit(vectors.transform(_repeatable(train, n_train).withColumn("label", label - centre)))
         predicted = forest.transform(vectors.transform(test))
     else:
         predicted = test.limit(0).withColumn("prediction", F.lit(0.0))
@@ -61,16 +61,18 @@ def pooled_forest_forecast(
         *SKU_DAY,
         F.lit(POOLED_FOREST).alias("model"),
         F.col("units_sold").cast("double").alias("actual"),
-        (F.col("prediction") * F.col("scale")).alias("prediction"),
+        ((centre + F.col("prediction")) * F.col("scale")).alias("prediction"),
     )
 
 
 def _repeatable(train: DataFrame, n_rows: int) -> DataFrame:
-    """The labelled rows in a layout that depends on nothing but the data.
+    """The rows in a layout that depends on nothing but the data.
 
     MLlib draws its samples by partition and position, so only then do reruns agree.
     """
     tasks = min(max(math.ceil(n_rows / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
-    laid_out = train.repartition(tasks, *SKU_DAY).sortWithinPartitions("date", "sku_id")
-    label = F.rint(F.col("units_sold") / F.col("scale") * _LABEL_GRID) / _LABEL_GRID
-    return laid_out.withColumn("label", label)
+    return train.repartition(tasks, *SKU_DAY).sortWithinPartitions("date", "sku_id")
+
+
+def _on_grid(value: Column) -> Column:
+    return F.rint(value * _LABEL_GRID) / _LABEL_GRID

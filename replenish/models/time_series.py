@@ -1,7 +1,7 @@
 """Classic time-series models, to be backtested beside the trees with ``ensembles.backtest``.
 
-Being linear, both take the promotion strength as a regressor. The trees are not given it, and have
-to piece it together from the date parts and the sale flag.
+By default they see the same calendar as the trees, so that a ranking compares models and not inputs.
+``use_promotions`` adds the promotion strength as a regressor.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ _YEAR = 365.25
 
 @dataclass(frozen=True)
 class SeasonalArima:
-    """Weekday and promotion effects with ARIMA(1,0,1)(1,1,1) errors of period seven.
+    """Weekday and sale effects with ARIMA(1,0,1)(1,1,1) errors of period seven.
 
     The coefficients minimise the squared one-step errors of the training rows (Box and Jenkins'
     conditional sum of squares). They then stay fixed while the test rows are predicted one step
@@ -23,11 +23,12 @@ class SeasonalArima:
     """
 
     max_steps: int = 30
+    use_promotions: bool = False
     name: str = "SeasonalARIMA"
 
     def predict(self, train: pd.DataFrame, test: pd.DataFrame, features: list[str]) -> np.ndarray:
         rows, n_train = pd.concat([train, test]), len(train)
-        units, effects = rows["units_sold"].to_numpy(), _calendar_effects(rows)
+        units, effects = rows["units_sold"].to_numpy(), _calendar_effects(rows, self.use_promotions)
         centred = units - units[:n_train].mean()
         rest = centred - effects @ np.linalg.lstsq(effects[:n_train], centred[:n_train])[0]
 
@@ -75,30 +76,36 @@ class ChangepointTrend:
     """A piecewise linear trend plus weekly, yearly and sale effects (Taylor and Letham 2018).
 
     The trend may bend at ``n_changepoints`` places in the first 80% of the training rows; a Laplace
-    prior of scale ``flexibility`` keeps most bends at zero. The yearly cycle needs a year of
-    history. The model uses no recent sales, so it forecasts the whole test period at once.
+    prior of scale ``flexibility`` keeps most bends at zero. Every SKU gets the same terms: a normal
+    prior of scale ``yearly_scale``, tighter for faster harmonics, shrinks the yearly cycle where
+    the history is too short to show it. Both scales are shares of the highest sales. The model uses
+    no recent sales, so it forecasts the whole test period at once.
     """
 
     n_changepoints: int = 25
-    flexibility: float = 0.05
+    flexibility: float = 0.025
     yearly_harmonics: int = 6
+    yearly_scale: float = 0.03
+    use_promotions: bool = False
     name: str = "ChangepointTrend"
 
     def predict(self, train: pd.DataFrame, test: pd.DataFrame, features: list[str]) -> np.ndarray:
         rows, n_train = pd.concat([train, test]), len(train)
         day, units = rows["day"].to_numpy(float), train["units_sold"].to_numpy()
-        span = day[n_train - 1] - day[0]
-        time = (day - day[0]) / max(span, _YEAR / 4)
+        time = (day - day[0]) / _YEAR
         knots = np.quantile(time[:n_train], np.linspace(0, 0.8, self.n_changepoints + 1)[1:])
-        harmonics = np.arange(self.yearly_harmonics if span >= _YEAR else 0) + 1
+        harmonics = np.arange(self.yearly_harmonics) + 1
         angle = 2 * np.pi / _YEAR * np.outer(day, harmonics)
         bends, cycles = np.maximum(time[:, None] - knots, 0), [np.sin(angle), np.cos(angle)]
-        design = np.column_stack([bends, time, *cycles, _calendar_effects(rows)])
+        effects = _calendar_effects(rows, self.use_promotions)
+        design = np.column_stack([bends, *cycles, time, effects])
 
         centre, scale = units.mean(), np.abs(units).max() or 1.0
         x, y = design[:n_train], (units - centre) / scale
         # Ridge regressions, each with the prior reweighted by the last, approach the Laplace fit.
         precision, noise, gram = np.ones(x.shape[1]), y.var(), x.T @ x
+        yearly = slice(len(knots), len(knots) + 2 * len(harmonics))
+        precision[yearly] = np.tile(harmonics / self.yearly_scale, 2) ** 2
         for _ in range(20):
             weights = np.linalg.solve(gram + np.diag((noise + 1e-8) * precision), x.T @ y)
             bend_sizes = np.abs(weights[: len(knots)]) + 1e-6
@@ -107,6 +114,6 @@ class ChangepointTrend:
         return centre + scale * (design[n_train:] @ weights)
 
 
-def _calendar_effects(rows: pd.DataFrame) -> np.ndarray:
-    weekdays = np.eye(_WEEK)[rows["day_of_week"]]
-    return np.column_stack([weekdays, rows["is_sale_season"], rows["promo_strength"]])
+def _calendar_effects(rows: pd.DataFrame, use_promotions: bool) -> np.ndarray:
+    sales = ["is_sale_season", "promo_strength"] if use_promotions else ["is_sale_season"]
+    return np.column_stack([np.eye(_WEEK)[rows["day_of_week"]], rows[sales]])

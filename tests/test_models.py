@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from replenish.config import BOOSTING, DEFAULT_FEATURES, FOREST, NAIVE, FeatureSpec
@@ -206,6 +207,25 @@ def test_the_pooled_forest_needs_just_one_training_row(spark):
     assert rows_of(forecasts, "prediction") == [(4.0,)]
 
 
+def test_the_pooled_forest_is_bagged_at_every_size(spark, monkeypatch):
+    fit, settings = RandomForestRegressor.fit, []
+
+    def recorded(forest, rows):
+        settings.append({p.name: value for p, value in forest.extractParamMap().items()})
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    for n_days in (64, 65):
+        pooled_forest_forecast(split_of(spark, series("a", noisy(n_days, 1))), max_depth=1)
+    assert settings[0] == settings[1] and settings[0]["bootstrap"]
+
+
+def test_the_sale_season_outranks_the_day_of_the_month_in_the_sample_shop(spark, shop):
+    shares = forecasting.forest_feature_importance(spark, shop).groupBy("feature").avg("importance")
+    means = dict(shares.collect())
+    assert means["is_sale_season"] > means["day_of_month"]
+
+
 def frame_of(units, keep=slice(None)):
     days = np.arange(len(units))
     calendar = {"day": days, "day_of_week": days % 7, "is_sale_season": 0, "promo_strength": 0.0}
@@ -236,3 +256,20 @@ def test_the_changepoint_model_continues_the_latest_trend():
     model = ChangepointTrend()
     assert holdout_rmse(model, frame_of(units), 90) < 6
     assert holdout_rmse(dataclasses.replace(model, n_changepoints=0), frame_of(units), 90) > 50
+
+
+def test_the_yearly_cycle_does_not_wait_for_a_full_year():
+    units = 100 + 40 * np.sin(2 * np.pi * np.arange(460) / 365.25)
+    rows = frame_of(units + np.random.default_rng(1).normal(0, 1, 460))
+    forecasts = [ChangepointTrend().predict(rows[:n], rows[370:], []) for n in range(364, 369)]
+    assert np.abs(np.diff(forecasts, axis=0)).max() < 1
+    assert np.abs(forecasts[0] - units[370:]).max() < 5
+
+
+@pytest.mark.parametrize("model", [SeasonalArima, ChangepointTrend])
+def test_promotion_strength_is_used_only_on_request(model):
+    strength = np.random.default_rng(2).random(200)
+    rows = frame_of(50 + 100 * strength)
+    told = rows.assign(promo_strength=strength)
+    assert holdout_rmse(model(), told, 30) == holdout_rmse(model(), rows, 30) > 20
+    assert holdout_rmse(model(use_promotions=True), told, 30) < 1
