@@ -125,7 +125,7 @@ def sparse_demand_plan(
     Days without demand count as zeros but are never created: the variance of a series is that
     among its demand days plus that between them and the idle days.
     """
-    days = daily_quantities(transactions, product, time, quantity)
+    days = daily_quantities(transactions, product, time, quantity).where("product_id IS NOT NULL")
     n, busy = (F.datediff(F.max("date"), F.min("date")) + 1).cast("bigint"), F.count("*")
     among = F.when(F.min("units") < F.max("units"), F.var_pop("units") * busy).otherwise(0.0)
     between = F.pow(F.avg("units"), 2) * busy * (n - busy) / n

@@ -84,14 +84,18 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
 
 
 def daily_quantities(transactions: DataFrame, product: str, time: str, quantity: str) -> DataFrame:
-    """``units`` per ``product_id`` and ``date``, from lines with a finite, positive quantity."""
+    """``units`` per ``product_id`` and ``date``, from dated lines with a finite, positive quantity.
+
+    Lines that name no product are summed under a null ``product_id``.
+    """
     lines = transactions.select(
         F.col(product).alias("product_id"),
         F.to_date(time).alias("date"),
         F.col(quantity).cast("double").alias("units"),
     )
     # Spark orders NaN above infinity, so one bound excludes both.
-    usable = lines.dropna().where((F.col("units") > 0) & (F.col("units") < float("inf")))
+    positive = (F.col("units") > 0) & (F.col("units") < float("inf"))
+    usable = lines.where(F.col("date").isNotNull() & positive)
     return usable.groupBy("product_id", "date").agg(F.sum("units").alias("units"))
 
 
@@ -100,7 +104,8 @@ def daily_sales_grid(
 ) -> DataFrame:
     """Any transaction table as daily sales without gaps; the arguments name its columns.
 
-    Where one day's transactions disagree on the category, the greatest is taken.
+    Where one day's transactions disagree on the category, the greatest is taken. Units are never
+    rounded, so fractional quantities stay fractional; ``as_sales`` checks that they are whole.
     """
     rows = transactions.select(
         F.to_date(date).alias("date"),
@@ -110,7 +115,7 @@ def daily_sales_grid(
     )
     days = _with_keys(rows).groupBy("date", "sku_id").agg(
         F.max("category").alias("category"),
-        F.bround(F.zeroifnull(F.sum("units"))).cast("bigint").alias("units_sold"),
+        F.zeroifnull(F.sum("units")).alias("units_sold"),
     )
     return fill_gaps(days).drop("is_filled")
 

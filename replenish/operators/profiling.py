@@ -192,18 +192,24 @@ def demand_patterns(
 
     The limits are those of Syntetos, Boylan and Croston (2005). The normal curve behind safety
     stock suits 'smooth' demand; it is least to be trusted for 'lumpy' demand.
+
+    Days run from a SKU's first row to its last. A day without a row sold nothing, and one with
+    unknown units does not count. A SKU with under two demand days is 'none' or 'single'.
     """
+    span = F.datediff(F.max("date"), F.min("date")) + 1
+    n_days = span - F.count_if(F.col("units_sold").isNull())
     sold = Moments.of(F.when(F.col("units_sold") > 0, F.col("units_sold")))
     skus = sales.groupBy("sku_id").agg(
-        F.count("units_sold").alias("n_days"),
+        n_days.alias("n_days"),
         sold.n.alias("n_demand_days"),
-        F.try_divide(F.count("units_sold"), sold.n).alias("mean_interval"),
+        F.try_divide(n_days, sold.n).alias("mean_interval"),
         F.pow(sold.std / sold.mean, 2).alias("squared_variation"),
     )
     rare = F.col("mean_interval") > interval_limit
     uneven = F.col("squared_variation") > variation_limit
     pattern = (
         F.when(F.col("n_demand_days") == 0, "none")
+        .when(F.col("n_demand_days") == 1, "single")
         .when(rare & uneven, "lumpy")
         .when(rare, "intermittent")
         .when(uneven, "erratic")

@@ -37,14 +37,10 @@ def tag_campaigns(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     match becomes an equi-join that cannot multiply sales rows. Shop-wide campaigns come to at most
     366 rows and are broadcast.
     """
-    day = F.date_add(F.lit(_LEAP_YEAR_START), "offset")
-    covers = calendar.in_yearly_range(F.col("mmdd"), F.col("start_mmdd"), F.col("end_mmdd"))
     strength = F.coalesce("strength", F.lit(0.0))
     candidate = F.struct((-strength).alias("place"), "promo_id", strength.alias("strength"))
     resolved = (
-        campaigns.withColumn("offset", calendar.day_offsets(366))
-        .withColumn("mmdd", calendar.month_day(day))
-        .where(covers)
+        _campaign_days(campaigns)
         .groupBy("category", "mmdd")
         .agg(F.struct(F.count("*").alias("n"), F.min(candidate).alias("best")).alias("own"))
     )
@@ -68,25 +64,36 @@ def campaign_lift(
 ) -> DataFrame:
     """Per campaign and category, units sold against what the same SKUs sell without a campaign.
 
-    A day belongs to its strongest campaign and is compared with the SKU's mean on campaign-free
-    weekdays or weekends. The sale season is left out, since it would swamp both sides.
+    A day counts for every campaign that covers it. Its usual units are the SKU's mean on like days
+    without any campaign: weekdays or weekends, inside or outside the sale season. ``lift`` rests on
+    the ``n_compared`` SKU-days that have such a mean, and is null unless those means add up to more
+    than zero. Sales without a category form a group of their own.
     """
     units = F.col("units_sold")
-    ordinary = sales.where(units.isNotNull() & ~calendar.in_calendar("date", sale_season))
-    like_days = Window.partitionBy("sku_id", calendar.is_weekend("date"))
-    usual = F.avg(F.when(F.col("n_campaigns") == 0, units)).over(like_days)
-    return (
-        tag_campaigns(ordinary, campaigns)
-        .withColumn("usual", usual)
-        .where("n_campaigns > 0 AND category IS NOT NULL AND usual > 0")
-        .groupBy("promo_id", "category")
-        .agg(
-            F.count("*").alias("n_sku_days"),
-            F.sum(units).alias("units_sold"),
-            F.sum("usual").alias("usual_units"),
-            (F.sum(units) / F.sum("usual")).alias("lift"),
-        )
+    like_days = [calendar.is_weekend("date"), calendar.in_calendar("date", sale_season)]
+    usual = F.avg(F.when(F.col("n_campaigns") == 0, units))
+    totals = {
+        "n_sku_days": F.count("*"),
+        "units_sold": F.sum(units),
+        "n_compared": F.count("usual"),
+        "usual_units": F.sum("usual"),
+        "compared_units": F.sum(F.when(F.col("usual").isNotNull(), units)),
+    }
+    # Summed per category and day of the year before overlapping campaigns multiply the rows.
+    days = (
+        tag_campaigns(sales.where(units.isNotNull()), campaigns)
+        .withColumn("usual", usual.over(Window.partitionBy("sku_id", *like_days)))
+        .groupBy("category", calendar.month_day("date").alias("mmdd"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
+    # A day meets its own category's campaigns and the shop-wide ones, whose category is null.
+    scope = F.array("category")
+    scopes = F.array_distinct(F.array(scope, F.array(F.lit(None))))
+    running = _campaign_days(campaigns).select("promo_id", scope.alias("scope"), "mmdd")
+    matched = days.withColumn("scope", F.explode(scopes)).join(running, ["scope", "mmdd"])
+    summed = matched.groupBy("promo_id", "category").agg(*(F.sum(n).alias(n) for n in totals))
+    lift = F.when(F.col("usual_units") > 0, F.col("compared_units") / F.col("usual_units"))
+    return summed.withColumn("lift", lift).drop("compared_units")
 
 
 def seasonal_uplift(
@@ -110,3 +117,11 @@ def seasonal_uplift(
     ]
     by_sku = sales.withColumn("kind", kind).groupBy("sku_id")
     return by_sku.agg(ordinary.alias("ordinary_mean"), *uplifts)
+
+
+def _campaign_days(campaigns: DataFrame) -> DataFrame:
+    """Each campaign once for every day of the year, ``mmdd``, on which it runs."""
+    day = F.date_add(F.lit(_LEAP_YEAR_START), "offset")
+    covers = calendar.in_yearly_range(F.col("mmdd"), F.col("start_mmdd"), F.col("end_mmdd"))
+    every_day = campaigns.withColumn("offset", calendar.day_offsets(366))
+    return every_day.withColumn("mmdd", calendar.month_day(day)).where(covers)

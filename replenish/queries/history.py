@@ -1,15 +1,18 @@
 """Loading, checking, correcting and exporting the sales history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replenish.operators import orders, panel, seller_files
 from replenish.plans import loading, upkeep
 from replenish.plans.stages import publish_sales
 from replenish.queries.inputs import sales_series
 from replenish.sources import csv_files
-from replenish.sources.folders import materialize, working_folder
+from replenish.sources.folders import materialize, temporary_tables, working_folder
 from replenish.sources.tables import read_table
 
+_UNKNOWN = "(unknown)"
+
 
 def load_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load sellers' sales files into one typed table, setting bad lines aside."""
@@ -31,9 +34,11 @@ def publish_daily_sales(
     """Turn the order log into the daily sales file: one row per SKU and day, without gaps."""
     order_lines = read_table(spark, data_dir, "order_lines")
     catalog = read_table(spark, data_dir, "sku_catalog")
-    sales = materialize(orders.daily_sales_from_orders(order_lines, catalog), "order-days")
-    publish_sales(sales, out_dir or working_folder(spark, "published"))
-    return sales
+    out_dir = out_dir or working_folder(spark, "published")
+    with temporary_tables():
+        sales = materialize(orders.daily_sales_from_orders(order_lines, catalog), "order-days")
+        publish_sales(sales, out_dir)
+    return csv_files.read_sales_csv(spark, f"{out_dir}/daily_sales.csv", multiline=True)
 
 
 def order_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +51,13 @@ def daily_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment lines as daily sales per brand and type; single parts ship too rarely to model."""
     lines = read_table(spark, data_dir, "lineitem")
     shipped = panel.daily_quantities(lines, "l_partkey", "l_shipdate", "l_quantity")
-    parts = read_table(spark, data_dir, "part").selectExpr(
-        "p_partkey AS product_id", "p_brand || ' ' || p_type AS family", "p_type"
+    parts = read_table(spark, data_dir, "part").groupBy(F.col("p_partkey").alias("product_id"))
+    # One label per part, and one for what has none, so that no unit is lost or counted twice.
+    labels = parts.agg(F.max(F.struct("p_brand", "p_type")).alias("label"))
+    brand, kind = (F.coalesce(f"label.{name}", F.lit(_UNKNOWN)) for name in ("p_brand", "p_type"))
+    labelled = shipped.join(labels, "product_id", "left").withColumns(
+        {"family": F.concat_ws(" ", brand, kind), "p_type": kind}
     )
-    labelled = shipped.join(parts, "product_id")
     return panel.daily_sales_grid(labelled, "date", sku="family", category="p_type", units="units")
 
 

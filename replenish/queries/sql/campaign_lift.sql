@@ -1,22 +1,24 @@
 WITH tagged AS (
-    SELECT sku_id, date, sold.category, units_sold, day_of_week >= 5 AS weekend,
-        first(promo_id ORDER BY coalesce(strength, 0) DESC, promo_id) AS promo_id
+    SELECT sku_id, sold.category, units_sold, day_of_week >= 5 AS weekend, is_sale_season, promo_id
     FROM dated_sales AS sold
     LEFT JOIN promo_calendar AS campaign
         ON (campaign.category IS NULL OR campaign.category = sold.category)
         AND CASE WHEN start_mmdd <= end_mmdd THEN mmdd BETWEEN start_mmdd AND end_mmdd
             ELSE mmdd >= start_mmdd OR mmdd <= end_mmdd END
-    WHERE is_sale_season = 0 AND units_sold IS NOT NULL
-    GROUP BY ALL
+    WHERE units_sold IS NOT NULL
 )
 SELECT promo_id, category,
     count(*) AS n_sku_days,
     sum(units_sold)::BIGINT AS units_sold,
+    count(usual) AS n_compared,
     sum(usual) AS usual_units,
-    sum(units_sold) / sum(usual) AS lift
+    if(sum(usual) > 0, sum(units_sold) FILTER (usual IS NOT NULL) / sum(usual), NULL) AS lift
 FROM tagged
-JOIN (
-    SELECT sku_id, weekend, avg(units_sold) AS usual FROM tagged WHERE promo_id IS NULL GROUP BY ALL
-) USING (sku_id, weekend)
-WHERE promo_id IS NOT NULL AND category IS NOT NULL AND usual > 0
+LEFT JOIN (
+    SELECT sku_id, weekend, is_sale_season, avg(units_sold) AS usual
+    FROM tagged
+    WHERE promo_id IS NULL
+    GROUP BY ALL
+) USING (sku_id, weekend, is_sale_season)
+WHERE promo_id IS NOT NULL
 GROUP BY promo_id, category

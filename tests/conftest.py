@@ -27,9 +27,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop():
     """A folder with the sample shop's tables: 50 stocked SKUs over two years."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def larger_shop(shop):
+    """The same tables at ten times the size."""
+    return f"{os.path.dirname(shop)}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardShop(seed=1).tables())
