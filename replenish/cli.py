@@ -91,8 +91,8 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write the stock plan from sales and a metrics file"""
     metrics = spark.read.parquet(args.metrics) if _is_parquet(args.metrics) else args.metrics
     sales = sku_series(_sales_rows(spark, args))
-    plan = stages.planning_stage(sales, metrics, args.out, _policy(args), args.model)
-    return plan.orderBy("sku_id")
+    terms = _policy(args), args.model, args.multiline
+    return stages.planning_stage(sales, metrics, args.out, *terms).orderBy("sku_id")
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,11 +118,15 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a named query on a folder of the shop's tables"""
     query = all_queries()[args.name]
+    accepted = inspect.signature(query).parameters
+    if args.sku and "skus" not in accepted:
+        raise SystemExit(f"{args.name} takes no --sku")
+    options = {"skus": args.sku} if args.sku else {}
     if not args.out:
-        return query(spark, args.tables)
+        return query(spark, args.tables, **options)
     folder = f"{args.out}/{args.name}"
-    writes = {"out_dir": folder} if "out_dir" in inspect.signature(query).parameters else {}
-    return write_parquet(query(spark, args.tables, **writes), f"{folder}/result.parquet")
+    options |= {"out_dir": folder} if "out_dir" in accepted else {}
+    return write_parquet(query(spark, args.tables, **options), f"{folder}/result.parquet")
 
 
 def _required(args: argparse.Namespace, option: str) -> str:
@@ -138,7 +142,7 @@ def _is_parquet(path: str) -> bool:
 def _sales_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if _is_parquet(args.sales):
         return as_sales(spark.read.parquet(args.sales))
-    return csv_files.read_sales_csv(spark, args.sales)
+    return csv_files.read_sales_csv(spark, args.sales, multiline=args.multiline)
 
 
 def _policy(args: argparse.Namespace) -> InventoryPolicy:
@@ -150,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     session.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     job.add_argument("--sales", required=True, help=_SALES_HELP)
+    job.add_argument("--multiline", action="store_true", help="CSV values may hold line breaks")
     job.add_argument("--out", required=True, help="the output folder")
     holdout.add_argument("--test-fraction", type=float, default=TEST_FRACTION)
     policy.add_argument("--model", choices=MODEL_ORDER, default=FOREST, help="whose error to use")
@@ -187,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
+    query.add_argument("--sku", action="append", help="for weekday_pivot; may be repeated")
     query.add_argument("--out", help="write the result and any other output to OUT/NAME")
     commands.add_parser("list", help="list the named queries").set_defaults(command=None)
     return parser

@@ -120,16 +120,19 @@ def planning_stage(
     out_dir: str,
     policy: InventoryPolicy = DEFAULT_POLICY,
     model: str = FOREST,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write the stock plan CSV, and return the plan with the ``sigma_source`` of each row.
 
-    Each input is a table or the path of a CSV file. Metrics that disagree about any SKU and model
-    fail the job before an earlier plan is touched.
+    Each input is a table or the path of a CSV file, in which ``multiline`` allows quoted line
+    breaks. Metrics that disagree about any SKU and model fail the job before an earlier plan is
+    touched.
     """
     if isinstance(sales, str):
-        sales = sku_series(csv_files.read_sales_csv(SparkSession.active(), sales))
+        rows = csv_files.read_sales_csv(SparkSession.active(), sales, multiline=multiline)
+        sales = sku_series(rows)
     if isinstance(metrics, str):
-        metrics = csv_files.read_metrics_csv(sales.sparkSession, metrics)
+        metrics = csv_files.read_metrics_csv(sales.sparkSession, metrics, multiline=multiline)
     distinct_metrics(metrics).count()
     demand = inventory.demand_uncertainty(inventory.sku_demand_stats(sales), metrics, model)
     demand = write_parquet(demand, f"{out_dir}/demand_uncertainty.parquet")

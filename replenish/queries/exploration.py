@@ -1,5 +1,7 @@
 """Exploring demand: trends, weekdays, promotions, rankings and the order log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.models import regression
@@ -28,9 +30,13 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.complete_weekdays(profiling.weekday_profile(unit_series(spark, data_dir)))
 
 
-def weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekday profiles of the three best sellers, side by side."""
-    return profiling.best_seller_weekdays(unit_series(spark, data_dir))
+def weekday_pivot(spark: SparkSession, data_dir: str, skus: Sequence[str] = ()) -> DataFrame:
+    """The weekday profiles of the named SKUs, or else of the three best sellers, side by side."""
+    sales = unit_series(spark, data_dir)
+    if not skus:
+        return profiling.best_seller_weekdays(sales)
+    named = sales.where(sales["sku_id"].isin(*skus))
+    return profiling.weekday_pivot(profiling.weekday_profile(named), list(dict.fromkeys(skus)))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

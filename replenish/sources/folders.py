@@ -40,11 +40,11 @@ class Folder:
             for uri in map(urlsplit, uris)
         )
 
-    def claim(self, settings: str) -> None:
-        """Tie the folder to ``settings``, and refuse if it is already tied to others."""
-        mark = f"_settings-{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
-        if any(name.startswith("_settings-") and name != mark for name in self.names()):
-            raise ValueError(f"{self.path} holds a run with other settings")
+    def claim(self, value: str, what: str = "settings") -> None:
+        """Tie the folder's ``what`` to ``value``, and refuse if it is already tied to another."""
+        mark = f"_{what}-{hashlib.sha256(value.encode()).hexdigest()[:16]}"
+        if any(name.startswith(f"_{what}-") and name != mark for name in self.names()):
+            raise ValueError(f"{self.path} holds a run with other {what}; use a new folder")
         self._system.createNewFile(self._path_of(f"{self.path}/{mark}"))
 
     def create(self) -> "Folder":
@@ -106,7 +106,9 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="replenish-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _temporary.get([]).append(Folder(spark, path))
+    return path
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -114,13 +116,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = working_folder(spark, purpose)
     df.write.parquet(path, mode="errorifexists")
-    _temporary.get([]).append(Folder(spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving the ``with`` block, remove the tables that ``materialize`` created inside it."""
+    """On leaving the ``with`` block, remove the working folders that were created inside it."""
     created: list[Folder] = []
     outer = _temporary.set(created)
     try:

@@ -1,10 +1,14 @@
 """The command line, from input files to output files."""
 
+import os
 import shutil
 
 import pytest
 
 from replenish.cli import main
+from replenish.plans.stages import planning_stage
+from replenish.queries.history import publish_daily_sales
+from replenish.sources.csv_files import read_plan_csv
 from tests.helpers import csv_lines, rows_of, series, weekly
 
 
@@ -57,3 +61,31 @@ def test_named_queries_are_listed_and_run(spark, shop, folder, capsys):
     for name in ("weekday_pivot", "inventory_plan", "lead_time_forecast"):
         main(["query", name, "--tables", shop, "--out", folder])
         assert not spark.read.parquet(f"{folder}/{name}/result.parquet").isEmpty()
+
+
+def test_the_weekday_pivot_takes_named_skus(spark, awkward_shop, folder):
+    where = ["--tables", awkward_shop, "--out", folder, "--sku", "constant", "--sku", "absent"]
+    main(["query", "weekday_pivot", *where])
+    pivot = spark.read.parquet(f"{folder}/weekday_pivot/result.parquet")
+    assert rows_of(pivot, "constant", "absent") == [(7.0, None)] * 7
+    with pytest.raises(SystemExit, match="takes no --sku"):
+        main(["query", "demand_trend", *where])
+
+
+def test_sales_with_a_quoted_line_break(spark, tmp_path, folder):
+    sales, metrics = tmp_path / "sales.csv", tmp_path / "metrics.csv"
+    lines = [f'2024-01-0{day},"a\nb","Toys\nand games",{day}' for day in (1, 3)]
+    sales.write_text("\n".join(["date,sku_id,category,units_sold", *lines]))
+    metrics.write_text('sku_id,model,MAE,RMSE,MAPE_%\n"a\nb",RandomForest,1,4,1\n')
+    main(["plan", "--sales", str(sales), "--metrics", str(metrics), "--out", folder, "--multiline"])
+    written = read_plan_csv(spark, f"{folder}/stock_plan.csv", multiline=True).first()
+    returned = planning_stage(str(sales), str(metrics), folder, multiline=True).first()
+    assert written[:3] == returned[:3] == ("a\nb", 2.0, 4.0)
+
+
+def test_a_command_leaves_nothing_in_the_shared_folder(spark, shop, folder):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = sorted(os.listdir(shared))
+    main(["query", "export_sales_csv", "--tables", shop])
+    assert publish_daily_sales(spark, shop, folder).count() > 0
+    assert sorted(os.listdir(shared)) == before
