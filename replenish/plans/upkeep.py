@@ -16,9 +16,10 @@ from replenish.operators.features import build_features
 from replenish.operators.inventory import inventory_plan
 from replenish.operators.orders import new_order_days
 from replenish.operators.panel import sku_series
+from replenish.scaling import broadcast_if_small
 from replenish.schemas import SALES_COLUMNS, SKU_DAY
-from replenish.sources.folders import write_parquet
-from replenish.sources.stored import AppendTable, KeyedTable, row_changes
+from replenish.sources.folders import materialize, temporary_tables, write_parquet
+from replenish.sources.stored import AppendTable, Days, KeyedTable, row_changes
 
 
 class StoredTables(NamedTuple):
@@ -38,7 +39,7 @@ def stored_tables(
         KeyedTable(spark, f"{folder}/history", history, SKU_DAY),
         KeyedTable(spark, f"{folder}/rejected_updates", schemas.REJECTED_UPDATES, ["update_id"]),
         AppendTable(spark, f"{folder}/extended_history", f"{schemas.SALES}, origin STRING"),
-        KeyedTable(spark, f"{folder}/features", schemas.features(spec), SKU_DAY),
+        KeyedTable(spark, f"{folder}/features", schemas.features(spec), SKU_DAY, dated_by="date"),
         KeyedTable(spark, f"{folder}/plan", f"{schemas.PLAN}, refreshed BOOLEAN", ["sku_id"]),
     )
 
@@ -85,18 +86,22 @@ def refresh_features(
     corrections must be in either ``rows`` or ``updates``. Returns the rows that changed, which are
     also written to ``feature_changes.parquet``.
     """
-
-    def affected(df: DataFrame) -> DataFrame:
-        touched = df.join(corrections.touched_skus(updates), "sku_id")
-        return touched.where("date >= first_corrected").select(df.columns)
-
-    sales = sku_series(rows.select(SALES_COLUMNS))
+    rows = rows.select(SALES_COLUMNS)
     features = stored_tables(rows.sparkSession, folder, spec).features
     if not features.exists():
-        features.replace(build_features(sales, spec))
-    after = build_features(_corrected_skus(sales, updates), spec)
-    changes = row_changes(affected(features.read()), affected(after), SKU_DAY)
-    changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
+        features.replace(build_features(sku_series(rows), spec))
+
+    def affected(df: DataFrame) -> DataFrame:
+        return df.join(touched, "sku_id").where("date >= first_corrected").select(df.columns)
+
+    with temporary_tables():
+        touched = _touched_skus(updates)
+        earliest = touched.agg(F.min("first_corrected")).first()[0]
+        days = Days(since=earliest) if earliest else Days(only=[])
+        before = features.read(days, touched.select("sku_id"))
+        after = build_features(_corrected_series(rows, touched, updates), spec)
+        changes = row_changes(affected(before), affected(after), SKU_DAY)
+        changes = write_parquet(changes, f"{folder}/feature_changes.parquet")
     features.apply(changes)
     return changes
 
@@ -109,22 +114,24 @@ def refresh_plan(
     policy: InventoryPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """In ``plan``, replan the SKUs that ``updates`` correct, as ``refresh_features`` does."""
-
-    def plan_of(sales: DataFrame, refreshed: bool) -> DataFrame:
-        return inventory_plan(sales, metrics, policy).withColumn("refreshed", F.lit(refreshed))
-
-    uncorrected = sku_series(rows.select(*SKU_DAY, "units_sold"))
+    rows = rows.select(*SKU_DAY, "units_sold")
     plan = stored_tables(rows.sparkSession, folder).plan
     if not plan.exists():
-        plan.replace(plan_of(uncorrected, refreshed=False))
-    after = plan_of(_corrected_skus(uncorrected, updates), refreshed=True)
-    plan.apply(row_changes(_of_touched_skus(plan.read(), updates), after, plan.key))
+        first = inventory_plan(sku_series(rows), metrics, policy)
+        plan.replace(first.withColumn("refreshed", F.lit(False)))
+    with temporary_tables():
+        touched = _touched_skus(updates)
+        own_metrics = metrics.join(touched, "sku_id", "left_semi")
+        after = inventory_plan(_corrected_series(rows, touched, updates), own_metrics, policy)
+        before = plan.read(keys=touched.select("sku_id"))
+        plan.apply(row_changes(before, after.withColumn("refreshed", F.lit(True)), plan.key))
     return plan.read()
 
 
-def _of_touched_skus(df: DataFrame, updates: DataFrame) -> DataFrame:
-    return df.join(corrections.touched_skus(updates), "sku_id", "left_semi")
+def _touched_skus(updates: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(corrections.touched_skus(updates), "touched-skus"))
 
 
-def _corrected_skus(sales: DataFrame, updates: DataFrame) -> DataFrame:
-    return corrections.apply_updates(_of_touched_skus(sales, updates), updates)
+def _corrected_series(rows: DataFrame, touched: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``touched`` SKUs' corrected sales. Other SKUs' rows are dropped before any shuffle."""
+    return corrections.apply_updates(sku_series(rows.join(touched, "sku_id", "left_semi")), updates)

@@ -46,6 +46,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.agg(F.zeroifnull(F.sum(size))).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it ``fits_broadcast``; otherwise a join will shuffle it."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,13 +6,14 @@ restarted stream does, changes nothing. Nothing is rewritten in place or deleted
 writer at a time.
 """
 
+import datetime
 import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from replenish.sources.folders import Folder, marked
 COMPACT_EVERY = 32
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(rows|snapshot|changes)-[0-9a-f]+")
+_MONTH = "filed_under"
 
 
 class Commit(NamedTuple):
@@ -29,10 +31,28 @@ class Commit(NamedTuple):
     path: str
 
 
+class Days(NamedTuple):
+    """The days that a read is limited to: those ``since`` a date, and ``only`` the listed ones."""
+
+    since: datetime.date | None = None
+    only: Collection[datetime.date] | None = None
+
+    def touch(self, month: str) -> bool:
+        listed = self.only is None or any(day.isoformat()[:7] == month for day in self.only)
+        return listed and (self.since is None or month >= self.since.isoformat()[:7])
+
+    def include(self, moment: str) -> Column:
+        day = F.col(moment).cast("date")
+        listed = F.lit(True) if self.only is None else day.isin(list(self.only))
+        return listed if self.since is None else listed & (day >= self.since)
+
+
 class _Table:
     """A table is its latest snapshot, if it has one, plus the commits since.
 
     After ``compact_every`` commits the next one writes a snapshot, which bounds what reads visit.
+    A table ``dated_by`` a non-null date or timestamp column files its rows by month, and a read
+    that is limited to some days opens no other month.
     """
 
     def __init__(
@@ -41,8 +61,10 @@ class _Table:
         path: str,
         schema: StructType | str,
         compact_every: float = math.inf,
+        dated_by: str | None = None,
     ):
         self.spark, self.folder, self.compact_every = spark, Folder(spark, path), compact_every
+        self.dated_by = dated_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def commits(self) -> Iterator[Commit]:
@@ -83,13 +105,28 @@ class _Table:
         return self.compact_every < math.inf and len(self._live_commits()) >= self.compact_every
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        marked(rows).parquet(f"{self.folder.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        path = f"{self.folder.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        if self.dated_by is None:
+            marked(rows).parquet(path)
+            return
+        filed = rows.withColumn(_MONTH, F.col(self.dated_by).cast("string").substr(1, 7))
+        in_order = filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self.dated_by)
+        marked(in_order).parquet(path, partitionBy=_MONTH)
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
+    def _scan(self, commits: Sequence[Commit], schema: StructType, days: Days | None) -> DataFrame:
+        paths = [path for commit in commits for path in self._paths(commit, days)]
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if days is None else rows.where(days.include(self.dated_by))
+
+    def _paths(self, commit: Commit, days: Days | None) -> list[str]:
+        names = [] if days is None else Folder(self.spark, commit.path).names()
+        months = [name.removeprefix(f"{_MONTH}=") for name in names if name.startswith(_MONTH)]
+        if not months:
+            return [commit.path]
+        return [f"{commit.path}/{_MONTH}={month}" for month in months if days.touch(month)]
 
 
 class AppendTable(_Table):
@@ -106,9 +143,9 @@ class AppendTable(_Table):
         else:
             self._write(rows, "rows", number)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not affect the returned DataFrame."""
-        return self._scan(self._live_commits(), self.schema)
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The table, or its ``days``, as it is now. Later commits do not affect the result."""
+        return self._scan(self._live_commits(), self.schema, days)
 
 
 class KeyedTable(_Table):
@@ -121,8 +158,11 @@ class KeyedTable(_Table):
         schema: StructType | str,
         key: Sequence[str],
         compact_every: float = COMPACT_EVERY,
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, compact_every)
+        if dated_by not in (None, *key):
+            raise ValueError("a row must stay in its month, so dated_by must be part of the key")
+        super().__init__(spark, path, schema, compact_every, dated_by)
         self.key = list(key)
 
     def replace(self, rows: DataFrame) -> None:
@@ -152,14 +192,24 @@ class KeyedTable(_Table):
         else:
             self._write(changes, "changes", number)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not affect the returned DataFrame."""
+    def read(self, days: Days | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or its ``days``, as it is now. Later commits do not affect the result.
+
+        ``keys`` has some of the key's columns, and limits the result to their values. Both limits
+        apply to each scan, before snapshot and changes are merged.
+        """
+
+        def scan(commits: Sequence[Commit], schema: StructType) -> DataFrame:
+            rows = self._scan(commits, schema, days)
+            wanted = rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+            return wanted.select(schema.names)
+
         live = self._live_commits()
-        snapshot = self._scan(live[-1:], self.schema)
+        snapshot = scan(live[-1:], self.schema)
         if len(live) <= 1:
             return snapshot
         layout = StructType(list(self.schema)).add("_deleted", "boolean").add("_commit", "long")
-        changes = self._scan(live[:-1], layout)
+        changes = scan(live[:-1], layout)
         untouched = snapshot.join(changes, self.key, "left_anti").select(self.schema.names)
         newest = changes if len(live) == 2 else self._newest(changes)
         return untouched.unionByName(self._surviving(newest))

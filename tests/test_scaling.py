@@ -13,6 +13,7 @@ from replenish.models.ensembles import backtest
 from replenish.models.per_sku import NaiveBaseline
 from replenish.operators.panel import sku_series
 from replenish.queries.catalog import all_queries
+from replenish.sources.stored import row_changes
 from replenish.sources.tables import read_table
 from tests.helpers import assert_rows, physical_plan, rows_of, table
 
@@ -66,6 +67,31 @@ def test_model_fitting_keeps_its_own_many_tasks(spark, shop, configure, per_core
     assert int(tasks) > partitions
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["random_forest_forecast", "forest_feature_importance", "tune_boosting", "seasonal_arima_backtest"],
+)
+def test_no_shuffle_carries_features_to_the_models(spark, shop, name):
+    plan = physical_plan(QUERIES[name](spark, shop))
+    assert "Exchange" not in plan[plan.index("FlatMapGroupsInPandas") : plan.rindex("Window")]
+
+
+@pytest.mark.parametrize("name", ["refresh_features", "refresh_plan"])
+def test_a_refresh_drops_untouched_skus_at_the_scan(spark, shop, large_plans, monkeypatch, name):
+    plans = []
+
+    def recorded(before, after, key):
+        plans.append(physical_plan(after))
+        return row_changes(before, after, key)
+
+    monkeypatch.setattr("replenish.plans.upkeep.row_changes", recorded)
+    QUERIES[name](spark, shop)
+    (plan,) = plans
+    before_first_shuffle = plan[plan.index("partial_collect_set") :].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_first_shuffle)
+    assert "Exchange" not in before_first_shuffle
+
+
 def test_scans_read_only_what_they_need(spark, shop, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(QUERIES["demand_drift"](spark, shop))
