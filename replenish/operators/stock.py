@@ -8,6 +8,8 @@ from replenish.functions.stock import top_up_order
 from replenish.operators.panel import sku_categories
 from replenish.scaling import SLICE, range_slices
 
+READING_FIELDS = "counted_at TIMESTAMP_NTZ, count_id BIGINT, on_hand BIGINT, stock_position BIGINT"
+
 
 def stock_readings(counts: DataFrame) -> DataFrame:
     """The counts that state ``on_hand``, with ``stock_position``: that plus what is on order."""
@@ -76,6 +78,13 @@ def excess_stock_by_category(levels: DataFrame, counts: DataFrame, catalog: Data
     )
 
 
+def monthly_closings(readings: DataFrame) -> DataFrame:
+    """Per SKU, the ``closings``: the ``READING_FIELDS`` of its last reading in each month."""
+    month = F.trunc(F.col("counted_at").cast("date"), "month")
+    months = readings.groupBy("sku_id", month).agg(_last_reading().alias("last"))
+    return months.groupBy("sku_id").agg(F.sort_array(F.collect_list("last")).alias("closings"))
+
+
 def readings_since(readings: DataFrame) -> DataFrame:
     """Each SKU's readings from its ``since`` column on, once each, and the last one before."""
     own_group = F.when(F.col("counted_at") >= F.col("since"), F.col("count_id"))

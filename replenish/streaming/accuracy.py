@@ -7,7 +7,7 @@ from replenish.operators.backtest import evaluate_forecasts, stack_models
 from replenish.operators.forecast_log import LOG_MODELS, newest_forecast
 from replenish.scaling import cached
 from replenish.schemas import SKU_DAY
-from replenish.sources.stored import KeyedTable, row_changes
+from replenish.sources.stored import Days, KeyedTable, row_changes
 from replenish.streaming.job import StreamJob
 
 
@@ -27,7 +27,7 @@ class ForecastAccuracyStream(StreamJob):
         values = ", ".join(f"{name} DOUBLE" for name in ["actual", *LOG_MODELS.values()])
         scores = "date DATE, model STRING, n_skus BIGINT, mae DOUBLE, rmse DOUBLE, mape_pct DOUBLE"
         pairs = f"sku_id STRING, date DATE, {values}"
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", pairs, ["date", "sku_id"])
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", pairs, SKU_DAY, dated_by="date")
         self.table = KeyedTable(spark, f"{folder}/accuracy", scores, ["date", "model"])
 
     def prepare(self, forecasts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ class ForecastAccuracyStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            self.pairs.merge(batch.sortWithinPartitions("date"), number)
-            # The calendar bounds this list, and as a filter it lets scans skip the other days.
-            changed = F.col("date").isin(batch.agg(F.collect_set("date")).first()[0])
-        pairs = stack_models(self.pairs.read().where(changed), LOG_MODELS)
+            self.pairs.merge(batch, number)
+            # The calendar bounds this list.
+            changed = Days(only=batch.agg(F.collect_set("date")).first()[0])
+        pairs = stack_models(self.pairs.read(changed), LOG_MODELS)
         after = evaluate_forecasts(pairs, self.table.key, count_as="n_skus")
-        before = self.table.read().where(changed)
+        before = self.table.read(changed)
         self.table.apply(row_changes(before, after, self.table.key), number)

@@ -20,7 +20,9 @@ class StreamJob(ABC):
     """A streaming query and the tables that it maintains in ``folder``.
 
     Every table commits under the batch's number, and ``table`` commits last. When a restart repeats
-    a batch, tables that already have it skip it, so nothing is lost or counted twice.
+    a batch, tables that already have it skip it, so nothing is lost or counted twice. Those numbers
+    only mean something together with the checkpoint that issued them, so the job refuses to go on
+    if either the checkpoint or the table was replaced or rolled back.
     """
 
     inputs: Sequence[str]
@@ -61,7 +63,12 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if number > self.table.version():
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        Folder(self.spark, self.folder).claim(query_id, "checkpoints")
+        version = self.table.version()
+        if number not in (version, version + 1):
+            raise ValueError(f"{self.folder} has batch {version}, but its checkpoint is at {number}")
+        if number > version:
             with temporary_tables():
                 self.store(batch, number)
         else:

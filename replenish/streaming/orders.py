@@ -9,7 +9,9 @@ from replenish.functions.calendar import day_offsets
 from replenish.operators.features import features_after
 from replenish.operators.orders import usable_lines
 from replenish.operators.panel import sku_categories
+from replenish.scaling import broadcast_if_small
 from replenish.schemas import SKU_DAY
+from replenish.sources.folders import materialize
 from replenish.sources.stored import KeyedTable
 from replenish.streaming.job import StreamJob
 from replenish.streaming.repeats import first_arrivals
@@ -18,25 +20,15 @@ from replenish.streaming.repeats import first_arrivals
 class _OrderStream(StreamJob):
     """Counts each order line once, however late it comes or how often it is resent.
 
-    By default every line id is remembered, so no order of arrival changes the result. A feed that
-    is in ``received_at`` order up to a known delay can pass that as ``max_disorder``, for example
-    '14 days': older ids are then forgotten, and lines received before them ignored.
+    Every line id is remembered, so no order of arrival changes the result.
     """
 
     inputs = ("order_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None):
-        super().__init__(spark, folder)
-        self.max_disorder = max_disorder
-
     def prepare(self, order_lines: DataFrame) -> DataFrame:
         late = F.to_date("received_at") > F.col("date")
         lines = usable_lines(order_lines).withColumn("is_late", late)
-        kept = ["line_id", *SKU_DAY, "units", "is_late"]
-        if self.max_disorder is None:
-            return first_arrivals(lines.select(kept), ["line_id"])
-        timed = lines.select(*kept, F.col("received_at").cast("timestamp"))
-        return first_arrivals(timed, ["line_id"], ("received_at", self.max_disorder)).select(kept)
+        return first_arrivals(lines.select("line_id", *SKU_DAY, "units", "is_late"), ["line_id"])
 
 
 class DailySalesStream(_OrderStream):
@@ -44,8 +36,8 @@ class DailySalesStream(_OrderStream):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None):
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "sku_id STRING, date DATE, units_sold BIGINT, n_lines BIGINT, n_late_lines BIGINT"
         self.table = KeyedTable(spark, f"{folder}/daily_sales", schema, SKU_DAY)
 
@@ -61,15 +53,8 @@ class DailySalesStream(_OrderStream):
 class DemandTrendStream(_OrderStream):
     """Units per category in every window of ``days`` calendar days that holds orders."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        catalog: DataFrame,
-        days: int = 7,
-        max_disorder: str | None = None,
-    ):
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, days: int = 7):
+        super().__init__(spark, folder)
         self.categories, self.days = sku_categories(catalog), days
         schema = "category STRING, window_end DATE, total_units BIGINT, avg_daily_units DOUBLE"
         self.table = KeyedTable(spark, f"{folder}/windows", schema, ["category", "window_end"])
@@ -97,14 +82,8 @@ class LatestFeaturesStream(_OrderStream):
     forward, so older ones are never needed again and a SKU's state does not grow.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        spec: FeatureSpec = DEFAULT_FEATURES,
-        max_disorder: str | None = None,
-    ):
-        super().__init__(spark, folder, max_disorder)
+    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_FEATURES):
+        super().__init__(spark, folder)
         self.spec = spec
         features = schemas.history_features(spec)
         schema = f"sku_id STRING, date DATE, {features}, recent MAP<DATE, BIGINT>"
@@ -112,12 +91,13 @@ class LatestFeaturesStream(_OrderStream):
 
     def store(self, batch: DataFrame, number: int) -> None:
         units_by_date = F.map_from_entries(F.collect_list(F.struct("date", "units_sold")))
-        days = batch.groupBy(SKU_DAY).agg(F.sum("units").alias("units_sold"))
+        days = materialize(batch.groupBy(SKU_DAY).agg(F.sum("units").alias("units_sold")), "days")
+        stored = self.table.read(keys=broadcast_if_small(days.select("sku_id").distinct()))
         dates = F.concat(F.map_keys("added"), F.coalesce(F.map_keys("recent"), F.array()))
         skus = (
             days.groupBy("sku_id")
             .agg(units_by_date.alias("added"))
-            .join(self.table.read().select("sku_id", "recent"), "sku_id", "left")
+            .join(stored.select("sku_id", "recent"), "sku_id", "left")
             .withColumns({"first": F.array_min(dates), "last": F.array_max(dates)})
         )
         n_days = F.least(F.datediff("last", "first") + 1, F.lit(self.spec.history))

@@ -6,13 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_arrivals(
-    stream: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None
-) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose ``key`` has not been seen before; rows with one key are taken to be copies.
 
-    Every key is remembered, unless ``watermark`` names a timestamp column and a delay: keys older
-    than that are forgotten, and rows older than that ignored.
+    Every key is remembered. A watermark would bound that state, but only by dropping late rows.
     """
 
     # Unlike its batch form, streaming deduplication combines nothing before the shuffle, so a
@@ -22,7 +19,4 @@ def first_arrivals(
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if watermark is None:
-        return thinned.dropDuplicates(list(key))
-    return thinned.withWatermark(*watermark).dropDuplicates([*key, watermark[0]])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))

@@ -23,6 +23,12 @@ class Feed(NamedTuple):
     arrival: str | None = None
     together: Sequence[str] = ()
 
+    def digest(self) -> tuple:
+        """A summary of the rows that does not depend on their order or their files."""
+        columns = [self.rows[name] for name in self.rows.columns]
+        row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+        return tuple(self.rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(19)"))).first())
+
     def delivery(self, deliveries: int) -> Column:
         if self.arrival:
             second = F.unix_seconds(F.col(self.arrival).cast("timestamp"))
@@ -38,7 +44,8 @@ def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
 
     Each lands in ``<job folder>/inbox/<table>`` while the job is stopped. The job then restarts
     from its checkpoint and catches up, just as it can go on doing on a schedule afterwards. A
-    replay that was cut short can be run again.
+    replay that was cut short can be run again, with the same rows: a folder that was fed others
+    is refused. New rows belong in the inbox.
     """
     routes = [_Route(job, feed, deliveries) for feed in feeds]
     for number in range(deliveries):
@@ -54,6 +61,8 @@ class _Route:
     def __init__(self, job: StreamJob, feed: Feed, deliveries: int):
         self.outbox = Folder(job.spark, f"{job.folder}/outbox/{feed.name}")
         self.inbox = Folder(job.spark, f"{job.folder}/inbox/{feed.name}").create()
+        record = Folder(job.spark, f"{job.folder}/feeds/{feed.name}")
+        record.claim(f"{feed.digest()} in {deliveries}", "input")
         if not self.outbox.is_finished():
             dealt = feed.rows.withColumn("delivery", feed.delivery(deliveries))
             marked(dealt).partitionBy("delivery").mode("overwrite").parquet(self.outbox.path)

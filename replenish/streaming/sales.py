@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from replenish import schemas
 from replenish.operators import corrections, seller_files
-from replenish.scaling import cached
+from replenish.scaling import broadcast_if_small, cached
 from replenish.schemas import SKU_DAY
 from replenish.sources.csv_files import number_lines, stream_text
 from replenish.sources.folders import materialize
-from replenish.sources.stored import AppendTable, KeyedTable
+from replenish.sources.stored import AppendTable, Days, KeyedTable
 from replenish.streaming.job import StreamJob
 from replenish.streaming.repeats import first_arrivals
 
@@ -64,16 +64,18 @@ class SalesUpdatesStream(StreamJob):
             "units_sold BIGINT, n_updates BIGINT"
         )
         self.rejected = AppendTable(spark, f"{folder}/rejected_updates", schemas.REJECTED_UPDATES)
-        self.table = KeyedTable(spark, f"{folder}/corrections", newest, SKU_DAY)
+        self.table = KeyedTable(spark, f"{folder}/corrections", newest, SKU_DAY, dated_by="date")
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return first_arrivals(updates, ["update_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The batch is read three times, and its stateful part should run only once.
+        # The batch is read several times, and its stateful part should run only once.
         updates = materialize(batch, "updates")
         self.rejected.append(corrections.unusable_updates(updates), number)
         new = corrections.usable_updates(updates).withColumn("n_updates", F.lit(1))
-        known = self.table.read().join(new.select(SKU_DAY).distinct(), SKU_DAY, "left_semi")
+        # The calendar bounds this list.
+        days = Days(only=new.agg(F.collect_set("date")).first()[0])
+        known = self.table.read(days, broadcast_if_small(new.select(SKU_DAY).distinct()))
         n_updates = F.sum("n_updates").alias("n_updates")
         self.table.merge(corrections.newest_per_day(known.unionByName(new), n_updates), number)

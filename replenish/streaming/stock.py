@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from replenish import schemas
 from replenish.config import DEFAULT_POLICY, InventoryPolicy
 from replenish.operators.inventory import sku_demand_stats, with_stock_levels
-from replenish.operators.stock import readings_since, reorder_alerts, stock_readings
-from replenish.scaling import salted_join
+from replenish.operators.stock import (
+    READING_FIELDS,
+    monthly_closings,
+    readings_since,
+    reorder_alerts,
+    stock_readings,
+)
+from replenish.scaling import broadcast_if_small, salted_join
 from replenish.schemas import SKU_DAY
 from replenish.sources.folders import materialize
-from replenish.sources.stored import COMPACT_EVERY, AppendTable, KeyedTable, row_changes
+from replenish.sources.stored import COMPACT_EVERY, AppendTable, Days, KeyedTable, row_changes
 from replenish.streaming.job import StreamJob
 from replenish.streaming.repeats import first_arrivals
 
@@ -40,6 +46,8 @@ class ReorderAlertsStream(StreamJob):
 
     A late count can land anywhere in a SKU's past and add or withdraw an alert there, so the
     readings are kept, and a SKU's alerts are worked out again from its earliest new count on.
+    A batch reads only the months from its earliest count on. What came before them is in
+    ``closings``, which holds one row per SKU with its last reading of each month.
     """
 
     inputs = ("stock_counts",)
@@ -50,21 +58,33 @@ class ReorderAlertsStream(StreamJob):
         reading = "count_id BIGINT, sku_id STRING, counted_at TIMESTAMP_NTZ, stock_position BIGINT"
         alert = f"{reading}, reorder_point_units DOUBLE"
         kept = f"{reading}, on_hand BIGINT"
-        self.readings = AppendTable(spark, f"{folder}/readings", kept, COMPACT_EVERY)
-        self.table = KeyedTable(spark, f"{folder}/alerts", alert, ["count_id"])
+        closings = f"sku_id STRING, closings ARRAY<STRUCT<{READING_FIELDS}>>"
+        key = ["sku_id", "counted_at", "count_id"]
+        self.readings = AppendTable(spark, f"{folder}/readings", kept, COMPACT_EVERY, "counted_at")
+        self.closings = KeyedTable(spark, f"{folder}/closings", closings, ["sku_id"])
+        self.table = KeyedTable(spark, f"{folder}/alerts", alert, key, dated_by="counted_at")
 
     def prepare(self, counts: DataFrame) -> DataFrame:
         return stock_readings(counts)
 
     def store(self, batch: DataFrame, number: int) -> None:
         # Copies of a count would all get the same salt below, so a batch keeps only one.
-        self.readings.append(batch.distinct(), number)
-        skus = batch.groupBy("sku_id").agg(F.min("counted_at").alias("since"))
+        new = materialize(batch.distinct(), "counts")
+        self.readings.append(new, number)
+        first_month = new.agg(F.trunc(F.min("counted_at").cast("date"), "month")).first()[0]
+        days = Days(since=first_month) if first_month else Days(only=[])
+        touched = broadcast_if_small(new.select("sku_id").distinct())
+        closings = self.closings.read(keys=touched).select("sku_id", F.inline("closings"))
+        self.closings.merge(monthly_closings(closings.unionByName(new)), number)
+
+        recent = self.readings.read(days).join(touched, "sku_id", "left_semi")
+        skus = new.groupBy("sku_id").agg(F.min("counted_at").alias("since"))
         readings, before = (
-            salted_join(stored.read(), skus, ["sku_id"], spread_by="count_id")
-            for stored in (self.readings, self.table)
+            salted_join(stored, skus, ["sku_id"], spread_by="count_id")
+            for stored in (recent.unionByName(closings), self.table.read(days, touched))
         )
-        after = reorder_alerts(readings_since(readings), self.points).drop("on_hand")
+        points = self.points.join(touched, "sku_id", "left_semi")
+        after = reorder_alerts(readings_since(readings), points).drop("on_hand")
         affected = F.col("counted_at") >= F.col("since")
         changes = row_changes(before.where(affected), after.where(affected), self.table.key)
         self.table.apply(changes, number)
