@@ -35,7 +35,8 @@ _GENERATORS = [
         ("ip", r"[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}"),
         ("ip", r"(?<!:)[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){1,7}"),
         ("card", r"[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5}"),
-        ("phone", r"\+?\(?[0-9]{1,5}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){1,5}(?<!\))|[0-9]{9,13}"),
+        ("phone", r"(?=[0-9 ()+./-]{8})\+?\(?[0-9]{1,5}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){1,5}(?<!\))"),
+        ("phone", r"[0-9]{9,13}"),
         ("iban", r"(?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"),
         ("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"),
         ("birth_date", r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"),
@@ -85,7 +86,12 @@ def proposed_spans(text: str, lines: list[tuple[int, int]]) -> Iterator[Span]:
     """Everything that loosely looks like personal data."""
     for line in lines:
         for kind, pattern in _GENERATORS:
-            yield from (Span(kind, *match.span(1)) for match in pattern.finditer(text, *line))
+            for match in pattern.finditer(text, *line):
+                start, end = match.span(1)
+                yield Span(kind, start, end)
+                # The last groups of a spaced number may belong to whatever follows it.
+                while kind in ("phone", "iban") and (end := text.rfind(" ", start + 8, end)) > 0:
+                    yield Span(kind, start, end)
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -140,6 +146,11 @@ def span_features(text: str, span: Span) -> list[int]:
         "dot" in value.lower(),
         bool(_NUMBER_BEFORE.search(before[-4:])),
         bool(_NUMBER_AFTER.match(after)),
+        before[-1:].isspace(),
+        after[:1].isspace(),
+        len(before[:-1].rpartition(" ")[2]),
+        len(after[1:].partition(" ")[0]),
+        len(value.rpartition(" ")[2]),
         not cues.isdisjoint(leading[-3:]),
         not cues.isdisjoint(_LETTERS.findall(after)[:2]),
         not _HARMLESS.isdisjoint(leading[-2:]),

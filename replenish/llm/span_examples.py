@@ -1,7 +1,7 @@
 """Annotated sentences to train the personal-data model where a team has none of its own.
 
-Every value is drawn at random from a format; none belongs to a person. Each sentence holds either
-personal data or a harmless look-alike, with or without a word that announces it.
+Every value is drawn at random from a format; none belongs to a person. Each sentence holds one or two
+values, personal data or harmless look-alikes, with or without a word that announces them.
 """
 
 import random
@@ -36,20 +36,24 @@ _HARMLESS_FORMATS = (
     "|<Y> <Y> <Y> <Y>|# ### ###|## ### ### ###|### ## ### # #### ##|#### #### #### #### #### ####"
     "|##.######|###-###|##/##|###.##|#####-####|AB## ####|XY##########|## ## ## ## ## ## ## ##"
 )
-_FILLER = "the a of and to in is was for on with at it see from now und der le la de el y".split()
+_FILLER = (
+    "the a of and to in is was for on with at it see from now please yesterday information "
+    "unfortunately und der vielleicht le la de toujours el y siempre"
+).split()
 
 
 def made_up_examples(n_examples: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Sentences with their spans of personal data."""
     draw = random.Random(seed)
     for _ in range(n_examples):
-        kind, value, cues = _subject(draw)
-        cue = draw.choice(cues.split()) + draw.choice([" ", ": ", " is ", " no. "]) if cues else ""
-        cue = cue.title() if draw.random() < 0.3 else cue
-        opening = "".join(f"{word} " for word in draw.choices(_FILLER, k=draw.randrange(5))) + cue
-        closing = draw.choice(["", ".", ",", "!"]) + " " + " ".join(draw.choices(_FILLER, k=3))
-        spans = [Span(kind, len(opening), len(opening) + len(value))] if kind else []
-        yield opening + value + closing, spans
+        text, spans = " ".join(draw.choices(_FILLER, k=draw.randrange(5))), []
+        for _ in range(draw.choice([1, 1, 2])):
+            kind, value, cues = _subject(draw)
+            cue = cues and draw.choice(cues.split()) + draw.choice([" ", ": ", " is ", " no. "])
+            text = f"{text} {cue.title() if draw.random() < 0.3 else cue}{value}".lstrip()
+            spans += [Span(kind, len(text) - len(value), len(text))] if kind else []
+        closing = " ".join([draw.choice(["", ".", ",", "!"]), *draw.choices(_FILLER, k=3)])
+        yield text + closing * (draw.random() < 0.9), spans
 
 
 def _subject(draw: random.Random) -> tuple[str | None, str, str]:
