@@ -18,7 +18,7 @@ import replenish
 # Task functions travel with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(replenish)
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 BatchFunction = Callable[[pa.Array], Sequence]
 
@@ -64,13 +64,13 @@ class PerWorker:
         return held["built"]
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts or id lists that hold one value and at most ``SLICE_BYTES`` more."""
+def slices(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts or id lists that hold one value and at most ``n_bytes`` more."""
     if pa.types.is_list(values.type):
         sizes = 4 * pc.list_value_length(values).to_numpy().astype(np.int64)
     else:
         sizes = pc.binary_length(values).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // n_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(values)]))
 
 

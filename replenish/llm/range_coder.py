@@ -2,15 +2,15 @@
 
 Each id is coded under a weighted sum of three predictions: how often every id has occurred in the
 block so far (order 0), the id that last followed the previous id (order 1), and the id that last
-followed the previous two (order 2). The weights follow each order's recent success. Everything
-starts afresh in each block, so a block decodes on its own and damage cannot spread. That also lets
-NumPy advance many blocks side by side, one lane each.
+followed the previous two (order 2). The weights follow each order's success. Everything starts
+afresh in each block, so a block decodes on its own and damage cannot spread. That also lets NumPy
+advance many blocks side by side, one lane each.
 
-A block is laid out as follows.
+A block is laid out as follows, with all numbers little-endian.
 
-    header     ids, alphabet bytes, CRC-32 of the ids as 32-bit words; little-endian uint32 each
+    header     ids, alphabet bytes, and the CRC-32 of the ids as uint32; 32 bits each
     alphabet   the block's distinct ids in order, as gaps; a byte of 255 adds to the next byte
-    code       the arithmetic code, in 24-bit little-endian words, most significant word first
+    code       the arithmetic code in 16-bit words, most significant word first
 """
 
 import struct
@@ -24,14 +24,14 @@ BLOCK_IDS = 4096
 MAX_ID = 2**24 - 1
 
 _HEADER, _HEADER_BYTES = "<III", 12
-# The coder holds two words. Floats keep such whole numbers exactly, and divide faster than integers.
-_WORD_BITS = 24
-_WORD = 1 << _WORD_BITS
+# The coder holds three words, and moves on by one when its range fits into two. Floats keep such
+# whole numbers exactly, and divide much faster than integers.
+_WORD, _NARROW, _FULL = 2.0**16, 2.0**32, 2.0**48
 _PAIR_SLOTS, _PAIR_MULTIPLIER = 1024, 633
-# Counts and weights are brought up to date after this many ids; guesses after every id.
+# Counts and weights are brought up to date after this many ids; the guesses after every id.
 _PHASES = (0, 64, 192, 512, 1024, 2048, BLOCK_IDS)
 # The encoder knows all ids beforehand, so it works out this many steps' ranges at once.
-_STRIDE = 32
+_STRIDE = 16
 
 
 class CorruptBlock(ValueError):
@@ -41,102 +41,102 @@ class CorruptBlock(ValueError):
 class _Mixture:
     """The predictions that encoder and decoder both make. A symbol is a place in the alphabet.
 
-    Methods take one value per lane, or a row of them per step. A guess's weight is in counts, and
-    depends on whether the two guesses agree.
+    Methods take one value per lane, or a row of them per step. The weights of the ``first`` and
+    ``second`` order's guesses are in counts, and depend on whether the two agree.
     """
 
-    def __init__(self, sizes: np.ndarray):
-        lanes, width = np.arange(len(sizes)), int(sizes.max())
-        self.base = lanes * width
-        self.counts = (np.arange(width) < sizes[:, None]).astype(np.uint16)
-        self.after_one = np.zeros(self.counts.size, np.uint16)
-        self.after_two = np.zeros(len(sizes) * _PAIR_SLOTS, np.uint16)
-        self._pair_base = lanes * _PAIR_SLOTS
-        # Hits of order 1 alone, of order 2 alone and of both; then misses, apart and agreed.
-        self._record = np.array([[1], [1], [1], [32], [8]]).repeat(len(sizes), axis=1)
-        self.learn(*np.zeros((3, 0, len(sizes)), np.uint16))
+    def __init__(self, alphabets: Sequence[np.ndarray]):
+        self.sizes, lanes = np.array([len(alphabet) for alphabet in alphabets]), len(alphabets)
+        self.base = np.cumsum(self.sizes) - self.sizes
+        # One record per symbol, since waiting for memory is most of the work.
+        self.counts, self.below, self.after_one = np.zeros((self.sizes.sum(), 3), np.uint16).T
+        self.counts += 1
+        self.after_two = np.zeros(lanes * _PAIR_SLOTS, np.uint16)
+        self._pair_base = np.arange(lanes) * _PAIR_SLOTS
+        # For the first guess alone, the second alone, and both together.
+        self._hits = np.ones((3, lanes), np.int64)
+        self._misses = self._hits * [[16], [16], [4]]
+        self.learn(*np.zeros((3, 0, lanes), np.uint16))
 
     def learn(self, symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-        """Count a phase's symbols, and weigh each guess by the odds that it has been right."""
-        for counts, seen in zip(self.counts, _transposed(symbols)):
-            counts += np.bincount(seen, minlength=len(counts)).astype(np.uint16)
-        self.below = np.cumsum(self.counts, axis=1, dtype=np.uint16) - self.counts
-        self._ranges = (self.counts.astype(np.uint32) << 16 | self.below).ravel()
-        self.n_counted = self.counts.sum(axis=1, dtype=np.uint16)
+        """Count a phase's symbols, and weigh each guess by its odds of a hit beyond chance."""
+        for at in range(0, len(symbols), _STRIDE):
+            np.add.at(self.counts, (symbols[at : at + _STRIDE] + self.base).ravel(), np.uint16(1))
+        below = np.cumsum(self.counts, dtype=np.uint16) - self.counts
+        self.below[:] = below - np.repeat(below[self.base], self.sizes)
+        self.n_counted = np.add.reduceat(self.counts, self.base, dtype=np.uint16)
 
         agreed, hit_one, hit_two = first == second, first == symbols, second == symbols
         flags = agreed, hit_one, hit_two, hit_one & hit_two
         agreed, one, two, both = (f.view(np.uint8).sum(axis=0, dtype=np.uint16) for f in flags)
         one, two = one - both, two - both
-        self._record += [one, two, both, len(symbols) - agreed - one - two, agreed - both]
-        odds = self._record[:3] * self.n_counted // self._record[[3, 3, 4]]
-        # The limit keeps every total within 16 bits.
-        self._weights = np.minimum(odds, (2**16 - 1 - self.n_counted) // 2).astype(np.uint16)
+        neither = len(symbols) - agreed - one - two
+        self._hits += [one, two, both]
+        self._misses += [neither, neither, agreed - both]
+        by_chance = (self._hits + self._misses) * np.maximum.reduceat(self.counts, self.base)
+        odds = (self._hits * self.n_counted - by_chance) // self._misses
+        # The upper limit keeps every total within 16 bits.
+        one, two, both = odds.clip(0, (2**16 - 1 - self.n_counted) // 2).astype(np.uint16)
+        self._weights = one, two - both, both
 
     def pair_slot(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         return self._pair_base + ((before * _PAIR_MULTIPLIER + last) & (_PAIR_SLOTS - 1))
 
     def weights(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         apart = (first != second).astype(np.uint16)
-        one, two, both = self._weights
-        return apart * one, both + apart * (two - both)
+        one, change, both = self._weights
+        return apart * one, both + apart * change
 
     def interval(self, symbol, place, first, second, one, two) -> tuple[np.ndarray, np.ndarray]:
         """Where the mixture's range for ``symbol`` starts, and how wide it is."""
-        counted = self._ranges.take(place)
-        start = counted.astype(np.uint16) + one * (first < symbol) + two * (second < symbol)
-        width = (counted >> 16).astype(np.uint16) + one * (first == symbol) + two * (second == symbol)
-        return start, width
+        start = self.below[place] + one * (first < symbol) + two * (second < symbol)
+        return start, self.counts[place] + one * (first == symbol) + two * (second == symbol)
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Code blocks of 1 to ``BLOCK_IDS`` ids. A block's bytes do not depend on the others."""
     lengths, lanes = np.array([len(block) for block in blocks]), len(blocks)
     alphabets, symbols = _as_symbols(blocks, lengths.max())
-    words = np.zeros((len(symbols) + 3, lanes), np.int32)
-    cursor, low, span = np.arange(lanes), np.zeros(lanes), np.full(lanes, float(_WORD**2))
-    last, last_low, endings = cursor.copy(), low.copy(), set(lengths.tolist())
-
-    written = words.ravel()
-    for step, (start, width, total) in enumerate(_intervals(symbols, alphabets), 1):
-        unit = np.floor(span / total)
-        low += unit * start
-        span = unit * width
-        settled = (span < _WORD).astype(float)
-        top, scale = np.floor(low / _WORD), settled * (_WORD - 1) + 1
-        written[cursor] = top.astype(np.int32)
-        cursor += (settled * lanes).astype(np.intp)
-        low = (low - top * settled * _WORD) * scale
-        span *= scale
-        if step in endings:
-            done = lengths == step
-            last[done], last_low[done] = cursor[done], low[done]
-
-    written[last], written[last + lanes] = np.divmod(last_low, _WORD)
-    sizes = last // lanes + 2
-    codes = (lane[:size] for lane, size in zip(_transposed(words[: sizes.max()]), sizes))
-    return list(map(_pack, blocks, alphabets, codes))
+    # Each step raises the range's lower end by some amount, which is added to the last word held.
+    sums = np.zeros((len(symbols) + 3, lanes), np.int64)
+    cursor, span = np.arange(2 * lanes, 3 * lanes), np.full(lanes, _FULL)
+
+    for steps, starts, widths, totals in _intervals(symbols, alphabets):
+        units, settled = totals.astype(float), np.empty(totals.shape, bool)
+        for unit, width, is_settled in zip(units, widths.astype(float), settled):
+            span = np.floor(span / unit, out=unit) * width
+            span += np.less(span, _NARROW, out=is_settled) * (_WORD - 1) * span
+        running = steps[:, None] < lengths
+        moves = (settled & running) * lanes
+        for rise, move in zip((units * (starts * running)).astype(np.int64), moves):
+            np.add.at(sums.ravel(), cursor, rise)
+            cursor += move
+
+    sizes = cursor // lanes + 1
+    for word in range(sizes.max() - 1, 0, -1):
+        sums[word - 1] += sums[word] >> 16
+    codes = _transposed(sums[: sizes.max()].astype("<u2"))
+    return list(map(_pack, blocks, alphabets, (code[:size] for code, size in zip(codes, sizes))))
 
 
 def _intervals(symbols: np.ndarray, alphabets: list[np.ndarray]) -> Iterator[tuple]:
-    """Step by step, each lane's start and width out of its total."""
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
+    """For a few steps at a time, each lane's start and width out of its total."""
+    model = _Mixture(alphabets)
     first, second = np.zeros((2, len(symbols) + 1, len(alphabets)), np.uint16)
-    previous, (place, slot) = first[:1], (model.base, model.pair_slot(first[0], first[0]))
+    previous, place, slot = first[:1], model.base, model.pair_slot(first[0], first[0])
     for begin, end in _phases(len(symbols)):
         for at in range(begin, end, _STRIDE):
             steps = slice(at, min(at + _STRIDE, end))
-            places = model.base + symbols[steps]
-            slots = model.pair_slot(np.vstack([previous, symbols[steps][:-1]]), symbols[steps])
-            previous = symbols[steps][-1:]
+            own = symbols[steps]
+            places, slots = model.base + own, model.pair_slot(np.vstack([previous, own[:-1]]), own)
+            previous = own[-1:]
             for step, contexts in enumerate(zip(places, slots), at):
                 model.after_one[place] = model.after_two[slot] = symbols[step]
                 place, slot = contexts
                 first[step + 1], second[step + 1] = model.after_one[place], model.after_two[slot]
-            guesses = first[steps], second[steps]
-            one, two = model.weights(*guesses)
-            start, width = model.interval(symbols[steps], places, *guesses, one, two)
-            yield from zip(*np.array([start, width, model.n_counted + one + two], float))
+            one, two = model.weights(first[steps], second[steps])
+            start, width = model.interval(own, places, first[steps], second[steps], one, two)
+            yield np.arange(at, steps.stop), start, width, model.n_counted + one + two
         if end < len(symbols):
             model.learn(symbols[begin:end], first[begin:end], second[begin:end])
 
@@ -144,48 +144,49 @@ def _intervals(symbols: np.ndarray, alphabets: list[np.ndarray]) -> Iterator[tup
 def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block, as little-endian uint32. Damage raises ``CorruptBlock``."""
     lengths, checksums, alphabets, codes = zip(*map(_unpack, coded))
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
+    model = _Mixture(alphabets)
     symbols, firsts, seconds = np.zeros((3, max(lengths), len(coded)), np.uint16)
-    words = np.concatenate(codes, dtype=float)
-    cursor = np.cumsum([0, *map(len, codes[:-1])]) + 2
-    code, span = words[cursor - 2] * _WORD + words[cursor - 1], np.full(len(coded), float(_WORD**2))
-    every_symbol = np.tile(np.arange(model.counts.shape[1], dtype=np.uint16), len(coded))
-    previous = np.zeros(len(coded), np.uint16)
+    words = np.concatenate(codes)
+    cursor = np.cumsum([0, *map(len, codes[:-1])]) + 3
+    code = (words[cursor - 3] * _WORD + words[cursor - 2]) * _WORD + words[cursor - 1]
+    span, previous = np.full(len(coded), _FULL), np.zeros(len(coded), np.uint16)
     place, slot = model.base, model.pair_slot(previous, previous)
+    every_symbol = model.below.copy()
 
     for begin, end in _phases(len(symbols)):
-        owners = np.repeat(every_symbol, model.counts.ravel())
+        owners = np.repeat(every_symbol, model.counts)
         first_owner = np.cumsum(model.n_counted, dtype=np.intp) - model.n_counted
         last_count = model.n_counted - 1
         for step in range(begin, end):
-            first, second = firsts[step], seconds[step] = model.after_one[place], model.after_two[slot]
+            first, second = model.after_one[place], model.after_two[slot]
             one, two = model.weights(first, second)
             unit = np.floor(span / (model.n_counted + one + two))
-            # Only a damaged block, or a lane that is past its end, can leave its range.
-            point = np.minimum(code / unit, 2**16 - 1).astype(np.uint16)
+            point = (code / unit).astype(np.int32).astype(np.uint16)
 
             # Take the guesses' weights out of the point; what is left points into the counts.
-            edge = model.below.take(model.base + first) + two * (second < first)
+            edge = model.below[model.base + first] + two * (second < first)
             point -= np.minimum(np.maximum(point, edge) - edge, one)
-            edge = model.below.take(model.base + second)
+            edge = model.below[model.base + second]
             point -= np.minimum(np.maximum(point, edge) - edge, two)
-            symbol = symbols[step] = owners.take(first_owner + np.minimum(point, last_count))
+            symbol = owners[first_owner + np.minimum(point, last_count)]
 
+            symbols[step], firsts[step], seconds[step] = symbol, first, second
             model.after_one[place] = model.after_two[slot] = symbol
             place, slot, previous = model.base + symbol, model.pair_slot(previous, symbol), symbol
             start, width = model.interval(symbol, place, first, second, one, two)
             span = unit * width
-            settled = (span < _WORD).astype(float)
+            # Only a damaged block, or a lane that is past its end, can leave its range.
+            code = np.minimum(code - unit * start, span)
+            settled = span < _NARROW
             scale = settled * (_WORD - 1) + 1
-            code = np.minimum(code - unit * start, span) * scale
+            code *= scale
             code += words.take(cursor, mode="clip") * settled
-            cursor += settled.astype(np.intp)
+            cursor += settled
             span *= scale
         if end < len(symbols):
             model.learn(symbols[begin:end], firsts[begin:end], seconds[begin:end])
 
-    by_lane = _transposed(symbols)
-    blocks = [a.take(lane[:n]) for a, lane, n in zip(alphabets, by_lane, lengths)]
+    blocks = [a.take(lane[:n]) for a, lane, n in zip(alphabets, _transposed(symbols), lengths)]
     if tuple(map(zlib.crc32, blocks)) != checksums:
         raise CorruptBlock("a block of token ids fails its checksum")
     return blocks
@@ -198,8 +199,8 @@ def _phases(steps: int) -> list[tuple[int, int]]:
 def _transposed(matrix: np.ndarray) -> np.ndarray:
     """A transposed copy, made in strips that fit the processor's cache."""
     result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for start in range(0, len(matrix), 32):
-        result[:, start : start + 32] = matrix[start : start + 32].T
+    for start in range(0, len(matrix), 64):
+        result[:, start : start + 64] = matrix[start : start + 64].T
     return result
 
 
@@ -208,35 +209,31 @@ def _as_symbols(blocks: Sequence[np.ndarray], steps: int) -> tuple[list[np.ndarr
     if steps > BLOCK_IDS or lowest < 0 or highest > MAX_ID:
         raise ValueError(f"a block holds at most {BLOCK_IDS} ids from 0 to {MAX_ID}")
     alphabets, symbols = [], np.zeros((len(blocks), steps), np.uint16)
-    places = np.zeros(int(highest) + 1, np.uint16)
+    places, numbers = np.zeros(int(highest) + 1, np.uint16), np.arange(steps, dtype=np.uint16)
     for lane, block in zip(symbols, blocks):
-        ids, present = block.astype(np.intp), np.zeros(len(places), bool)
-        present[ids] = True
-        alphabets.append(np.flatnonzero(present))
-        places[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        lane[: len(ids)] = places.take(ids)
+        ordered = np.sort(block)
+        alphabet = np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
+        places.put(alphabet, numbers)
+        lane[: len(block)] = places.take(block)
+        alphabets.append(alphabet)
     return alphabets, _transposed(symbols)
 
 
-def _pack(block: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:
-    while (carries := words[1:] >> _WORD_BITS).any():
-        words &= _WORD - 1
-        words[:-1] += carries
-    runs, rests = np.divmod(np.diff(alphabet, prepend=0), 255)
-    gaps = np.full(len(rests) + runs.sum(), 255, np.uint8)
-    gaps[np.cumsum(runs + 1) - 1] = rests
+def _pack(block: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:
+    steps = alphabet.copy()
+    steps[1:] -= alphabet[:-1]
+    ends = (steps // 255 + 1).cumsum()
+    gaps = np.full(ends[-1], 255, np.uint8)
+    gaps[ends - 1] = steps % 255
     header = struct.pack(_HEADER, len(block), len(gaps), zlib.crc32(block.astype("<u4")))
-    code = words.astype("<u4").view([("low", "V3"), ("high", "V1")])["low"]
     return header + gaps.tobytes() + code.tobytes()
 
 
 def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     length, n_gaps, checksum = struct.unpack_from(_HEADER, block.ljust(_HEADER_BYTES))
-    body = np.frombuffer(block, np.uint8)[_HEADER_BYTES :]
+    body = np.frombuffer(block, np.uint8)[_HEADER_BYTES:]
     gaps, code = body[:n_gaps], body[n_gaps:]
-    alphabet = np.cumsum(gaps, dtype="<u4")[gaps != 255]
-    if not 0 < len(alphabet) <= length <= BLOCK_IDS or len(code) < 6 or len(code) % 3:
+    alphabet = gaps.cumsum(dtype="<u4")[gaps != 255]
+    if not 0 < len(alphabet) <= length <= BLOCK_IDS or len(code) < 6 or len(code) % 2:
         raise CorruptBlock("a block of token ids is malformed")
-    words = np.zeros(len(code) // 3, [("low", "V3"), ("high", "V1")])
-    words["low"] = code.view("V3")
-    return length, checksum, alphabet, words.view("<i4")
+    return length, checksum, alphabet, code.view("<u2")

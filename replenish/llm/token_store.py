@@ -7,22 +7,19 @@ A store is a folder with two Parquet tables, so that Spark commits it safely on
     parts/      one row per writing task, with the tokens before it; written last, as the commit
 """
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from replenish.llm.batches import PerWorker, slices, whole_text
 from replenish.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
-from replenish.llm.vocabulary import TextEncoder, drops_white_space, id_lists, read_definition
+from replenish.llm.vocabulary import library_encoder, read_definition
 
 _SEGMENTS = pa.schema(
     {
@@ -45,8 +42,7 @@ _DOCUMENTS = pa.schema(
 )
 # Blocks coded side by side: enough to keep NumPy busy, in about 150 MB.
 _LANES = 2048
-# A control character that texts hardly hold. Where one does, its words are encoded one by one.
-_MARK, _WORDS_PER_CALL = "\x01", 64
+_SEGMENT_TEXT_BYTES = 8 * 2**20
 
 
 def write_token_store(
@@ -60,13 +56,13 @@ def write_token_store(
     ignored, and an empty table gives an empty store. An existing store is never overwritten.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_file)
-    encoder = PerWorker(spark, lambda: _library_encoder(definition))
+    encoder = PerWorker(spark, lambda: library_encoder(definition))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (
             (batch["doc_id"][part].to_pylist(), *_ended(encoder.get()(batch["text"][part]), end_id))
             for batch in batches
-            for part in slices(batch["text"])
+            for part in slices(batch["text"], _SEGMENT_TEXT_BYTES)
         )
         part, offset = TaskContext.get().partitionId(), 0
         for doc_ids, lengths, blocks in _in_lanes(runs, encode_blocks):
@@ -80,7 +76,8 @@ def write_token_store(
         whole_text().alias("text"),
         F.spark_partition_id().alias("origin"),
     ).withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
+    order = ["doc_id", "tie"]
+    ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(order)
     segments = ordered.select("doc_id", "text").mapInArrow(write_part, from_arrow_schema(_SEGMENTS))
     # Rows are large and already compressed, so the writer must weigh its buffers after each.
     layout = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
@@ -120,33 +117,6 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENTS)).parquet(f"{path}/segments")
 
 
-def _library_encoder(definition: str) -> TextEncoder:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        each = (tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
-        return id_lists(encoding.ids for (encoding,) in each)
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        """Many words to a call, each followed by a mark, at which their ids are then parted."""
-        marked = pc.binary_join_element_wise(words, _MARK, " ")
-        bounds = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
-        ids = encode(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")).values.to_numpy()
-        ends = np.flatnonzero(ids == mark[0])
-        if len(ends) == len(words):
-            offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-        return encode(words)
-
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
-    in_bulk = drops_white_space(tokenizer) and len(mark) == 1
-    return TextEncoder(tokenizer, encode_words if in_bulk else encode)
-
-
 def _ended(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The documents' lengths with the end id, and their joined ids cut into blocks."""
     bounds = ids.offsets.to_numpy().astype(np.int64)

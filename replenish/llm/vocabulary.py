@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # What a worker may spend on the words it has met and their ids.
 _REMEMBERED_BYTES = 48 * 2**20
+_PUNCTUATION = ".,;:!?"
+_WORDS_PER_CALL = 32
 
 
 def read_definition(tokenizer_file: str | None) -> str:
@@ -34,11 +37,12 @@ def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return lambda text: [piece for piece, _ in split(normalise(text))]
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that a word's ids are the same everywhere."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    spaced = piece_splitter(tokenizer)(" a  b\tc\nd\ve\f.\r. ")
-    return spaced == list("abcde..") and all(t.content.split() == [t.content] for t in added)
+def is_word_based(tokenizer: Tokenizer) -> bool:
+    """Whether it drops white space and parts letters from punctuation, as ``_words`` assumes."""
+    probe = " a  b\tc\nd\ve\f-\r- " + "".join(f"a{mark}" for mark in _PUNCTUATION)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    uncut = _words(pa.array(added, pa.string())).flatten().to_pylist() == added
+    return uncut and piece_splitter(tokenizer)(probe) == list("".join(probe.split()))
 
 
 class TextEncoder:
@@ -46,13 +50,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
-        self._by_word = drops_white_space(tokenizer)
+        self._by_word = is_word_based(tokenizer)
         self._words, self._ids = pa.array([], pa.string()), id_lists([])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return self._encode(texts)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = _words(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         per_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
@@ -75,9 +79,59 @@ class TextEncoder:
         return found
 
 
+def library_encoder(definition: str) -> TextEncoder:
+    """Encodes with the ``tokenizers`` library, without special tokens, truncation or padding."""
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def one_by_one(texts: pa.Array) -> pa.ListArray:
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return id_lists(encode([text])[0].ids for text in texts.to_numpy(zero_copy_only=False))
+
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or not is_word_based(tokenizer):
+        return TextEncoder(tokenizer, one_by_one)
+    word_ends = [i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]
+
+    def in_bulk(words: pa.Array) -> pa.ListArray:
+        """Calls are dear. Words of letters share them, as each one's ids end in one word end."""
+        is_plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words))
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        bounds = [*range(0, len(plain), _WORDS_PER_CALL), len(plain)]
+        ids = one_by_one(pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " ")).values
+        ends = np.flatnonzero(np.isin(ids, word_ends, kind="table")) + 1
+        if len(ends) != len(plain):
+            return one_by_one(words)
+        parted = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([parted, one_by_one(others)]).take(np.argsort(order, kind="stable"))
+
+    return TextEncoder(tokenizer, in_bulk)
+
+
 def id_lists(encoded: Iterable[Sequence[int]]) -> pa.ListArray:
     offsets, values = array("i", [0]), array("i")
     for ids in encoded:
         values.extend(ids)
         offsets.append(len(values))
     return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(values))
+
+
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """Each text, cut without copying before white space and before punctuation after a letter."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data = data.slice(bounds[0], bounds[-1] - bounds[0])
+    octets, bounds = np.frombuffer(data, np.uint8), bounds - bounds[0]
+    cut = np.zeros(len(octets) + 1, bool)
+    for mark in _PUNCTUATION.encode():
+        cut[:-1] |= octets == mark
+    cut[1:] &= (octets | 32) - ord("a") < 26
+    cut[:-1] |= (octets == ord(" ")) | (octets - ord("\t") < 5)
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
