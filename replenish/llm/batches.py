@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import replenish
+from replenish.llm.columns import whole_text
 
 # Task functions travel with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(replenish)
@@ -23,34 +24,6 @@ SLICE_BYTES = 4 * 2**20
 BatchFunction = Callable[[pa.Array], Sequence]
 
 
-def whole_text() -> Column:
-    """The column ``text`` as valid Unicode, with null as the empty text."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
-def row_key() -> Column:
-    """What tells documents apart even where ids are null or reused. Repeated rows share it."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
-
-
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that none of ``df``'s columns has."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
-def with_fields(df: DataFrame, record: Column) -> DataFrame:
-    """Evaluate the struct ``record`` once, and add each of its fields as a column."""
-    name = unused_name(df, "record")
-    packed = df.withColumn(name, record)
-    fields = packed.schema[name].dataType.names
-    return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 class PerWorker:
     """An object that each Python worker builds once and keeps for the tasks of a stage."""
 

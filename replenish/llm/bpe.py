@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from replenish.llm.batches import batch_column, whole_text, with_fields
+from replenish.llm.batches import batch_column
+from replenish.llm.columns import whole_text, with_fields
 from replenish.llm.vocabulary import TextEncoder, id_lists, piece_splitter, read_definition
 
 _REMEMBERED_FRAGMENTS, _REMEMBERED_LENGTH = 2**17, 40

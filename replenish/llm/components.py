@@ -8,9 +8,9 @@ from replenish.sources.folders import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links between nodes ``a`` and ``b``, each ``node`` with its component's smallest ``root``.
+    """From links between ``a`` and ``b``, each ``node`` with its component's smallest ``root``.
 
-    Roots themselves get no row. A chain takes a logarithmic number of rounds, and no round adds
+    Roots themselves get no row. A chain takes a logarithmic number of passes, and no pass adds
     edges. Each is written to the shared folder, so a lost executor repeats at most one.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
@@ -26,7 +26,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own lowest neighbour. Busy roots are salted."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
     return salted_join(edges, lowest, ["root"], "node", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root"), F.col("lowest").isNotNull().alias("moved")
+        "node",
+        F.coalesce("lowest", "root").alias("root"),
+        F.col("lowest").isNotNull().alias("moved"),
     )
 
 
@@ -34,7 +36,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's lowest edge, and hand its other lower neighbours over to that lowest one."""
     ranked = edges.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
     handed = F.col("root") != F.col("lowest")
-    ends = F.when(handed, F.col("root")).otherwise(F.col("node")), F.col("lowest")
-    return ranked.groupBy(ends[0].alias("node"), ends[1].alias("root")).agg(
-        F.max(F.col("moved") | handed).alias("moved")
-    )
+    node = F.when(handed, F.col("root")).otherwise(F.col("node"))
+    distinct = ranked.groupBy(node.alias("node"), F.col("lowest").alias("root"))
+    return distinct.agg(F.max(F.col("moved") | handed).alias("moved"))

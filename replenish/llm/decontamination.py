@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import batch_column, row_key, unused_name, whole_text, with_fields
+from replenish.llm.batches import batch_column
+from replenish.llm.columns import row_key, unused_name, whole_text, with_fields
 from replenish.llm.hamming_index import HammingIndex
 from replenish.llm.shingles import WordHasher, shingle_hashes
 from replenish.scaling import fits_broadcast, salted_join
@@ -64,7 +65,7 @@ class _Item(NamedTuple):
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, ``n_items``, ``best_item`` and its ``similarity``.
+    """Per document: ``doc_id``, ``contaminated``, ``n_items``, ``best_item``, ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Items
     with the same words are one item, under the smallest id, which also wins ties. Null and empty
@@ -231,7 +232,7 @@ class _WindowSearch:
         return shingles[kept], weights[kept], np.repeat(docs, [len(span) for span in spans])
 
     def _candidates(self, shingles, weights, stops) -> Iterator[tuple[int, int, int]]:
-        """Start, end and item of each window within the radius. Windows stop at their text's end."""
+        """Start, end and item of each window within the radius. A window ends with its text."""
         known = weights > 0
         n_known = np.concatenate([[0], np.cumsum(known)])
         weight_before = np.concatenate([[0], np.cumsum(weights)])

@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import whole_text
+from replenish.llm.columns import whole_text
 from replenish.llm.license_notices import NOTICES, PHRASES, Notice
 from replenish.sources.folders import materialize
 
@@ -168,7 +168,8 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 
         starts = F.filter(F.sequence(F.lit(0), F.size(words)), stands_at)
         starts = F.when(F.array_contains(words, phrase[-1]), starts).otherwise(F.array())
-        return F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), named))
 
     none = F.array().cast("array<struct<start: int, label: string>>")
     return F.concat(none, *(places(words_of(text), label) for text, label in phrases.items()))

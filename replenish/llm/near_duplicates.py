@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import row_key, text_column, unused_name
+from replenish.llm.batches import text_column
+from replenish.llm.columns import row_key, unused_name
 from replenish.llm.components import component_roots
 from replenish.scaling import salted_join
 from replenish.sources.folders import materialize
@@ -115,8 +116,9 @@ def _walk(cells: DataFrame, width: int, n_steps: int, directions: list[int]) ->
     count = _segment(F.col("cell"), at, width)
     moved = F.col("cell").bitwiseXOR(F.call_function("shiftleft", count.bitwiseXOR(count + by), at))
     for step in range(n_steps):
-        cells = cells.withColumn("move", F.explode(F.lit(moves)))
-        cells = cells.where((count + by).between(0, width)).select("fingerprint", moved.alias("cell"))
+        tried = cells.withColumn("move", F.explode(F.lit(moves)))
+        on_grid = tried.where((count + by).between(0, width))
+        cells = on_grid.select("fingerprint", moved.alias("cell"))
         cells = cells.distinct() if step else cells
     return cells
 
@@ -124,7 +126,7 @@ def _walk(cells: DataFrame, width: int, n_steps: int, directions: list[int]) ->
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    hashed = text_column(docs.sparkSession, lambda text: (simhash(text, shingle_words),), "bits long")
+    hashed = text_column(docs.sparkSession, lambda t: (simhash(t, shingle_words),), "bits long")
     prints = docs.select(row_key().alias("key"), hashed["bits"].alias("fingerprint"))
     return materialize(prints, "fingerprints")
 

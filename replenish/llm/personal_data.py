@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import batch_column, unused_name, whole_text
+from replenish.llm.batches import batch_column
+from replenish.llm.columns import unused_name, whole_text
 from replenish.llm.span_candidates import (
     KINDS,
     TRIGGER,
@@ -29,10 +30,8 @@ from replenish.llm.span_candidates import (
 from replenish.llm.span_examples import made_up_examples
 from replenish.llm.span_model import SpanModel, fit_span_model
 
-_FIELDS = (
-    "spans array<struct<kind: string, start: int, end: int, certain: boolean, probability: double>>,"
-    "changed string"
-)
+_SPAN = "struct<kind: string, start: int, end: int, certain: boolean, probability: double>"
+_FIELDS = f"spans array<{_SPAN}>, changed string"
 _SCORED_AT_ONCE = 4096
 
 

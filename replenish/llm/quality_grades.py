@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import row_key, text_column, whole_text, with_fields
+from replenish.llm.batches import text_column
+from replenish.llm.columns import row_key, whole_text, with_fields
 from replenish.sources.folders import materialize
 
 N_FEATURES = 2**20
 
+_FEATURE_FIELDS = "slots array<int>, values array<float>"
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # A word's shape keeps its punctuation and length, and only the class of its letters and digits.
 _SHAPES = bytes.maketrans(
@@ -71,14 +73,14 @@ def fit_grade_model(
     draw = [F.xxhash64("doc_id"), "doc_id", "grade"]
     chosen = F.broadcast(rated.orderBy(draw).limit(max_ratings))
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-    features = text_column(docs.sparkSession, text_features, "slots array<int>, values array<float>")
+    features = text_column(docs.sparkSession, text_features, _FEATURE_FIELDS)
     rows = texts.select("doc_id", "grade", row_key().alias("key"), features.alias("features"))
     rows = materialize(rows, "rated-features")
     # An id that stands for several texts must not lift the sample over its bound.
     sample = rows.drop("features").distinct().orderBy(*draw, "key").limit(max_ratings)
     rows = rows.join(F.broadcast(sample), ["key", "grade"], "left_semi")
-    rows = rows.dropDuplicates(["key", "grade"])
-    examples = rows.select(F.xxhash64("key", "grade").alias("draw"), "grade", "features.*").toArrow()
+    rows = rows.dropDuplicates(["key", "grade"]).withColumn("draw", F.xxhash64("key", "grade"))
+    examples = rows.select("draw", "grade", "features.*").toArrow()
     return _fit(examples, epochs, l1_penalty) if examples.num_rows else None
 
 
@@ -136,7 +138,7 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
-    """Maximise the likelihood with FTRL-Proximal (McMahan et al., 2013), which keeps weights sparse.
+    """Maximise the likelihood with sparse weights, by FTRL-Proximal (McMahan et al., 2013).
 
     The thresholds stay ordered because all but the first are learnt as logarithms of their gaps.
     """
@@ -192,7 +194,8 @@ def _relevance(slots: np.ndarray, levels: np.ndarray) -> np.ndarray:
     for own, level in zip(slots, levels):
         counts[level, own] += 1
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    return np.log(((counts / shares).max(axis=0) + _PRIOR_COUNT) / (counts.sum(axis=0) + _PRIOR_COUNT))
+    favoured, overall = (counts / shares).max(axis=0), counts.sum(axis=0)
+    return np.log((favoured + _PRIOR_COUNT) / (overall + _PRIOR_COUNT))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import text_column, unused_name
+from replenish.llm.batches import text_column
+from replenish.llm.columns import unused_name
 from replenish.sources.folders import materialize
 
 ACCEPT, ABSTAIN, REJECT = 1, 0, -1

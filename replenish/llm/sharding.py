@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import unused_name
+from replenish.llm.columns import unused_name
 from replenish.sources.folders import materialize
 
 _ROUNDS = 8

@@ -1,7 +1,7 @@
 """Annotated sentences to train the personal-data model where a team has none of its own.
 
-Every value is drawn at random from a format; none belongs to a person. Each sentence holds one or two
-values, personal data or harmless look-alikes, with or without a word that announces them.
+Every value is drawn at random from a format; none belongs to a person. Each sentence holds one or
+two values, personal data or harmless look-alikes, with or without a word that announces them.
 """
 
 import random

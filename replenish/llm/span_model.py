@@ -81,7 +81,7 @@ def _boost(rows: np.ndarray, labels: np.ndarray) -> SpanModel:
         for level in range(_DEPTH):
             shape = 2**level, n_features, n_values
             slots = (cells + n_features * n_values * leaf[:, None]).ravel()
-            sums = [np.bincount(slots, moment, np.prod(shape)).reshape(shape) for moment in per_cell]
+            sums = [np.bincount(slots, each, np.prod(shape)).reshape(shape) for each in per_cell]
             left = np.cumsum(sums, axis=3)
             right = left[..., -1:] - left
             gain = left[0] ** 2 / (left[1] + _L2) + right[0] ** 2 / (right[1] + _L2)

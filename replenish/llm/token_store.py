@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from replenish.llm.batches import PerWorker, slices, whole_text
+from replenish.llm.batches import PerWorker, slices
+from replenish.llm.columns import whole_text
 from replenish.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from replenish.llm.vocabulary import library_encoder, read_definition
 
