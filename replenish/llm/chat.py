@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replenish.scaling import broadcast_if_small
 from replenish.sources.folders import materialize
 
 TURNS_PER_PART = 1024
@@ -25,7 +26,7 @@ _HASHES = ["high", "low"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``start``, role, ``after_role``, text, ``end`` and ``after_turn``; ChatML by default."""
+    """A turn is ``start``, role, ``after_role``, text, ``end``, ``after_turn``; here ChatML."""
 
     start: str = "<|im_start|>"
     after_role: str = "\n"
@@ -37,7 +38,8 @@ class ChatTemplate:
         """``text`` with a blank inside each marker, so that it cannot open or close a turn."""
         for marker in (m for m in (self.start, self.end) if len(m) > 1):
             inside = f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})"
-            text = F.when(text.contains(marker), F.regexp_replace(text, inside, " ")).otherwise(text)
+            split = F.regexp_replace(text, inside, " ")
+            text = F.when(text.contains(marker), split).otherwise(text)
         return text
 
 
@@ -53,12 +55,14 @@ def format_conversations(
 
     Turns compare by role and text; their numbers only order them. Of equal conversations the
     smallest id stays. Repeated rows count once, and different turns with one number all stay, in
-    the order of a hash. A null turn number comes last, a null role is ``unknown`` and a null text
-    is empty. A row without ``conv_id`` belongs to no conversation and is left out. Other columns
-    are ignored, and an empty table gives no rows.
+    the order of a hash, in further parts if there are very many. A null turn number comes last, a
+    null role is ``unknown`` and a null text is empty. A row without ``conv_id`` belongs to no
+    conversation and is left out. Other columns are ignored, and an empty table gives no rows.
     """
     turns = _cleaned(turns, turns_per_part)
-    blocks = _maximal_blocks(turns)
+    hashed = materialize(turns.drop("role", "text").distinct(), "hashed-turns")
+    crowded = _crowded_blocks(hashed, turns_per_part)
+    turns, blocks = _split(turns, crowded), _maximal_blocks(_split(hashed, crowded))
     entry = F.struct("unnumbered", "turn", *_HASHES, "role", "text")
     gathered = turns.groupBy(_BLOCK).agg(F.sort_array(F.collect_set(entry)).alias("turns"))
 
@@ -94,9 +98,24 @@ def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _maximal_blocks(turns: DataFrame) -> DataFrame:
+def _crowded_blocks(hashed: DataFrame, turns_per_part: int) -> DataFrame:
+    """Blocks that tied or missing turn numbers overfill, and the hash bits they can spare."""
+    sizes = hashed.groupBy(_BLOCK).count().where(F.col("count") > 2 * turns_per_part)
+    spare_bits = 64 - F.ceil(F.log2(F.col("count") / turns_per_part)).cast("int")
+    crowded = materialize(sizes.select(*_BLOCK, spare_bits.alias("spare_bits")), "crowded-blocks")
+    return broadcast_if_small(crowded)
+
+
+def _split(turns: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Cut the ``crowded`` blocks by turn number and hash range, which keeps the turns' order."""
+    number = F.when(F.col("spare_bits").isNotNull(), F.col("turn")).alias("turn")
+    share = F.call_function("shiftright", F.col("high"), F.col("spare_bits")).alias("share")
+    marked = turns.join(crowded, _BLOCK, "left")
+    return marked.withColumn("block", F.struct("block", number, share)).drop("spare_bits")
+
+
+def _maximal_blocks(hashed: DataFrame) -> DataFrame:
     """The blocks, numbered as ``part``, of the conversations that no other one continues."""
-    hashed = turns.drop("role", "text").distinct()
     placed = _running(hashed, {"place": F.lit(1)}, F.sum, operator.add)
     terms = {name: F.xxhash64("place", name) for name in _HASHES}
     placed = materialize(placed.withColumns(terms), "placed-turns")
