@@ -41,7 +41,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     def counted(kind: str) -> Column:
-        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     certain = F.filter("spans", lambda span: span["certain"])
     return find_personal_data(_documents(spark, data_dir), fit_detector()).select(
@@ -53,7 +54,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, and whether it is probably good, as learnt from the labels."""
+    """Each document's expected grade, and whether it is probably good, learnt from the labels."""
     docs = _documents(spark, data_dir)
     model = fit_grade_model(docs, ratings_from_labels(read_table(spark, data_dir, "labels")))
     graded = grade_documents(docs, model, min_grade=GOOD)
@@ -115,7 +116,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     scanned = scan_licenses(_documents(spark, data_dir))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    return scanned.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+ALL = (
+    quality_votes,
+    quality_grades,
+    simhash_groups,
+    benchmark_contamination,
+    personal_data_spans,
+    license_labels,
+    chat_transcripts,
+    bpe_round_trip,
+    token_store_round_trip,
+    shuffled_shards,
+)
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
