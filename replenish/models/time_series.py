@@ -1,6 +1,6 @@
 """Classic time-series models, to be backtested beside the trees with ``ensembles.backtest``.
 
-By default they see the same calendar as the trees, so that a ranking compares models and not inputs.
+By default they see the same calendar as the trees, so that a ranking compares models, not inputs.
 ``use_promotions`` adds the promotion strength as a regressor.
 """
 

@@ -4,7 +4,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlsplit
 
@@ -32,6 +32,11 @@ class Folder:
         """Whether a write to this folder, or to its entry ``name``, ran to the end."""
         return self._system.exists(self._path_of(f"{self.path}/{name}/_SUCCESS"))
 
+    def read_text(self, name: str) -> str:
+        """The content of the small file ``name``."""
+        with closing(self._system.open(self._path_of(f"{self.path}/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the files at ``uris`` lies in the folder."""
         own = urlsplit(self._system.makeQualified(self._path_of(self.path)).toUri().toString())

@@ -63,11 +63,12 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        Folder(self.spark, self.folder).claim(query_id, "checkpoints")
+        # Spark logs what a batch covers and when it was planned, and repeats it only as logged.
+        planned = Folder(self.spark, f"{self.folder}/checkpoint/offsets").read_text(str(number))
+        Folder(self.spark, f"{self.folder}/batches/{number}").claim(planned, "checkpoints")
         version = self.table.version()
         if number not in (version, version + 1):
-            raise ValueError(f"{self.folder} has batch {version}, but its checkpoint is at {number}")
+            raise ValueError(f"{self.folder} has batch {version}; its checkpoint is at {number}")
         if number > version:
             with temporary_tables():
                 self.store(batch, number)

@@ -69,7 +69,12 @@ def test_model_fitting_keeps_its_own_many_tasks(spark, shop, configure, per_core
 
 @pytest.mark.parametrize(
     "name",
-    ["random_forest_forecast", "forest_feature_importance", "tune_boosting", "seasonal_arima_backtest"],
+    [
+        "forest_feature_importance",
+        "random_forest_forecast",
+        "seasonal_arima_backtest",
+        "tune_boosting",
+    ],
 )
 def test_no_shuffle_carries_features_to_the_models(spark, shop, name):
     plan = physical_plan(QUERIES[name](spark, shop))
