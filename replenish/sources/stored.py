@@ -114,6 +114,8 @@ class _Table:
         marked(in_order).parquet(path, partitionBy=_MONTH)
 
     def _scan(self, commits: Sequence[Commit], schema: StructType, days: Days | None) -> DataFrame:
+        if days is not None and self.dated_by is None:
+            raise ValueError(f"{self.folder.path} is not a dated table")
         paths = [path for commit in commits for path in self._paths(commit, days)]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

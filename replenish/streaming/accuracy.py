@@ -43,5 +43,5 @@ class ForecastAccuracyStream(StreamJob):
             changed = Days(only=batch.agg(F.collect_set("date")).first()[0])
         pairs = stack_models(self.pairs.read(changed), LOG_MODELS)
         after = evaluate_forecasts(pairs, self.table.key, count_as="n_skus")
-        before = self.table.read(changed)
+        before = self.table.read().where(changed.include("date"))
         self.table.apply(row_changes(before, after, self.table.key), number)
