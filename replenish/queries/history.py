@@ -8,7 +8,7 @@ from replenish.plans import loading, upkeep
 from replenish.plans.stages import publish_sales
 from replenish.queries.inputs import sales_series
 from replenish.sources import csv_files
-from replenish.sources.folders import materialize, temporary_tables, working_folder
+from replenish.sources.folders import working_folder, write_parquet
 from replenish.sources.tables import read_table
 
 _UNKNOWN = "(unknown)"
@@ -31,14 +31,14 @@ def rejected_sales_lines(
 def publish_daily_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the order log into the daily sales file: one row per SKU and day, without gaps."""
+    """Turn the order log into gapless daily sales per SKU, as CSV and as Parquet."""
     order_lines = read_table(spark, data_dir, "order_lines")
     catalog = read_table(spark, data_dir, "sku_catalog")
     out_dir = out_dir or working_folder(spark, "published")
-    with temporary_tables():
-        sales = materialize(orders.daily_sales_from_orders(order_lines, catalog), "order-days")
-        publish_sales(sales, out_dir)
-    return csv_files.read_sales_csv(spark, f"{out_dir}/daily_sales.csv", multiline=True)
+    days = orders.daily_sales_from_orders(order_lines, catalog)
+    sales = write_parquet(days, f"{out_dir}/daily_sales.parquet")
+    publish_sales(sales, out_dir)
+    return sales
 
 
 def order_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
