@@ -12,7 +12,6 @@ import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,10 @@ from replenish.llm.columns import whole_text
 from replenish.llm.license_notices import NOTICES, PHRASES, Notice
 from replenish.sources.folders import materialize
 
-# After A to Z are lowered, all of ASCII but small letters and digits separates words.
+# In lower-cased text, all of ASCII but small letters and digits separates words.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The only sign outside ASCII that lower-casing would turn into a plain ASCII letter.
+_KELVIN, _NO_LETTER = "\u212a", "\ufffd"
 _MIN_STRIDE = 32
 
 
@@ -48,7 +49,7 @@ def scan_licenses(
     vocabulary = {word for notice in notices for word in words_of(" ".join(notice[1:]))}
     least = min((_overlap_needed(len(words), min_containment) for words in templates), default=1)
 
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+    lowered = F.lower(F.replace(whole_text(), F.lit(_KELVIN), F.lit(_NO_LETTER)))
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     digested = split.select(
         F.monotonically_increasing_id().alias("row"),
@@ -90,7 +91,8 @@ def containment_join(
     by_rarity = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
     rank = {word: number for number, word in enumerate(by_rarity, 1)}
 
-    ranked = F.lit([sorted(map(rank.get, words)) for words in templates]).cast("array<array<int>>")
+    ordered = [sorted(words, key=rank.get) for words in templates]
+    ranked = F.lit([[rank[word] for word in own] for own in ordered]).cast("array<array<int>>")
     index = blocks.sparkSession.range(1, numPartitions=1)
     index = index.select(F.posexplode(ranked).alias("template", "_own"))
     index = index.withColumn("_needed", F.lit(needed).cast("array<int>")[F.col("template")])
@@ -98,7 +100,10 @@ def containment_join(
 
     order = F.lit(by_rarity).cast("array<string>")
     ranks = F.transform("words", lambda word: F.array_position(order, word).cast("int"))
-    probes = blocks.withColumn("_ranks", F.sort_array(F.array_remove(ranks, 0)))
+    # Most blocks hold no word of any template's prefix, and need not be put in order at all.
+    leading = sorted({word for own, n in zip(ordered, needed) for word in own[: len(own) - n + 1]})
+    probes = blocks.where(F.exists("words", lambda word: word.isin(leading)))
+    probes = probes.withColumn("_ranks", F.sort_array(F.array_remove(ranks, 0)))
     prefix = _prefix("_ranks", F.lit(min(needed, default=1)))
     probes = probes.select("*", F.posexplode_outer(prefix).alias("_at", "_rank"))
 
@@ -114,7 +119,7 @@ def containment_join(
 
 def words_of(text: str) -> list[str]:
     """The words of a template, split like those of a document."""
-    return re.findall(_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(_WORD, text.replace(_KELVIN, _NO_LETTER).lower())
 
 
 def _with_neighbours(words: Column, number: Column) -> Column:
