@@ -27,7 +27,7 @@ _HEADER, _HEADER_BYTES = "<III", 12
 # The coder holds three words, and moves on by one when its range fits into two. Floats keep such
 # whole numbers exactly, and divide much faster than integers.
 _WORD, _NARROW, _FULL = 2.0**16, 2.0**32, 2.0**48
-_PAIR_SLOTS, _PAIR_MULTIPLIER = 1024, 633
+_PAIR_SLOTS, _PAIR_MULTIPLIER = 512, 317
 # Counts and weights are brought up to date after this many ids; the guesses after every id.
 _PHASES = (0, 64, 192, 512, 1024, 2048, BLOCK_IDS)
 # The encoder knows all ids beforehand, so it works out this many steps' ranges at once.
@@ -96,7 +96,7 @@ class _Mixture:
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Code blocks of 1 to ``BLOCK_IDS`` ids. A block's bytes do not depend on the others."""
     lengths, lanes = np.array([len(block) for block in blocks]), len(blocks)
-    alphabets, symbols = _as_symbols(blocks, lengths.max())
+    alphabets, symbols = _as_symbols(blocks)
     # Each step raises the range's lower end by some amount, which is added to the last word held.
     sums = np.zeros((len(symbols) + 3, lanes), np.int64)
     cursor, span = np.arange(2 * lanes, 3 * lanes), np.full(lanes, _FULL)
@@ -144,12 +144,11 @@ def _intervals(symbols: np.ndarray, alphabets: list[np.ndarray]) -> Iterator[tup
 def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block, as little-endian uint32. Damage raises ``CorruptBlock``."""
     lengths, checksums, alphabets, codes = zip(*map(_unpack, coded))
-    model = _Mixture(alphabets)
-    symbols, firsts, seconds = np.zeros((3, max(lengths), len(coded)), np.uint16)
-    words = np.concatenate(codes)
-    cursor = np.cumsum([0, *map(len, codes[:-1])]) + 3
-    code = (words[cursor - 3] * _WORD + words[cursor - 2]) * _WORD + words[cursor - 1]
-    span, previous = np.full(len(coded), _FULL), np.zeros(len(coded), np.uint16)
+    model, lanes = _Mixture(alphabets), len(coded)
+    symbols, firsts, seconds = np.zeros((3, max(lengths), lanes), np.uint16)
+    words, cursor = _side_by_side(codes), np.arange(3 * lanes, 4 * lanes)
+    code = (words[0] * _WORD + words[1]) * _WORD + words[2]
+    span, previous = np.full(lanes, _FULL), np.zeros(lanes, np.uint16)
     place, slot = model.base, model.pair_slot(previous, previous)
     every_symbol = model.below.copy()
 
@@ -181,7 +180,7 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
             scale = settled * (_WORD - 1) + 1
             code *= scale
             code += words.take(cursor, mode="clip") * settled
-            cursor += settled
+            cursor += settled * lanes
             span *= scale
         if end < len(symbols):
             model.learn(symbols[begin:end], firsts[begin:end], seconds[begin:end])
@@ -204,19 +203,26 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return result
 
 
-def _as_symbols(blocks: Sequence[np.ndarray], steps: int) -> tuple[list[np.ndarray], np.ndarray]:
-    lowest, highest = min(b.min() for b in blocks), max(b.max() for b in blocks)
-    if steps > BLOCK_IDS or lowest < 0 or highest > MAX_ID:
-        raise ValueError(f"a block holds at most {BLOCK_IDS} ids from 0 to {MAX_ID}")
-    alphabets, symbols = [], np.zeros((len(blocks), steps), np.uint16)
-    places, numbers = np.zeros(int(highest) + 1, np.uint16), np.arange(steps, dtype=np.uint16)
-    for lane, block in zip(symbols, blocks):
+def _side_by_side(lanes: Sequence[np.ndarray]) -> np.ndarray:
+    """One column per lane, padded with zeros, so that a step reads neighbouring memory."""
+    padded = np.zeros((len(lanes), max(map(len, lanes))), np.uint16)
+    for row, lane in zip(padded, lanes):
+        row[: len(lane)] = lane
+    return _transposed(padded)
+
+
+def _as_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    alphabets, symbols = [], []
+    places, numbers = np.empty(MAX_ID + 1, np.uint16), np.arange(BLOCK_IDS, dtype=np.uint16)
+    for block in blocks:
         ordered = np.sort(block)
+        if len(block) > BLOCK_IDS or ordered[0] < 0 or ordered[-1] > MAX_ID:
+            raise ValueError(f"a block holds at most {BLOCK_IDS} ids from 0 to {MAX_ID}")
         alphabet = np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
         places.put(alphabet, numbers)
-        lane[: len(block)] = places.take(block)
         alphabets.append(alphabet)
-    return alphabets, _transposed(symbols)
+        symbols.append(places.take(block))
+    return alphabets, _side_by_side(symbols)
 
 
 def _pack(block: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:

@@ -1,6 +1,7 @@
 """Tokenizer files, and encoding each distinct word of a corpus only once."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -9,13 +10,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # What a worker may spend on the words it has met and their ids.
 _REMEMBERED_BYTES = 48 * 2**20
-_PUNCTUATION = ".,;:!?"
+_PUNCTUATION = '!"#$%&()*+,-./:;=?'
+# In UTF-8: the bit that small letters have, and how Latin-1 letters and combining marks begin.
+_SMALL, _LATIN_1_BYTE, _FIRST_COMBINING_BYTE = 0x20, 0xC3, 0xCC
+# The small letters of Latin-1.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _WORDS_PER_CALL = 32
 
 
@@ -38,11 +43,14 @@ def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
 
 
 def is_word_based(tokenizer: Tokenizer) -> bool:
-    """Whether it drops white space and parts letters from punctuation, as ``_words`` assumes."""
-    probe = " a  b\tc\nd\ve\f-\r- " + "".join(f"a{mark}" for mark in _PUNCTUATION)
+    """Whether it lowers case, drops white space and parts letters from punctuation.
+
+    ``_words`` relies on all three, and on added tokens that it neither cuts nor alters.
+    """
+    probe = " A  b\tc\nd\ve\f-\r- " + "".join(f"a{mark}" for mark in _PUNCTUATION)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    uncut = _words(pa.array(added, pa.string())).flatten().to_pylist() == added
-    return uncut and piece_splitter(tokenizer)(probe) == list("".join(probe.split()))
+    unharmed = all(re.fullmatch(rf"[^\w\s][^\s{re.escape(_PUNCTUATION)}]*", t) for t in added)
+    return unharmed and piece_splitter(tokenizer)(probe) == list("".join(probe.lower().split()))
 
 
 class TextEncoder:
@@ -86,25 +94,24 @@ def library_encoder(definition: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def one_by_one(texts: pa.Array) -> pa.ListArray:
-        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        return id_lists(encode([text])[0].ids for text in texts.to_numpy(zero_copy_only=False))
-
+    one_by_one = partial(_encode_each, tokenizer)
+    # Plain words need no normalising and no splitting, so the same model takes them without.
+    bare = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+    alike = piece_splitter(bare)(_PLAIN_LETTERS) == piece_splitter(tokenizer)(_PLAIN_LETTERS)
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not suffix or not is_word_based(tokenizer):
+    if not (suffix and alike and is_word_based(tokenizer)):
         return TextEncoder(tokenizer, one_by_one)
     word_ends = [i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]
 
     def in_bulk(words: pa.Array) -> pa.ListArray:
-        """Calls are dear. Words of letters share them, as each one's ids end in one word end."""
-        is_plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words))
+        """Calls are dear. Plain words share them, as each one's ids end in exactly one word end."""
+        is_plain = pc.match_substring_regex(words, f"^ [{_PLAIN_LETTERS}]+$")
         plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
         bounds = [*range(0, len(plain), _WORDS_PER_CALL), len(plain)]
-        ids = one_by_one(pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " ")).values
+        ids = _encode_each(bare, pc.binary_join(pa.ListArray.from_arrays(bounds, plain), "")).values
         ends = np.flatnonzero(np.isin(ids, word_ends, kind="table")) + 1
-        if len(ends) != len(plain):
-            return one_by_one(words)
         parted = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
         order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
         return pa.concat_arrays([parted, one_by_one(others)]).take(np.argsort(order, kind="stable"))
@@ -120,18 +127,32 @@ def id_lists(encoded: Iterable[Sequence[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(values))
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return id_lists(encode([text])[0].ids for text in texts.to_numpy(zero_copy_only=False))
+
+
 def _words(texts: pa.StringArray) -> pa.ListArray:
-    """Each text, cut without copying before white space and before punctuation after a letter."""
+    """Each text, cut before white space and before punctuation that follows a letter.
+
+    To leave fewer distinct words, white space becomes a blank, and a capital after it a small
+    letter unless a combining mark may follow.
+    """
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = data.slice(bounds[0], bounds[-1] - bounds[0])
-    octets, bounds = np.frombuffer(data, np.uint8), bounds - bounds[0]
-    cut = np.zeros(len(octets) + 1, bool)
-    for mark in _PUNCTUATION.encode():
-        cut[:-1] |= octets == mark
-    cut[1:] &= (octets | 32) - ord("a") < 26
-    cut[:-1] |= (octets == ord(" ")) | (octets - ord("\t") < 5)
-    cut[bounds] = True
+    octets = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].copy()
+    bounds = bounds - bounds[0]
+    octets[np.flatnonzero(octets - ord("\t") < 5)] = ord(" ")
+    blank = octets == ord(" ")
+    initial = blank[:-2] & (octets[1:-1] - ord("A") < 26) & (octets[2:] < _FIRST_COMBINING_BYTE)
+    octets[np.flatnonzero(initial) + 1] |= _SMALL
+
+    marks = np.flatnonzero(octets[2:] - ord("!") <= ord("?") - ord("!")) + 2
+    marks = marks[np.isin(octets[marks], list(_PUNCTUATION.encode()))]
+    last = octets[marks - 1] | _SMALL
+    accented = (octets[marks - 2] == _LATIN_1_BYTE) & (last != "÷".encode()[1])
+    cut = np.append(blank, True)
+    cut[marks[accented | (last - ord("a") < 26)]] = cut[bounds] = True
     cuts = np.flatnonzero(cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(octets))
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
