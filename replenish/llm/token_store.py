@@ -93,7 +93,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included. Every block's
-    checksum is verified, and damage fails the job. Nothing is shuffled.
+    checksum is verified, and damage or a missing file fails the job. No ids are shuffled.
     """
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,9 +107,13 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             columns = [[part] * len(lengths), offset + bounds[:-1], doc_ids, lengths, packed]
             yield pa.record_batch(columns, _DOCUMENTS)
 
-    documents = _segments(spark, path).mapInArrow(read_segments, from_arrow_schema(_DOCUMENTS))
+    segments = _segments(spark, path)
+    parts = spark.read.schema("part int, n_tokens long, start long").parquet(f"{path}/parts")
+    if segments.agg(F.sum("n_tokens")).first() != parts.agg(F.sum("n_tokens")).first():
+        raise ValueError(f"{path} is unfinished, or has lost files")
+    documents = segments.mapInArrow(read_segments, from_arrow_schema(_DOCUMENTS))
     # One short row per writing task.
-    parts = F.broadcast(spark.read.schema("part int, start long").parquet(f"{path}/parts"))
+    parts = F.broadcast(parts.drop("n_tokens"))
     start = F.col("start") + F.col("offset")
     return documents.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "ids")
 

@@ -105,6 +105,8 @@ def test_a_damaged_store_fails_and_a_store_is_never_overwritten(spark, folder, t
     copy = tmp_path / "copy"
     (copy / "segments").mkdir(parents=True)
     (copy / "parts").symlink_to(Path(folder, "parts"))
+    with pytest.raises(ValueError, match="lost files"):
+        read_token_store(spark, str(copy))
     pq.write_table(pa.Table.from_pylist([row], segments.schema), copy / "segments" / "0.parquet")
     with pytest.raises(PythonException, match="checksum"):
         read_token_store(spark, str(copy)).collect()
