@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from replenish.llm import queries
-from replenish.sources.folders import temporary_tables, write_parquet
+from replenish.sources.folders import temporary_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("name", choices=by_name, metavar="NAME", help="one of the queries below")
     parser.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="write the result to OUT/NAME")
+    parser.add_argument("--out", required=True, help="write the result to a new folder OUT/NAME")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(args.name).config("spark.ui.enabled", "false")
@@ -26,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     query, folder = by_name[args.name], f"{args.out}/{args.name}"
     options = {"out_dir": folder} if query is queries.token_store_round_trip else {}
     with temporary_tables():
-        write_parquet(query(spark, args.tables, **options), f"{folder}/result.parquet").show()
+        query(spark, args.tables, **options).write.parquet(f"{folder}/result.parquet")
+    spark.read.parquet(f"{folder}/result.parquet").show()
 
 
 if __name__ == "__main__":

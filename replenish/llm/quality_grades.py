@@ -190,11 +190,14 @@ def _relevance(slots: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
     Scaling by it keeps the thousands of neutral words in a long text from drowning a telling one.
     """
-    counts = np.zeros((levels.max() + 1, N_FEATURES), np.int32)
-    for own, level in zip(slots, levels):
-        counts[level, own] += 1
-    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    favoured, overall = (counts / shares).max(axis=0), counts.sum(axis=0)
+    n_uses = sum(map(len, slots))
+    favoured, overall = np.zeros((2, N_FEATURES))
+    for level in np.unique(levels):
+        counts = np.zeros(N_FEATURES)
+        for own in slots[levels == level]:
+            counts[own] += 1
+        favoured = np.maximum(favoured, counts * n_uses / counts.sum())
+        overall += counts
     return np.log((favoured + _PRIOR_COUNT) / (overall + _PRIOR_COUNT))
 
 
