@@ -36,7 +36,7 @@ def publish_daily_sales(
     catalog = read_table(spark, data_dir, "sku_catalog")
     out_dir = out_dir or working_folder(spark, "published")
     days = orders.daily_sales_from_orders(order_lines, catalog)
-    sales = write_parquet(days, f"{out_dir}/daily_sales.parquet")
+    sales = write_parquet(days, f"{out_dir}/published_sales.parquet")
     publish_sales(sales, out_dir)
     return sales
 
