@@ -11,9 +11,9 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """What tells documents apart even where ids are null or reused. Repeated rows share it."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    # With nullable fields, like a stored key. Otherwise a join casts it and must shuffle again.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

@@ -9,7 +9,7 @@ import xxhash
 
 from replenish.llm.components import component_roots
 from replenish.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.helpers import in_order, rows_of, table
+from tests.helpers import in_order, physical_plan, rows_of, table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -84,10 +84,12 @@ def test_groups_match_brute_force(spark, corpus):
     assert any(chained)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, corpus, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = with_clashing_columns(documents(spark, corpus), "key", "rank", "root")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in physical_plan(kept).partition("Window")[0]
     # The reused id names two groups, since its two texts have nothing in common.
     names = [*{name for _, _, name in plain_groups(corpus)}, 51]
     assert rows_of(kept, "doc_id", "key") == in_order((name, "mine") for name in names)
