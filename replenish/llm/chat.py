@@ -108,10 +108,11 @@ def _crowded_blocks(hashed: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _split(turns: DataFrame, crowded: DataFrame) -> DataFrame:
     """Cut the ``crowded`` blocks by turn number and hash range, which keeps the turns' order."""
-    number = F.when(F.col("spare_bits").isNotNull(), F.col("turn")).alias("turn")
-    share = F.call_function("shiftright", F.col("high"), F.col("spare_bits")).alias("share")
-    marked = turns.join(crowded, _BLOCK, "left")
-    return marked.withColumn("block", F.struct("block", number, share)).drop("spare_bits")
+    number = F.when(F.col("spare_bits").isNotNull(), F.col("turn"))
+    share = F.call_function("shiftright", F.col("high"), F.col("spare_bits"))
+    # With nullable fields, like a stored key. Otherwise a join casts it and must shuffle again.
+    block = F.struct("block", number, share).cast("struct<block: long, turn: long, share: long>")
+    return turns.join(crowded, _BLOCK, "left").withColumn("block", block).drop("spare_bits")
 
 
 def _maximal_blocks(hashed: DataFrame) -> DataFrame:
