@@ -5,10 +5,11 @@ One set of weights gives each document a score, and ordered thresholds turn it i
 the probabilities cannot cross, and every rating informs every weight.
 """
 
+import operator
 import zlib
 from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ _SHAPES = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * 154,
 )
-_WORD_SEED, _SHAPE_SEED, _VARIETY_SEED = 0, 1, 2
-_WORD_VALUE, _STEM_BYTES = 0.2, 6
+_WORD_SEED, _SHAPE_SEED, _TRAIT_SEED = 0, 1, 2
+_WORD_VALUE, _TRAIT_VALUE, _STEM_BYTES = 0.2, 0.5, (4, 6)
 _BATCH_ROWS, _STEP, _THRESHOLD_STEP, _SMOOTHING, _PRIOR_COUNT = 32, 6.0, 1.5, 1.0, 10
 
 
@@ -59,7 +60,7 @@ def fit_grade_model(
     docs: DataFrame,
     ratings: DataFrame,
     max_ratings: int = 20_000,
-    epochs: int = 8,
+    epochs: int = 24,
     l1_penalty: float = 2.0,
 ) -> GradeModel | None:
     """Learn from ``ratings`` (``doc_id``, integer ``grade``); None if no document is rated.
@@ -117,24 +118,42 @@ def grade_documents(
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed slots and values: which words and stems occur, their variety, and the mix of shapes.
+    """Hashed slots and values: which words and stems occur, the mix of shapes, and traits of form.
 
     A word counts the same however long the text is, so that length cannot hide a slur.
     """
     data = text.encode()
-    words = dict.fromkeys(data.translate(None, _PUNCTUATION).lower().split())
-    shapes = Counter(data.translate(_SHAPES).split())
-    n_words = max(shapes.total(), 1)
-    variety = b"%d" % int(len(words) ** 2 / n_words).bit_length()
-    words |= dict.fromkeys([word[:_STEM_BYTES] for word in words])
+    words, outline = data.translate(None, _PUNCTUATION).lower().split(), data.translate(_SHAPES)
+    terms, shapes, traits = dict.fromkeys(words), Counter(outline.split()), _traits(words, outline)
+    terms |= dict.fromkeys([word[:size] for size in _STEM_BYTES for word in terms])
     hashes = [
-        *map(zlib.crc32, words, repeat(_WORD_SEED)),
+        *map(zlib.crc32, terms, repeat(_WORD_SEED)),
         *map(zlib.crc32, shapes, repeat(_SHAPE_SEED)),
-        zlib.crc32(variety, _VARIETY_SEED),
+        *map(zlib.crc32, traits, repeat(_TRAIT_SEED)),
     ]
-    mix = np.sqrt(np.fromiter(shapes.values(), float) / n_words)
-    values = np.concatenate([np.full(len(words), _WORD_VALUE), mix, [1.0]], dtype=np.float32)
-    return (np.array(hashes) & (N_FEATURES - 1)).astype(np.int32), values
+    mix = np.sqrt(np.fromiter(shapes.values(), float) / max(shapes.total(), 1))
+    values = np.full(len(terms), _WORD_VALUE), mix, np.full(len(traits), _TRAIT_VALUE)
+    slots = np.array(hashes) & (N_FEATURES - 1)
+    return slots.astype(np.int32), np.concatenate(values, dtype=np.float32)
+
+
+def _traits(words: list[bytes], outline: bytes) -> list[bytes]:
+    """The variety of the words, and a token for each tenth that a share of the text reaches.
+
+    Steps let linear weights ignore a little repetition or punctuation, and punish much of it.
+    """
+    n_words, n_bytes, n_distinct = max(len(words), 1), max(len(outline), 1), len(set(words))
+    pairs = list(pairwise(words))
+    shares = {
+        b"stutters": sum(starmap(operator.eq, pairs)) / n_words,
+        b"repeated words": (len(words) - n_distinct) / n_words,
+        b"repeated pairs": (len(pairs) - len(set(pairs))) / n_words,
+        b"punctuation": (len(outline) - len(outline.translate(None, _PUNCTUATION))) / n_bytes,
+        b"capitals": outline.count(b"A") / n_bytes,
+        b"digits": outline.count(b"0") / n_bytes,
+    }
+    steps = [b"%b %d" % (name, n) for name, share in shares.items() for n in range(int(10 * share))]
+    return [b"variety %d" % (n_distinct**2 // n_words).bit_length(), *steps]
 
 
 def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
@@ -147,31 +166,34 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
     start = np.log(below / (1 - below))
     gaps = np.concatenate([start[:1], np.log(np.diff(start))])
     gap_squares = np.zeros_like(gaps)
-    pull, squares = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
+    pull, norms = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
 
     def thresholds() -> np.ndarray:
         return np.cumsum([*gaps[:1], *np.exp(gaps[1:])])
 
-    def weights(slots) -> np.ndarray:
-        excess = np.sign(pull[slots]) * np.maximum(np.abs(pull[slots]) - l1_penalty, 0)
-        return -excess * _STEP / (_SMOOTHING + np.sqrt(squares[slots]))
+    def weights(pull: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        return (pull.clip(-l1_penalty, l1_penalty) - pull) * _STEP / (_SMOOTHING + norms)
 
     order = np.argsort(examples["draw"].to_numpy())
     all_slots, all_values = examples["slots"].to_numpy(), examples["values"].to_numpy()
     relevance = _relevance(all_slots, levels)
-    for rows in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS)) * epochs:
+    batches = []
+    for rows in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS)):
         slots, place = np.unique(np.concatenate(all_slots[rows]), return_inverse=True)
-        values, level = np.concatenate(all_values[rows]) * relevance[slots][place], levels[rows]
-        row = np.repeat(np.arange(len(rows)), [len(own) for own in all_slots[rows]])
-        current = weights(slots)
-        scores = np.bincount(row, current[place] * values)
+        batches.append((rows, slots, place.astype(np.min_scalar_type(len(slots)))))
+
+    for rows, slots, place in batches * epochs:
+        values, level = np.concatenate(all_values[rows]), levels[rows]
+        sizes, scale = np.fromiter(map(len, all_values[rows]), int), relevance.take(slots)
+        own_pull, own_norms = pull.take(slots), norms.take(slots)
+        current = weights(own_pull, own_norms)
+        scores = np.add.reduceat((current * scale).take(place) * values, np.cumsum(sizes) - sizes)
 
         bounds = np.array([-np.inf, *thresholds(), np.inf])
         under, over = _sigmoid(bounds[level] - scores), _sigmoid(scores - bounds[level + 1])
-        slope = np.bincount(place, (over - under)[row] * values)
-        grown = squares[slots] + slope**2
-        pull[slots] += slope - (np.sqrt(grown) - np.sqrt(squares[slots])) / _STEP * current
-        squares[slots] = grown
+        slope = np.bincount(place, np.repeat(over - under, sizes) * values) * scale
+        norms[slots] = grown = np.sqrt(own_norms**2 + slope**2)
+        pull[slots] = own_pull + slope - (grown - own_norms) / _STEP * current
 
         squeeze = 1 / np.expm1(np.minimum(np.diff(bounds), 50)[level])
         by_bound = np.bincount(level, under + squeeze, len(bounds))
@@ -181,7 +203,7 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
         gap_squares += by_gap**2
         gaps -= _THRESHOLD_STEP * by_gap / (_SMOOTHING + np.sqrt(gap_squares))
 
-    learnt = (weights(slice(None)) * relevance).astype(np.float32)
+    learnt = (weights(pull, norms) * relevance).astype(np.float32)
     return GradeModel(tuple(grades.tolist()), tuple(thresholds().tolist()), learnt)
 
 

@@ -18,7 +18,7 @@ from replenish.sources.tables import read_table
 
 N_SHARDS = 24
 END_OF_DOCUMENT = 1
-JUNK, TOXIC, GOOD = range(3)
+TOXIC, JUNK, GOOD = range(3)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +134,9 @@ ALL = (
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Grade junk below toxic prose, and that below good prose. Null where the flags do not tell."""
-    well_written = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, GOOD)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_written)
+    """Grade harmful text below useless text, and that below good. Null if the flags do not tell."""
+    toxic, well_written = F.col("toxic") == 1, F.col("quality") == 1
+    grade = F.when(toxic, TOXIC).when(~well_written, JUNK).when(well_written & ~toxic, GOOD)
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from replenish.llm.quality_grades import fit_grade_model, grade_documents
-from replenish.llm.queries import GOOD, ratings_from_labels
+from replenish.llm.queries import GOOD, JUNK, TOXIC, ratings_from_labels
 from replenish.sources.tables import read_table
 from tests.helpers import rows_of, table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -49,8 +49,15 @@ def test_held_out_labels_of_the_sample_corpus(spark, larger_shop):
     fitted = fit_grade_model(docs, ratings.where("doc_id % 5 > 0"))
     held_out = docs.join(ratings.where("doc_id % 5 = 0"), "doc_id")
     graded = grade_documents(held_out, fitted, GOOD).select("grade", "kept").toPandas()
-    junk, toxic, good = graded.groupby("grade").kept.mean()
-    assert junk < 0.02 and toxic < 0.25 and good > 0.97
+    toxic, junk, good = graded.groupby("grade").kept.mean()
+    assert toxic < 0.03 and junk < 0.02 and good > 0.99
+
+
+def test_toxic_text_gets_the_lowest_grade_however_it_is_written(spark):
+    flags = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0)]
+    rows = [(doc_id, *pair) for doc_id, pair in enumerate(flags)]
+    ratings = ratings_from_labels(table(spark, rows, "doc_id BIGINT, quality INT, toxic INT"))
+    assert rows_of(ratings) == list(enumerate([TOXIC, TOXIC, TOXIC, JUNK, JUNK, GOOD, None, None]))
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_layout_or_repeats(rated):

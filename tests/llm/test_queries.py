@@ -90,6 +90,7 @@ def test_quality_grades_cover_every_document(spark, shop, texts):
     assert sorted(graded.index) == list(texts)
     assert graded.kept[[i for i, good, toxic in labels if good and not toxic]].mean() > 0.97
     assert graded.kept[[i for i, good, _ in labels if not good]].mean() < 0.05
+    assert graded.kept[[i for i, _, toxic in labels if toxic]].mean() < 0.05
 
 
 def test_chat_transcripts(spark, shop):
