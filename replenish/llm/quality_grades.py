@@ -160,6 +160,7 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
     """Maximise the likelihood with sparse weights, by FTRL-Proximal (McMahan et al., 2013).
 
     The thresholds stay ordered because all but the first are learnt as logarithms of their gaps.
+    The result is the mean over the later half of the epochs, so that no last batch can sway it.
     """
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -182,7 +183,7 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
         slots, place = np.unique(np.concatenate(all_slots[rows]), return_inverse=True)
         batches.append((rows, slots, place.astype(np.min_scalar_type(len(slots)))))
 
-    for rows, slots, place in batches * epochs:
+    def descend(rows: np.ndarray, slots: np.ndarray, place: np.ndarray) -> None:
         values, level = np.concatenate(all_values[rows]), levels[rows]
         sizes, scale = np.fromiter(map(len, all_values[rows]), int), relevance.take(slots)
         own_pull, own_norms = pull.take(slots), norms.take(slots)
@@ -200,11 +201,18 @@ def _fit(examples: pa.Table, epochs: int, l1_penalty: float) -> GradeModel:
         by_bound -= np.bincount(level + 1, over + squeeze, len(bounds))
         by_gap = np.cumsum(by_bound[-2:0:-1])[::-1]
         by_gap[1:] *= np.exp(gaps[1:])
-        gap_squares += by_gap**2
-        gaps -= _THRESHOLD_STEP * by_gap / (_SMOOTHING + np.sqrt(gap_squares))
-
-    learnt = (weights(pull, norms) * relevance).astype(np.float32)
-    return GradeModel(tuple(grades.tolist()), tuple(thresholds().tolist()), learnt)
+        gap_squares[:] += by_gap**2
+        gaps[:] -= _THRESHOLD_STEP * by_gap / (_SMOOTHING + np.sqrt(gap_squares))
+
+    shuffle, n_averaged = np.random.default_rng(0), epochs - epochs // 2
+    learnt, cuts = np.zeros(N_FEATURES), np.zeros_like(gaps)
+    for epoch in range(epochs):
+        for number in shuffle.permutation(len(batches)):
+            descend(*batches[number])
+        if epoch >= epochs // 2:
+            learnt += weights(pull, norms) * relevance / n_averaged
+            cuts += thresholds() / n_averaged
+    return GradeModel(tuple(grades.tolist()), tuple(cuts.tolist()), learnt.astype(np.float32))
 
 
 def _relevance(slots: np.ndarray, levels: np.ndarray) -> np.ndarray:
