@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from replenish.functions.calendar import day_offsets
 from replenish.operators.panel import fill_gaps
+from replenish.scaling import shuffle_width
 from replenish.schemas import SALES_COLUMNS, SKU_DAY
 
 
@@ -31,10 +32,14 @@ def daily_sales_from_orders(order_lines: DataFrame, catalog: DataFrame) -> DataF
     return labelled.select(SALES_COLUMNS)
 
 
-def order_log_audit(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def order_log_audit(
+    order_lines: DataFrame, catalog: DataFrame, lines_per_task: int = 500_000
+) -> DataFrame:
     """Per day of receipt, what the log held and why the rest of it does not become demand.
 
     Each line counts under its first flaw. Late lines and unlisted SKUs are among the usable lines.
+    A task remembers every line that it has seen, so the log is counted first and then dealt over as
+    many tasks as it takes to give each about ``lines_per_task`` at most.
     """
     verdict = (
         F.when(F.col("sku_id").isNull(), "missing_sku")
@@ -45,9 +50,15 @@ def order_log_audit(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     received = F.to_date("received_at")
     traits = {"date": received, "verdict": verdict, "late": received > F.to_date("ordered_at")}
-    lines = order_lines.withColumns(traits).groupBy("line_id", "sku_id", *traits).count()
-    kinds = lines.groupBy("sku_id", *traits).agg(
-        F.count("*").alias("lines"), F.sum(F.col("count") - 1).alias("repeats")
+    tasks = max(shuffle_width(order_lines.sparkSession), order_lines.count() // lines_per_task + 1)
+    share = F.pmod(F.hash("line_id"), tasks).alias("share")
+    dealt = order_lines.withColumns(traits).select(share, "line_id", "sku_id", *traits)
+    lines = dealt.repartitionById(tasks, "share").groupBy(dealt.columns).count()
+    # Summing within each share takes no shuffle, and leaves few rows of a best seller.
+    kinds = (
+        lines.groupBy("share", "sku_id", *traits)
+        .agg(F.count("*").alias("lines"), F.sum(F.col("count") - 1).alias("repeats"))
+        .repartition(tasks, "sku_id")
     )
     listed = catalog.select("sku_id", F.lit(True).alias("listed"))
     counted = {
