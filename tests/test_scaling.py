@@ -78,7 +78,9 @@ def test_model_fitting_keeps_its_own_many_tasks(spark, shop, configure, per_core
 )
 def test_no_shuffle_carries_features_to_the_models(spark, shop, name):
     plan = physical_plan(QUERIES[name](spark, shop))
-    assert "Exchange" not in plan[plan.index("FlatMapGroupsInPandas") : plan.rindex("Window")]
+    fit = "FlatMapGroupsInPandas" if name == "tune_boosting" else "replenish_forest("
+    assert plan.index(fit) < plan.rindex("Window")
+    assert "Exchange" not in plan[plan.index(fit) : plan.rindex("Window")]
 
 
 @pytest.mark.parametrize("name", ["refresh_features", "refresh_plan"])
