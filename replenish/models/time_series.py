@@ -4,6 +4,7 @@ By default they see the same calendar as the trees, so that a ranking compares m
 ``use_promotions`` adds the promotion strength as a regressor.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,8 @@ import pandas as pd
 
 _WEEK = 7
 _YEAR = 365.25
+# Series are fitted side by side until they hold this many days, which bounds a task's memory.
+_DAYS_PER_PASS = 40_000
 
 
 @dataclass(frozen=True)
@@ -27,50 +30,136 @@ class SeasonalArima:
     name: str = "SeasonalARIMA"
 
     def predict(self, train: pd.DataFrame, test: pd.DataFrame, features: list[str]) -> np.ndarray:
-        rows, n_train = pd.concat([train, test]), len(train)
-        units, effects = rows["units_sold"].to_numpy(), _calendar_effects(rows, self.use_promotions)
-        centred = units - units[:n_train].mean()
-        rest = centred - effects @ np.linalg.lstsq(effects[:n_train], centred[:n_train])[0]
-
-        # Missing days repeat the last value, so that seven steps back is still the same weekday.
-        # Whole missing weeks need no stand-ins.
-        steps = (np.diff(rows["day"]) - 1) % _WEEK + 1
-        series, place = rest.repeat([*steps, 1]), np.append(0, steps.cumsum())
-        coefficients = self._fit(series[: place[n_train - 1] + 1], place[:n_train])
-        return units[n_train:] - _one_step_errors(series, coefficients[None])[0, place[n_train:]]
+        rows = {name: values.to_numpy() for name, values in pd.concat([train, test]).items()}
+        return next(self.predict_series([(rows, len(train))]))
+
+    def predict_series(
+        self, skus: Sequence[tuple[Mapping[str, np.ndarray], int]]
+    ) -> Iterator[np.ndarray]:
+        """What ``predict`` gives for each SKU, from its columns and its number of training rows."""
+        series, trained, tested = [], [], []
+        for rows, n_train in skus:
+            units, effects = rows["units_sold"], _calendar_effects(rows, self.use_promotions)
+            centred = units - units[:n_train].mean()
+            rest = centred - effects @ np.linalg.lstsq(effects[:n_train], centred[:n_train])[0]
+            # Missing days repeat the last value, so that seven steps back is the same weekday.
+            # Whole missing weeks need no stand-ins.
+            steps = (np.diff(rows["day"]) - 1) % _WEEK + 1
+            place = np.append(0, steps.cumsum())
+            series.append(rest.repeat(np.append(steps, 1)))
+            trained.append(place[:n_train])
+            tested.append(place[n_train:])
+
+        test_errors = {}
+        for group in _similar_lengths([len(days) for days in series]):
+            days = np.zeros((_whole_weeks(len(series[group[0]])), 1, len(group)))
+            observed = np.zeros_like(days)
+            for column, sku in enumerate(group):
+                days[: len(series[sku]), 0, column] = series[sku]
+                observed[trained[sku], 0, column] = 1
+            seen = _whole_weeks(max(trained[sku][-1] for sku in group) + 1)
+            errors = _one_step_errors(days, self._fit(days[:seen], observed[:seen])[:, None])
+            test_errors |= {sku: errors[tested[sku], 0, column] for column, sku in enumerate(group)}
+        for sku, (rows, n_train) in enumerate(skus):
+            yield rows["units_sold"][n_train:] - test_errors[sku]
 
     def _fit(self, series: np.ndarray, observed: np.ndarray) -> np.ndarray:
-        """Gauss-Newton steps that keep the model stationary and invertible."""
-        best, nudge = np.array([0.5, -0.2, 0.0, -0.8]), 1e-6
+        """Gauss-Newton steps that keep the model stationary and invertible.
+
+        The last axis of each array runs over the SKUs; one drops out when its own fit has settled.
+        """
+        active = np.arange(series.shape[-1])
+        fitted = np.tile([[0.5], [-0.2], [0.0], [-0.8]], len(active))
         step_lengths = np.array([0, 1, 1 / 2, 1 / 4, 1 / 16, 1 / 64])[:, None]
+        errors = _one_step_errors(series, fitted[:, None])
         for _ in range(self.max_steps):
-            probes = _one_step_errors(series, np.vstack([best, best + nudge * np.eye(4)]))
-            errors, slopes = probes[0, observed], (probes[1:] - probes[0])[:, observed] / nudge
-            free = (np.abs(best) < 0.99) | (best * (slopes @ errors) > 0)
-            direction = np.linalg.lstsq(slopes.T * free, -errors, rcond=1e-6)[0]
-            trials = (best + step_lengths * direction).clip(-0.99, 0.99)
-            loss = np.square(_one_step_errors(series, trials)[:, observed]).sum(axis=1)
-            best = trials[loss.argmin()]
-            if loss.min() >= loss[0] * (1 - 1e-6):
+            best = fitted[:, active]
+            direction = _gauss_newton_direction(errors, observed, best)
+            trials = (best[:, None] + step_lengths * direction[:, None]).clip(-0.99, 0.99)
+            errors = _one_step_errors(series, trials)
+            squares = errors * observed
+            loss = np.square(squares, out=squares).sum(axis=0)
+            chosen = loss.argmin(axis=0)
+            fitted[:, active] = trials[:, chosen, np.arange(len(active))]
+            (moving,) = np.nonzero(loss.min(axis=0) < loss[0] * (1 - 1e-6))
+            if not len(moving):
                 break
-        return best
+            errors = errors.reshape(len(errors), 1, -1)
+            errors = errors.take(chosen[moving] * len(active) + moving, axis=2)
+            series, observed = series.take(moving, axis=2), observed.take(moving, axis=2)
+            active = active[moving]
+        return fitted
+
+
+def _whole_weeks(n_days: int) -> int:
+    return n_days + -n_days % _WEEK
+
+
+def _similar_lengths(lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """The numbers of the series that share a pass, the longest first."""
+    waiting = np.argsort(lengths)[::-1]
+    while len(waiting):
+        group, waiting = np.split(waiting, [max(1, _DAYS_PER_PASS // lengths[waiting[0]])])
+        yield group
+
+
+def _gauss_newton_direction(
+    errors: np.ndarray, observed: np.ndarray, coefficients: np.ndarray
+) -> np.ndarray:
+    """Per SKU, the least-squares change of the coefficients that are not held at a bound."""
+    # Nudging a coefficient moves the errors by their own past, divided by its factor of the model.
+    (ar, ma, seasonal_ar, seasonal_ma), nudge = coefficients, 1e-6
+    terms = np.zeros((len(errors), 5, len(ar)))
+    terms[1:, :2], terms[_WEEK:, 2:4], terms[:, 4:] = errors[:-1], errors[:-_WEEK], errors
+    _feed_back_days(terms[:, :2], np.array([ar, -ma - nudge]))
+    _feed_back(_by_week(terms[:, 2:4]), np.array([seasonal_ar, -seasonal_ma - nudge]))
+    terms *= observed
+    products = np.empty((len(ar), 5, 5))
+    for k in range(4):
+        products[:, k, k:] = products[:, k:, k] = (terms[:, k, None] * terms[:, k:]).sum(axis=0).T
+    descent = products[:, :4, 4]
+    free = (np.abs(coefficients.T) < 0.99) | (coefficients.T * descent < 0)
+    gram = products[:, :4, :4] * free[:, None] * free[:, :, None]
+    inverse = np.linalg.pinv(gram, rcond=1e-6**2, hermitian=True)
+    return ((inverse * (descent * free)[:, None]).sum(axis=2) * free).T
 
 
 def _one_step_errors(series: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """The errors under each row of (AR, MA, seasonal AR, seasonal MA) ``coefficients``."""
-    ar, ma, seasonal_ar, seasonal_ma = coefficients.T[:, :, None]
-    factors = [(-1.0, _WEEK), (-ar, 1), (-seasonal_ar, _WEEK)]
-    # 1 / (1 - a) = (1 + a)(1 + a²)(1 + a⁴)... undoes a moving average without a loop over days.
-    for weight, lag in ((-ma, 1), (-seasonal_ma, _WEEK)):
-        while lag < len(series):
-            factors.append((weight, lag))
-            weight, lag = weight * weight, 2 * lag
-    errors = np.tile(series, (len(coefficients), 1))
-    for weight, lag in factors:
-        errors[:, lag:] += weight * errors[:, :-lag]
+    """The errors by day, trial and SKU, for series of whole weeks.
+
+    ``coefficients`` holds AR, MA, seasonal AR and seasonal MA, each by trial and SKU.
+    """
+    ar, ma, seasonal_ar, seasonal_ma = coefficients
+    changes = series.copy()
+    changes[_WEEK:] -= series[:-_WEEK]
+    errors = changes.repeat(len(ar), axis=1)
+    errors[1:] -= ar * errors[:-1]
+    errors[_WEEK:] -= seasonal_ar * errors[:-_WEEK]
+    _feed_back_days(errors, -ma)
+    _feed_back(_by_week(errors), -seasonal_ma)
     return errors
 
 
+def _by_week(days: np.ndarray) -> np.ndarray:
+    return days.reshape(-1, _WEEK, *days.shape[1:])
+
+
+def _feed_back(steps: np.ndarray, weight: np.ndarray) -> None:
+    """Undo a moving average in place: each step gains ``weight`` times the finished one before."""
+    for before, step in zip(steps, steps[1:]):
+        step += weight * before
+
+
+def _feed_back_days(days: np.ndarray, weight: np.ndarray) -> None:
+    """``_feed_back`` without a loop over days: within all weeks at once, then from week to week."""
+    weekdays = _by_week(days).swapaxes(0, 1)
+    powers = np.cumprod([weight] * _WEEK, axis=0)
+    _feed_back(weekdays, weight)
+    _feed_back(weekdays[-1], powers[-1])
+    for weekday, power in zip(weekdays[:-1], powers):
+        weekday[1:] += power * weekdays[-1, :-1]
+
+
 @dataclass(frozen=True)
 class ChangepointTrend:
     """A piecewise linear trend plus weekly, yearly and sale effects (Taylor and Letham 2018).
@@ -114,6 +203,8 @@ class ChangepointTrend:
         return centre + scale * (design[n_train:] @ weights)
 
 
-def _calendar_effects(rows: pd.DataFrame, use_promotions: bool) -> np.ndarray:
+def _calendar_effects(
+    rows: pd.DataFrame | Mapping[str, np.ndarray], use_promotions: bool
+) -> np.ndarray:
     sales = ["is_sale_season", "promo_strength"] if use_promotions else ["is_sale_season"]
-    return np.column_stack([np.eye(_WEEK)[rows["day_of_week"]], rows[sales]])
+    return np.column_stack([np.eye(_WEEK)[rows["day_of_week"]], *(rows[name] for name in sales)])
