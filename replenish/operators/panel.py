@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from replenish.functions.calendar import day_offsets
 from replenish.schemas import SKU_DAY
 
+# So many that two SKUs seldom share one; those that do are only gathered more slowly.
+_SKU_RUNS = 2**24
+
 
 def series_window() -> WindowSpec:
     """One SKU's rows in date order."""
@@ -47,11 +50,15 @@ def sku_series(rows: DataFrame) -> DataFrame:
     one entry per calendar day. Two different rows for one day have no order, and fail the job.
     Spark cannot prune columns out of the set, so select the needed ones first.
     """
-    day = F.struct(*(name for name in rows.columns if name != "sku_id"))
-    gathered = _with_keys(rows).groupBy("sku_id").agg(F.collect_set(day).alias("days"))
+    day = F.struct("date", *(name for name in rows.columns if name not in SKU_DAY))
+    # Spark gathers many SKUs by sorting their ids as text, which is slow while they are mingled.
+    # A sort by a small number takes linear time, and leaves it only whole runs to merge.
+    in_runs = _with_keys(rows).sortWithinPartitions(F.pmod(F.hash("sku_id"), F.lit(_SKU_RUNS)))
+    gathered = in_runs.groupBy("sku_id").agg(F.collect_set(day).alias("days"))
     one_per_day = F.size(F.array_distinct("days.date")) == F.size("days")
     complaint = F.raise_error(F.concat(F.lit("different rows for one day of "), "sku_id"))
-    days = F.when(one_per_day, F.col("days")).otherwise(complaint)
+    # In date order, a SKU's days are also one run to every later sort by SKU and date.
+    days = F.when(one_per_day, F.sort_array("days")).otherwise(complaint)
     return gathered.select("sku_id", F.inline(days)).select(rows.columns)
 
 

@@ -1,12 +1,13 @@
 """Establishing and repairing the daily sales table, and profiling it."""
 
 import datetime
+import itertools
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from replenish.operators import panel, profiling
-from tests.helpers import assert_rows, day, rows_of, series, table
+from tests.helpers import assert_rows, day, physical_plan, rows_of, series, table
 
 
 def test_transactions_are_summed_onto_a_gapless_grid(spark):
@@ -36,6 +37,17 @@ def test_copies_and_rows_without_keys_are_dropped(spark, without_copies):
     assert_rows(without_copies(raw), rows)
 
 
+def test_mingled_skus_are_gathered_from_runs_and_leave_in_date_order(spark):
+    skus = {f"s{n}": series(f"s{n}", range(20, 0, -1)) for n in range(300)}
+    by_date = sorted(2 * [row for rows in skus.values() for row in rows])
+    columns = ["date", "sku_id", "category", "units_sold"]
+    sales = panel.sku_series(table(spark, by_date).select(columns[::-1]))
+    assert sales.columns == columns[::-1]
+    assert "Sort [pmod(hash(sku_id" in physical_plan(sales).partition("partial_collect_set")[2]
+    runs = itertools.groupby(sales.select(columns).collect(), key=lambda row: row.sku_id)
+    assert sorted((sku, [*map(tuple, rows)]) for sku, rows in runs) == sorted(skus.items())
+
+
 def test_different_rows_for_one_day_fail_and_the_audit_finds_them(spark):
     rows = table(spark, series("a", [1]) + series("a", [2]))
     with pytest.raises(SparkRuntimeException, match="different rows for one day of a"):
